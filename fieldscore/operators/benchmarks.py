@@ -38,6 +38,20 @@ def exact_mean(c: str | Column, digits: int = 1) -> Column:
     return F.try_divide(F.sum(units).cast("double"), F.count(c).cast("double") * F.lit(scale))
 
 
+def exact_var_samp(c: str | Column, digits: int = 1) -> Column:
+    """Sample variance of values rounded to ``digits`` decimals, from exact integer sums.
+
+    With t the values in units of 10^-digits: (n * sum(t^2) - sum(t)^2) / (n (n - 1)),
+    scaled back. Null for fewer than two values.
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    t = F.rint(c * F.lit(float(10 ** digits))).cast("decimal(20,0)")
+    n = F.count(c)
+    num = n.cast("decimal(20,0)") * F.sum(t * t).cast("decimal(20,0)") - F.sum(t) * F.sum(t)
+    den = (n * (n - 1)).cast("double") * F.lit(float(10 ** (2 * digits)))
+    return F.when(n >= 2, num.cast("double") / den)
+
+
 def exact_sum(c: str | Column, digits: int) -> Column:
     """Sum of values rounded to ``digits`` decimals, exact and order independent; null when none."""
     c = F.col(c) if isinstance(c, str) else c
@@ -51,6 +65,31 @@ def percentile(c: str | Column, q: float) -> Column:
     return F.percentile(c, F.lit(q))
 
 
+def scaled_percentile(c: str | Column, q: float, digits: int = 1) -> Column:
+    """Exact percentile of values rounded to ``digits`` decimals, in units of 10^-digits.
+
+    Over integer units the interpolation weights are multiples of 1/4 (for the
+    quartiles), so the result is an exact binary fraction and a later
+    half-to-even rounding cannot be moved by floating point error.
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    return F.percentile(F.rint(c * F.lit(float(10 ** digits))), F.lit(q))
+
+
+def rounded_percentile(c: str | Column, q: float, out_digits: int, digits: int = 1) -> Column:
+    """rnd(percentile, out_digits) of values rounded to ``digits`` decimals, rounded exactly."""
+    p = scaled_percentile(c, q, digits)
+    shift = digits - out_digits
+    if shift == 0:
+        return F.rint(p) / F.lit(float(10 ** out_digits)) + F.lit(0.0)
+    return F.rint(p / F.lit(float(10 ** shift))) / F.lit(float(10 ** out_digits)) + F.lit(0.0)
+
+
+def percentile_1dp(c: str | Column, q: float) -> Column:
+    """Unrounded percentile of 1-dp values, computed over exact tenths."""
+    return scaled_percentile(c, q, 1) / F.lit(10.0)
+
+
 def attach(rows: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "left",
            limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Put per-cohort results on every row of the cohort (null-safe keys).
@@ -80,12 +119,12 @@ def score_stat_aggs(stats: Sequence[tuple[str, str]], total: str = "total_sc",
             rnd(exact_mean(src, 1), 0).alias(f"{name}_avg"),
             rnd(F.min(src), 0).alias(f"{name}_min"),
             rnd(F.max(src), 0).alias(f"{name}_max"),
-            rnd(percentile(src, 0.5), 0).alias(f"{name}_median"),
-            rnd(F.coalesce(F.var_samp(src), F.when(F.count(src) > 0, F.lit(0.0))), 0).alias(f"{name}_variance"),
+            rounded_percentile(src, 0.5, 0).alias(f"{name}_median"),
+            rnd(F.coalesce(exact_var_samp(src, 1), F.when(F.count(src) > 0, F.lit(0.0))), 0).alias(f"{name}_variance"),
         ]
     for src, name in stats:
-        aggs.append(rnd(percentile(src, 0.75), 1).alias(f"{name}_topq"))
-    aggs.append(rnd(percentile(final, 0.75), 1).alias(f"{final}_topq"))
+        aggs.append(rounded_percentile(src, 0.75, 1).alias(f"{name}_topq"))
+    aggs.append(rounded_percentile(final, 0.75, 1).alias(f"{final}_topq"))
     return aggs
 
 
@@ -112,7 +151,7 @@ def metric_aggs(specs: Sequence[tuple]) -> list[Column]:
     for src, stem, mean_digits, q_digits, empty in specs:
         mean = exact_mean(src, 1)
         mean = rnd(mean, mean_digits) if mean_digits is not None else mean
-        q = rnd(percentile(src, 0.75), q_digits)
+        q = rounded_percentile(src, 0.75, q_digits)
         if empty is not None:
             mean = F.coalesce(mean, F.lit(float(empty)))
             q = F.coalesce(q, F.lit(float(empty)))
@@ -179,8 +218,11 @@ def cohort_any(df: DataFrame, cohort: Sequence[str], predicate: Column, name: st
     return df.groupBy(*cohort).agg(any_agg(predicate, name))
 
 
+DURATION_DIGITS = 6  # durations are summed as exact microseconds
+
+
 def mean_duration(df: DataFrame, cohort: Sequence[str], duration: str = "duration") -> DataFrame:
-    return df.groupBy(*cohort).agg(F.avg(duration).alias("duration_seconds_avg"))
+    return df.groupBy(*cohort).agg(exact_mean(duration, DURATION_DIGITS).alias("duration_seconds_avg"))
 
 
 def enumerator_duration(df: DataFrame, cohort: Sequence[str], enumerator: str = "enumerator",
@@ -189,7 +231,10 @@ def enumerator_duration(df: DataFrame, cohort: Sequence[str], enumerator: str =
     return (
         df.filter(F.col(enumerator).isNotNull())
         .groupBy(*cohort, enumerator)
-        .agg(F.count(F.lit(1)).alias("n_interviews"), F.avg(duration).alias("duration_seconds_avg"))
+        .agg(
+            F.count(F.lit(1)).alias("n_interviews"),
+            exact_mean(duration, DURATION_DIGITS).alias("duration_seconds_avg"),
+        )
     )
 
 
@@ -205,9 +250,9 @@ def score_summary(df: DataFrame, cohort: Sequence[str], scores: Sequence[str]) -
             exact_mean(s, 1).alias(f"_{i}_mean"),
             F.stddev_samp(s).alias(f"_{i}_std"),
             F.min(s).alias(f"_{i}_min"),
-            percentile(s, 0.25).alias(f"_{i}_p25"),
-            percentile(s, 0.5).alias(f"_{i}_p50"),
-            percentile(s, 0.75).alias(f"_{i}_p75"),
+            percentile_1dp(s, 0.25).alias(f"_{i}_p25"),
+            percentile_1dp(s, 0.5).alias(f"_{i}_p50"),
+            percentile_1dp(s, 0.75).alias(f"_{i}_p75"),
             F.max(s).alias(f"_{i}_max"),
         ]
     wide = df.groupBy(*cohort).agg(*aggs)

@@ -252,7 +252,7 @@ def _score_vs_cohort(spark, root, profile):
     df = score_bands(_scored(spark, root, profile))
     stats = df.groupBy(*profile.cohort).agg(
         rnd(B.exact_mean("total_sc", 1), 0).alias("total_sc_avg"),
-        rnd(B.percentile("total_sc_final", 0.75), 1).alias("total_sc_final_topq"),
+        B.rounded_percentile("total_sc_final", 0.75, 1).alias("total_sc_final_topq"),
     )
     return B.attach(df, stats, profile.cohort).select(
         "submission_key", "project", "phase_pl", "total_sc_final", "total_sc_categ", "total_sc_avg",
