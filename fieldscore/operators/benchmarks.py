@@ -94,10 +94,12 @@ def attach(rows: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "l
            limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Put per-cohort results on every row of the cohort (null-safe keys).
 
-    The cohort side is counted first; within ``limit`` rows it is broadcast and
-    the large side never shuffles. Beyond it, a shuffled join is planned and
+    The cohort side is persisted and counted first (so the count and the join
+    share one computation); within ``limit`` rows it is broadcast and the
+    large side never shuffles. Beyond it, a shuffled join is planned and
     adaptive execution splits skewed cohorts.
     """
+    small = small.persist()
     n = small.count()
     side = F.broadcast(small) if n <= limit else small
     renamed = side.select(*[F.col(k).alias(f"_k_{k}") for k in keys],

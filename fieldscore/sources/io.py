@@ -118,8 +118,15 @@ def read_back_csv(spark: SparkSession, path: str, schema: StructType) -> DataFra
 
 
 def _partitioned_write(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
+    """Dynamic partition overwrite, after a rebalance on the partition columns.
+
+    Without it every task writes a small file into every cohort folder it sees.
+    The rebalance hint lets adaptive execution gather each cohort into few
+    files while still splitting a cohort too large for one task.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_cols)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .parquet(path)
