@@ -11,8 +11,12 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NULL_DOUBLE = F.lit(None).cast("double")
-NULL_STRING = F.lit(None).cast("string")
+def null_double() -> Column:
+    return F.lit(None).cast("double")
+
+
+def null_string() -> Column:
+    return F.lit(None).cast("string")
 
 
 def col(c: str | Column) -> Column:
@@ -40,7 +44,7 @@ def safe_div(num: str | Column, den: str | Column) -> Column:
 
 def nan_to_null(c: str | Column) -> Column:
     """Treat NaN as a missing answer; Spark would otherwise order NaN above every number."""
-    return F.nanvl(col(c), NULL_DOUBLE)
+    return F.nanvl(col(c), null_double())
 
 
 def sum_in_order(cols: Sequence[Column]) -> Column:
@@ -111,7 +115,7 @@ def decimal_text(x: str | Column) -> Column:
     s = x.cast("string")
     plain = F.regexp_replace(s.try_cast("decimal(38,17)").cast("string"), r"0+$", "")
     plain = F.regexp_replace(plain, r"\.$", ".0")
-    return F.when(x.isNull(), NULL_STRING).when(s.contains("E"), plain).otherwise(s)
+    return F.when(x.isNull(), null_string()).when(s.contains("E"), plain).otherwise(s)
 
 
 def band(score: str | Column, cuts: Sequence[tuple[float, str]], top: str, inclusive: bool = True) -> Column:

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldscore.functions.expr import NULL_DOUBLE, rnd
+from fieldscore.functions.expr import null_double, rnd
 
 # Cohort tables hold one row per cohort (or per cohort and enumerator).
 # Beyond this many rows a lookup side is shuffled rather than broadcast.
@@ -266,7 +266,7 @@ def score_summary(df: DataFrame, cohort: Sequence[str], scores: Sequence[str]) -
         ]
     )
     return wide.select(*cohort, F.inline(rows)).withColumn(
-        "std", F.when(F.col("n") >= 2, F.col("std")).otherwise(NULL_DOUBLE)
+        "std", F.when(F.col("n") >= 2, F.col("std")).otherwise(null_double())
     )
 
 

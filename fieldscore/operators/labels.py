@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from fieldscore.functions.expr import NULL_STRING
+from fieldscore.functions.expr import null_string
 
 CODEBOOK_COLUMNS = ("variable", "choice_list", "value", "label")
 
@@ -135,7 +135,7 @@ def yes_no_label_columns(df: DataFrame, classes: dict[str, set[str]], dont_know:
 def unpivot(df: DataFrame, ids: Sequence[str], variables: Sequence[str], value_type: str = "double") -> DataFrame:
     """Long form (ids..., variable, code) of the listed columns."""
     if not variables:
-        return df.select(*ids, NULL_STRING.alias("variable"), F.lit(None).cast(value_type).alias("code")).limit(0)
+        return df.select(*ids, null_string().alias("variable"), F.lit(None).cast(value_type).alias("code")).limit(0)
     return df.select(*ids, *[F.col(v).cast(value_type) for v in variables]).unpivot(
         list(ids), list(variables), "variable", "code"
     )
@@ -201,7 +201,7 @@ def decode_columns(df: DataFrame, variables: Sequence[str],
             m = F.create_map(*[x for k, lab in sorted(pairs.items()) for x in (F.lit(k), F.lit(lab).cast("string"))])
             hit = F.try_element_at(m, F.col(v))
         else:
-            hit = NULL_STRING
+            hit = null_string()
         nl = null_label.get(v)
         out[f"{v}_label"] = F.when(F.col(v).isNull(), F.lit(nl).cast("string")).otherwise(hit)
     return out

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldscore.functions.expr import (
-    NULL_DOUBLE,
+    null_double,
     count_present,
     decimal_text,
     rnd,
@@ -117,7 +117,7 @@ def convert_area(size: str, unit: str, factors: Sequence[tuple[float, float | No
     u = F.col(unit)
     factor = None
     for code, f in factors:
-        val = F.lit(float(f)) if f is not None else NULL_DOUBLE
+        val = F.lit(float(f)) if f is not None else null_double()
         factor = F.when(u == F.lit(float(code)), val) if factor is None else factor.when(u == F.lit(float(code)), val)
     is_listed = u.isin([float(c) for c, _ in factors])
     return F.when(is_listed, F.col(size) * factor).otherwise(F.col(size))
@@ -133,7 +133,7 @@ def sum_repeat_group(count_col: str, members: Sequence[str]) -> Column:
     arr = F.array(*[F.col(c) for c in members])
     firsts = F.slice(arr, F.lit(1), F.greatest(n, F.lit(0)))
     total = F.aggregate(firsts, F.lit(0.0), lambda acc, x: acc + x)
-    return F.when(n <= 0, F.lit(0.0)).when(n > F.lit(len(members)), NULL_DOUBLE).otherwise(total)
+    return F.when(n <= 0, F.lit(0.0)).when(n > F.lit(len(members)), null_double()).otherwise(total)
 
 
 def shed_columns(columns: Sequence[str], prefix: str = "shed_size_") -> list[str]:
