@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from fieldscore.functions.expr import nan_to_null
 
 SUBMISSION_KEY = "submission_key"
 VERSION_COL = "exported_at"
@@ -28,12 +27,24 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def nan_as_null(df: DataFrame) -> DataFrame:
-    """NaN in any double column becomes null (a skipped question)."""
+    """NaN in any double column becomes null (a skipped question).
+
+    Built as SQL text in one call: two hundred Column objects would each cost
+    a round trip to the JVM while the plan is built.
+    """
     doubles = {f.name for f in df.schema.fields if isinstance(f.dataType, DoubleType)}
     if not doubles:
         return df
-    return df.select(*[nan_to_null(c).alias(c) if c in doubles else F.col(c) for c in df.columns])
+    exprs = [
+        f"nanvl({_quoted(c)}, CAST(NULL AS DOUBLE)) AS {_quoted(c)}" if c in doubles else _quoted(c)
+        for c in df.columns
+    ]
+    return df.selectExpr(*exprs)
 
 
 def current_rows(df: DataFrame, key: str = SUBMISSION_KEY, version: str = VERSION_COL) -> DataFrame:
