@@ -447,6 +447,205 @@ REVIEW_CONSENT_SQL = _current("farmer_submissions") + """
 SELECT submission_key, project, phase_pl, enumerator, mfid_key, consent, primary_resp_name_final,
     businessname_final FROM cur"""
 
+
+_RETAILER_ANSWERS = f"""
+sk AS (
+    SELECT * REPLACE (
+        CASE WHEN pp_goals = 0 THEN 0 ELSE pp_ap END::DOUBLE AS pp_ap,
+        CASE WHEN pp_goals = 0 THEN 0 ELSE pp_written END::DOUBLE AS pp_written)
+    FROM con
+),
+ra AS (
+    SELECT submission_key, project, phase_pl, rtid_key, pts_bk, ee_reg, primary_resp_name_final,
+        (cs_loyal / nullif(cs_customer, 0) * 100)::DOUBLE AS cs_loyal_customer,
+        {_b('cs_offer_credit')} AS cs_offer_credit_sc,
+        {_check([('pts_records_reg', 10), ('pts_records_tax', 12.5), ('pts_records_bank', 5),
+                 ('pts_records_contract_supplier', 15), ('pts_records_contract_buyer', 2.5),
+                 ('pts_records_prod_license', 10), ('pts_records_sale_invoice', 15),
+                 ('pts_records_purch_invoice', 15), ('pts_records_bills', 15)])} AS pts_records_sc,
+        {_b('pts_bk')} AS pts_bk_sc,
+        {_lookup('pts_bk_how', {1: 25, 2: 100, 3: 50})} AS pts_bk_how_sc,
+        {_check([('pts_ledger_cash', 20), ('pts_ledger_sales', 15), ('pts_ledger_expense', 15),
+                 ('pts_ledger_asset', 10), ('pts_ledger_inv', 10), ('pts_ledger_credit', 15),
+                 ('pts_ledger_payable', 15)], True)} AS pts_ledger_sc,
+        {_b('pts_fs_audit')} AS pts_fs_audit_sc,
+        {_check([('pts_fs_cash', 25), ('pts_fs_pl', 50), ('pts_fs_bs', 25)])} AS pts_fs_sc,
+        {_check([('app_acct', 5), ('app_tracing', 5), ('app_inv', 20), ('app_cpayment', 5), ('app_fpayment', 20),
+                 ('app_gps', 5), ('app_onlineaccess', 10), ('app_ict_s', 15), ('app_ict_c', 15), ('app97', 0)],
+                True)} AS pts_tdiapps_sc,
+        {_b('pp_goals')} AS pp_goals_sc, {_b('pp_ap')} AS pp_ap_sc, {_b('pp_written')} AS pp_written_sc,
+        {_b('pp_ap_budget')} AS pp_ap_budget_sc,
+        {_lookup('pts_ledger_update', {1: 100, 2: 75, 3: 25})} AS rmee_ledger_update_sc,
+        {_check([('rm_locked', 5), ('rm_security', 5), ('rm_safe', 5), ('rm_reserves', 15), ('rm_succession', 15),
+                 ('rm_cash', 15), ('rm_inventory', 10), ('rm_budget', 10), ('rm_writtencash', 10),
+                 ('rm_writteninvent', 10), ('rm_v_insurance', 0), ('rm_h_insurance', 0), ('rm_p_insurance', 0),
+                 ('rm_l_insurance', 0), ('rm_storage', 0), ('rm_97_insurance', 0)], True)} AS rmee_sc,
+        {_b('ee_reg')} AS rmee_reg_sc, {_b('ee_training')} AS rmee_training_sc, {_b('ee_group')} AS rmee_group_sc,
+        {_b('ee_otherbusiness')} AS rmee_otherbusiness_sc,
+        {_lookup('pts_inventory', {1: 25, 2: 100, 3: 100, 4: 50})} AS rmee_inventory_sc,
+        {_b('ofp_acct')} AS ofp_acct_sc, {_b('ofp_borrowed')} AS ofp_borrowed_sc,
+        (CASE WHEN ofp_profit_nearestyear IS NOT NULL THEN 100 ELSE 0 END)::DOUBLE AS ofp_profit_nearestyear_sc,
+        {_first('ofp_current_fin', [('2', 100), ('5', 90), ('3', 80), ('6', 70)])} AS ofp_current_fin_sc,
+        {_b('ofp_bankacct')} AS ofp_bankacct_sc,
+        {_check([('ofp_income_margins_prod', 5), ('ofp_income_margins_inputs', 55), ('ofp_income_salary', 25),
+                 ('ofp_income_custom_fees', 5), ('ofp_income_interest', 10), ('ofp_income_97', 0)])} AS ofp_income_sc
+    FROM sk
+),
+rc AS (
+    SELECT *,
+        {_rnd('(coalesce(cs_loyal_customer * 0.60::DOUBLE, 0) + coalesce(cs_offer_credit_sc * 0.40::DOUBLE, 0)) * 0.20::DOUBLE', 1)} AS cs_categ_scw,
+        {_rnd('(coalesce(pts_records_sc * 0.15::DOUBLE, 0) + coalesce(pts_bk_sc * 0.10::DOUBLE, 0) + coalesce(pts_bk_how_sc * 0.05::DOUBLE, 0) + coalesce(pts_ledger_sc * 0.30::DOUBLE, 0) + coalesce(pts_fs_audit_sc * 0.10::DOUBLE, 0) + coalesce(pts_fs_sc * 0.15::DOUBLE, 0) + coalesce(pts_tdiapps_sc * 0.15::DOUBLE, 0)) * 0.20::DOUBLE', 1)} AS pts_categ_scw,
+        {_rnd('(coalesce(pp_goals_sc * 0.25::DOUBLE, 0) + coalesce(pp_ap_sc * 0.25::DOUBLE, 0) + coalesce(pp_written_sc * 0.25::DOUBLE, 0) + coalesce(pp_ap_budget_sc * 0.25::DOUBLE, 0)) * 0.20::DOUBLE', 1)} AS pp_categ_scw,
+        {_rnd('(coalesce(rmee_ledger_update_sc * 0.20::DOUBLE, 0) + coalesce(rmee_sc * 0.35::DOUBLE, 0) + coalesce(rmee_reg_sc * 0.10::DOUBLE, 0) + coalesce(rmee_training_sc * 0.05::DOUBLE, 0) + coalesce(rmee_group_sc * 0.05::DOUBLE, 0) + coalesce(rmee_otherbusiness_sc * 0.05::DOUBLE, 0) + coalesce(rmee_inventory_sc * 0.20::DOUBLE, 0)) * 0.20::DOUBLE', 1)} AS rmee_categ_scw,
+        {_rnd('(coalesce(ofp_acct_sc * 0.15::DOUBLE, 0) + coalesce(ofp_borrowed_sc * 0.25::DOUBLE, 0) + coalesce(ofp_profit_nearestyear_sc * 0.15::DOUBLE, 0) + coalesce(ofp_current_fin_sc * 0.15::DOUBLE, 0) + coalesce(ofp_bankacct_sc * 0.15::DOUBLE, 0) + coalesce(ofp_income_sc * 0.15::DOUBLE, 0)) * 0.20::DOUBLE', 1)} AS ofp_categ_scw
+    FROM ra
+),
+rt AS (
+    SELECT *, {_rnd('cs_categ_scw + pts_categ_scw + pp_categ_scw + rmee_categ_scw + ofp_categ_scw', 1)} AS total_sc
+    FROM rc
+),
+rs AS (
+    SELECT *,
+        CASE WHEN total_sc <= 66 THEN 'Conditionality check not required'
+             WHEN pts_bk = 1 THEN 'Passes conditionality check'
+             WHEN pts_bk = 0 THEN 'FAILS conditionality check - cannot score above 66 because does not do bookkeeping'
+             ELSE '0' END AS cc_bk,
+        CASE WHEN total_sc <= 66 THEN 'Conditionality check not required'
+             WHEN ee_reg = 1 THEN 'Passes conditionality check'
+             WHEN ee_reg = 0 THEN 'FAILS conditionality check - cannot score above 66 because not officially registred'
+             ELSE '0' END AS cc_reg,
+        CASE WHEN total_sc > 66 AND (pts_bk = 0 OR ee_reg = 0) THEN 66.0 ELSE total_sc END::DOUBLE AS total_sc_final
+    FROM rt
+)"""
+
+RETAILER_SCORES_CTE = _current("retailer_submissions") + "," + _RETAILER_ANSWERS
+
+RETAILER_ANSWER_SCORES_SQL = RETAILER_SCORES_CTE + """
+SELECT submission_key, cs_loyal_customer, cs_offer_credit_sc, pts_records_sc, pts_bk_sc, pts_bk_how_sc,
+    pts_ledger_sc, pts_fs_audit_sc, pts_fs_sc, pts_tdiapps_sc, pp_goals_sc, pp_ap_sc, pp_written_sc, pp_ap_budget_sc,
+    rmee_ledger_update_sc, rmee_sc, rmee_reg_sc, rmee_training_sc, rmee_group_sc, rmee_otherbusiness_sc,
+    rmee_inventory_sc, ofp_acct_sc, ofp_borrowed_sc, ofp_profit_nearestyear_sc, ofp_current_fin_sc, ofp_bankacct_sc,
+    ofp_income_sc
+FROM rs"""
+
+RETAILER_CATEGORY_SCORES_SQL = RETAILER_SCORES_CTE + """
+SELECT submission_key, cs_categ_scw, pts_categ_scw, pp_categ_scw, rmee_categ_scw, ofp_categ_scw, total_sc FROM rs"""
+
+RETAILER_CONDITIONALITY_SQL = RETAILER_SCORES_CTE + """
+SELECT submission_key, total_sc, cc_bk, cc_reg, total_sc_final FROM rs"""
+
+
+def _retailer_stats() -> str:
+    parts = []
+    named = (("cs_categ_scw", "cs_categ"), ("pts_categ_scw", "pts_categ"), ("pp_categ_scw", "pp_categ"),
+             ("rmee_categ_scw", "rm_categ"), ("ofp_categ_scw", "ofp_categ"))
+    for src, name in named + (("total_sc", "total_sc"),):
+        parts += [
+            f"{_rnd(_mean10(src), 0)} AS {name}_avg",
+            f"{_rnd(f'min({src})', 0)} AS {name}_min",
+            f"{_rnd(f'max({src})', 0)} AS {name}_max",
+            f"{_q10(src, 0.5, 0)} AS {name}_median",
+            f"{_rnd(f'coalesce({_var10(src)}, 0)', 0)} AS {name}_variance",
+        ]
+    for src, name in named + (("total_sc_final", "total_sc_final"),):
+        parts.append(f"{_q10(src, 0.75, 1)} AS {name}_topq")
+    return "SELECT project, phase_pl, count(*) AS n_respondents, " + ", ".join(parts) + " FROM rs GROUP BY project, phase_pl"
+
+
+RETAILER_COHORT_SCORE_STATS_SQL = RETAILER_SCORES_CTE + "\n" + _retailer_stats()
+
+RETAILER_PHASE_PROGRESS_SQL = RETAILER_SCORES_CTE + """
+SELECT project, rtid_key,
+    count(*) FILTER (WHERE phase_pl = 'Baseline') AS n_baseline,
+    count(*) FILTER (WHERE phase_pl = 'Midline') AS n_midline,
+    avg(total_sc_final) FILTER (WHERE phase_pl = 'Baseline') AS baseline_score,
+    avg(total_sc_final) FILTER (WHERE phase_pl = 'Midline') AS midline_score,
+    avg(total_sc_final) FILTER (WHERE phase_pl = 'Midline')
+        - avg(total_sc_final) FILTER (WHERE phase_pl = 'Baseline') AS change
+FROM rs WHERE rtid_key IS NOT NULL AND phase_pl IN ('Baseline', 'Midline')
+GROUP BY project, rtid_key
+HAVING count(*) FILTER (WHERE phase_pl = 'Baseline') > 0 AND count(*) FILTER (WHERE phase_pl = 'Midline') > 0"""
+
+PROJECT_FORM_SCORE_OVERVIEW_SQL = FARMER_SCORES_CTE + "," + _RETAILER_ANSWERS.replace("FROM con", "FROM rcon").replace(
+    "sk AS (", "rcur AS (SELECT * FROM retailer_submissions QUALIFY row_number() OVER "
+    "(PARTITION BY submission_key ORDER BY exported_at DESC) = 1),\nrcon AS (SELECT * REPLACE (CASE WHEN "
+    "isnan(ofp_profit_nearestyear) THEN NULL ELSE ofp_profit_nearestyear END AS ofp_profit_nearestyear) "
+    "FROM rcur WHERE consent IS DISTINCT FROM 0),\nsk AS (", 1) + f""",
+f AS (SELECT project, phase_pl, count(*) AS n, {_mean10('total_sc_final')} AS a FROM fs GROUP BY ALL),
+r AS (SELECT project, phase_pl, count(*) AS n, {_mean10('total_sc_final')} AS a FROM rs GROUP BY ALL)
+SELECT coalesce(f.project, r.project) AS project, coalesce(f.phase_pl, r.phase_pl) AS phase_pl,
+    coalesce(f.n, 0) AS n_farmer, coalesce(r.n, 0) AS n_retailer, f.a AS farmer_score_avg,
+    r.a AS retailer_score_avg, f.a - r.a AS gap
+FROM f FULL OUTER JOIN r ON f.project = r.project AND f.phase_pl = r.phase_pl"""
+
+SCORE_BANDS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT * FROM ({cte}
+SELECT '{form}' AS form, submission_key, total_sc, total_sc_final,
+    CASE WHEN total_sc <= 33 THEN 'Basic Performance' WHEN total_sc <= 66 THEN 'Moderate Performance'
+         ELSE 'Top Performance' END AS bd_ALP_scorce,
+    CASE WHEN total_sc <= 33 THEN 'Bottom 1/3' WHEN total_sc <= 66 THEN 'Middle 1/3' ELSE 'Top 1/3' END
+        AS bd_project_top_scorce,
+    CASE WHEN total_sc_final <= 33 THEN 'Red' WHEN total_sc_final <= 66 THEN 'Yellow' ELSE 'Green' END
+        AS total_sc_categ,
+    CASE WHEN total_sc_final <= 33 THEN 'Very immature, needs basic systems and mgmt practices'
+         WHEN total_sc_final <= 66 THEN 'Average application of mgmt systems and practices, can improve operational and financial performance'
+         ELSE 'Top performer, areas for improvement' END AS total_sc_desc,
+    CASE WHEN total_sc_final <= 100.0 / 3 THEN 'Basic Performance'
+         WHEN total_sc_final >= 200.0 / 3 THEN 'Top Performance' ELSE 'Moderate Performance' END
+        AS total_sc_grouping
+FROM {final})"""
+    for form, cte, final in (("farmer", FARMER_SCORES_CTE, "fs"), ("retailer", RETAILER_SCORES_CTE, "rs"))
+)
+
+
+def _labels(kind: str) -> str:
+    """Long labels per (form, submission, variable), for yes/no lists or decoded variables."""
+    out = []
+    for form, table, yes, yes99, name, lst, dk in (
+        ("farmer", "farmer_submissions", "yesno_label", "yesno99_label", "original_name", "choice_labels", []),
+        ("retailer", "retailer_submissions", "yesno", "yesno99", "name", "choice_list",
+         ["ofp_acct", "ofp_bankacct", "ofp_borrowed"]),
+    ):
+        label_col = '"Label"' if form == "farmer" else "label"
+        cur = _current(table)
+        book = f"(SELECT {name} AS variable, {lst} AS choice_list, value, {label_col} AS label FROM {form}_codebook)"
+        doubles = (f"(SELECT column_name FROM information_schema.columns WHERE table_name = '{table}' "
+                   f"AND data_type = 'DOUBLE')")
+        long = ("num AS (SELECT submission_key, "
+                "TRY_CAST(COLUMNS(* EXCLUDE (submission_key, exported_at)) AS DOUBLE) FROM con),\n"
+                "allv AS (SELECT * FROM num UNPIVOT INCLUDE NULLS "
+                "(code FOR variable IN (COLUMNS(* EXCLUDE (submission_key))))),\n"
+                "long AS (SELECT * FROM allv WHERE variable IN (SELECT variable FROM vars))")
+        if kind == "yesno":
+            dk_list = ", ".join(f"'{v}'" for v in dk) or "NULL"
+            out.append(f"""SELECT * FROM ({cur},
+b AS {book},
+y99 AS (SELECT DISTINCT variable FROM b WHERE choice_list = '{yes99}'),
+vars AS (SELECT DISTINCT variable FROM b WHERE choice_list IN ('{yes}', '{yes99}')
+         AND variable IN {doubles}),
+{long}
+SELECT '{form}' AS form, submission_key, variable, code,
+    CASE WHEN code = 1 THEN 'Yes' WHEN code = 0 THEN 'No'
+         WHEN code = 99 AND variable IN (SELECT variable FROM y99)
+             THEN CASE WHEN variable IN ({dk_list}) THEN 'Do not know' ELSE 'I don''t know' END
+         ELSE 'N/A' END AS label
+FROM long)""")
+        else:
+            out.append(f"""SELECT * FROM ({cur},
+b AS {book},
+vars AS (SELECT DISTINCT variable FROM b WHERE variable IN {doubles}
+         AND variable NOT IN (SELECT variable FROM b WHERE choice_list IN ('{yes}', '{yes99}'))),
+good AS (SELECT variable, value, min(label) AS label FROM b GROUP BY variable, value
+         HAVING count(DISTINCT label) <= 1),
+{long}
+SELECT '{form}' AS form, l.submission_key, l.variable, l.code, g.label
+FROM long l LEFT JOIN good g ON g.variable = l.variable AND g.value IS NOT DISTINCT FROM l.code)""")
+    return "\nUNION ALL\n".join(out)
+
+
+YES_NO_LABELS_SQL = _labels("yesno")
+DECODE_LABELS_SQL = _labels("decode")
+
 REFERENCE_SQL = {
     "farmer_answer_scores": FARMER_ANSWER_SCORES_SQL,
     "farmer_category_scores": FARMER_CATEGORY_SCORES_SQL,
@@ -474,4 +673,13 @@ REFERENCE_SQL = {
     "farmer_headcount_flags": FARMER_HEADCOUNT_FLAGS_SQL,
     "retailer_headcount_flags": RETAILER_HEADCOUNT_FLAGS_SQL,
     "review_consent": REVIEW_CONSENT_SQL,
+    "retailer_answer_scores": RETAILER_ANSWER_SCORES_SQL,
+    "retailer_category_scores": RETAILER_CATEGORY_SCORES_SQL,
+    "retailer_conditionality": RETAILER_CONDITIONALITY_SQL,
+    "retailer_cohort_score_stats": RETAILER_COHORT_SCORE_STATS_SQL,
+    "retailer_phase_progress": RETAILER_PHASE_PROGRESS_SQL,
+    "project_form_score_overview": PROJECT_FORM_SCORE_OVERVIEW_SQL,
+    "score_bands": SCORE_BANDS_SQL,
+    "yes_no_labels": YES_NO_LABELS_SQL,
+    "decode_labels": DECODE_LABELS_SQL,
 }

@@ -19,11 +19,8 @@ def test_job_matches_reference_sql(spark, sf001, name):
     assert diff(got, want) == []
 
 
-@pytest.mark.parametrize("name", ["farmer_category_scores", "farmer_cohort_score_stats", "farmer_financial_trends",
-                                  "decode_labels", "yes_no_labels", "sales_over_cohort_heads"])
+@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
 def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
-    if name not in REFERENCE_SQL:
-        pytest.skip("no reference SQL")
-    got = getattr(Q, name)(spark, odd_dir).toPandas()
+    got = getattr(Q, JOBS.get(name, name))(spark, odd_dir).toPandas()
     want = duckdb_result(odd_dir, REFERENCE_SQL[name])
     assert diff(got, want) == []
