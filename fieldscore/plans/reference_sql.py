@@ -646,6 +646,254 @@ FROM long l LEFT JOIN good g ON g.variable = l.variable AND g.value IS NOT DISTI
 YES_NO_LABELS_SQL = _labels("yesno")
 DECODE_LABELS_SQL = _labels("decode")
 
+
+def _tc(c: str) -> str:
+    """Title case: blanks collapsed and trimmed, first letter of each letter run upper, rest lower."""
+    t = f"trim(regexp_replace(coalesce({c}, ''), '[\\t\\n\\v\\f\\r \\x{{85}}\\p{{Z}}]+', ' ', 'g'))"
+    return (f"array_to_string(list_transform(string_split({t}, ''), lambda x, i: CASE WHEN regexp_matches(x, '\\p{{L}}') "
+            f"AND (i = 1 OR NOT regexp_matches(string_split({t}, '')[i - 1], '\\p{{L}}')) THEN upper(x) ELSE lower(x) END), '')")
+
+
+_TC_COLS = ("project", "enumerator", "resp_sex_pl", "assessor_pl", "phase_pl", "primary_resp_name_final",
+            "businessname_final", "admin1_final", "admin2_final", "admin3_final", "admin4_final", "cms_credit97")
+
+TITLE_CASE_FIELDS_SQL = _current("farmer_submissions") + f"""
+SELECT submission_key, {", ".join(f"{_tc(c)} AS {c}" for c in _TC_COLS)},
+    {_tc('admin3_final')} || ', ' || {_tc('admin4_final')} AS location_combine
+FROM cur"""
+
+FARMER_WEIGHTED_SCORES_SQL = FARMER_SCORES_CTE + """
+SELECT submission_key, cms_loyal_network_scw, cms_offer_credit_scw, pts_records_scw, pts_bk_scw, pts_bk_how_scw,
+    pts_ledger_scw, pts_fs_scw, pts_tdiapps_scw, pp_goals_scw, pp_ap_scw, pp_written_scw, pp_ap_budget_scw,
+    rm_ledger_update_scw, rm_scw, rm_reg_scw, rm_training_scw, rm_groups_scw, rm_otherbusiness_scw,
+    rm_inventory_scw, ofp_acct_scw, ofp_borrowed_scw, ofp_profit_nearestyear_scw, ofp_current_fin_scw,
+    ofp_bankacct_scw, ofp_income_scw
+FROM fs"""
+
+FARMER_FINAL_SCORES_SQL = FARMER_SCORES_CTE + f"""
+SELECT submission_key, project, phase_pl, cms_categ_scw, pts_categ_scw, pp_categ_scw, rm_categ_scw, ofp_categ_scw,
+    total_sc_final, {_tc('primary_resp_name_final')} AS primary_resp_name_final, mfid_key
+FROM fs"""
+
+RETAILER_FINAL_SCORES_SQL = RETAILER_SCORES_CTE + f"""
+SELECT submission_key, project, phase_pl, cs_categ_scw, pts_categ_scw, pp_categ_scw, rmee_categ_scw, ofp_categ_scw,
+    total_sc_final, {_tc('primary_resp_name_final')} AS primary_resp_name_final, rtid_key
+FROM rs"""
+
+ANSWER_FLAGS_SQL = _current("farmer_submissions") + """
+SELECT submission_key,
+    CASE WHEN pts_inventory IS NULL THEN 'N/A' ELSE 'Yes' END AS pts_inventory_yesno,
+    CASE WHEN coalesce(app_acct, 0) + coalesce(app_tracing, 0) + coalesce(app_inv, 0) + coalesce(app_cpayment, 0)
+              + coalesce(app_fpayment, 0) + coalesce(app_gps, 0) + coalesce(app_onlineaccess, 0)
+              + coalesce(app_ict_s, 0) + coalesce(app_ict_c, 0) >= 1 THEN 1.0 ELSE 0.0 END AS tdiapps_yesno,
+    CASE WHEN coalesce(app_acct, 0) + coalesce(app_tracing, 0) + coalesce(app_inv, 0) + coalesce(app_cpayment, 0)
+              + coalesce(app_fpayment, 0) + coalesce(app_gps, 0) + coalesce(app_onlineaccess, 0)
+              + coalesce(app_ict_s, 0) + coalesce(app_ict_c, 0) >= 1 THEN 'Yes' ELSE 'No' END AS tdiapps_yesno_label,
+    CASE WHEN coalesce(pts_ledger_cash, 0) + coalesce(pts_ledger_sales, 0) + coalesce(pts_ledger_expense, 0)
+              + coalesce(pts_ledger_asset, 0) + coalesce(pts_ledger_inv, 0) + coalesce(pts_ledger_bus_ledger, 0)
+              + coalesce(pts_ledger_credit_ledger, 0) >= 1 THEN 1.0 ELSE 0.0 END AS pts_ledger_yesno,
+    CASE WHEN coalesce(pts_ledger_cash, 0) + coalesce(pts_ledger_sales, 0) + coalesce(pts_ledger_expense, 0)
+              + coalesce(pts_ledger_asset, 0) + coalesce(pts_ledger_inv, 0) + coalesce(pts_ledger_bus_ledger, 0)
+              + coalesce(pts_ledger_credit_ledger, 0) >= 1 THEN 'Yes' ELSE 'No' END AS pts_ledger_yesno_label,
+    CASE WHEN pts_records_reg IS NOT NULL AND pts_records_support IS NOT NULL AND pts_records_tax IS NOT NULL
+              AND pts_records_bank IS NOT NULL AND pts_records_contract_supplier IS NOT NULL
+              AND pts_records_network_reg IS NOT NULL AND pts_records_contract_buyer IS NOT NULL
+              AND pts_records_prod_license IS NOT NULL AND pts_records_sale_invoice IS NOT NULL
+              AND pts_records_purch_invoice IS NOT NULL AND pts_records_bills IS NOT NULL
+              AND 1 IN (pts_records_reg, pts_records_tax, pts_records_bank, pts_records_contract_supplier,
+                        pts_records_network_reg, pts_records_contract_buyer, pts_records_sale_invoice,
+                        pts_records_purch_invoice, pts_records_bills)
+         THEN 'Yes' ELSE 'No' END AS pts_records,
+    CASE WHEN pts_ledger_update <= 100 THEN 'Yes' ELSE 'N/A' END AS pts_ledger_update_yesno
+FROM con"""
+
+_TRUCKS = ("97", "s", "m", "l", "vl")
+TRUCK_LABELS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT * FROM ({_current(form + '_submissions')}
+SELECT '{form}' AS form, submission_key,
+    {", ".join(f"coalesce({fmt.format(c='trucksize_' + t)}, 'N/A') AS trucksize_{t}_label" for t in _TRUCKS)}
+FROM con)"""
+    for form, fmt in (("farmer", "{c}::VARCHAR"), ("retailer", "round_even({c}, 0)::BIGINT::VARCHAR"))
+)
+
+
+def _area(size: str, unit: str, factors: dict) -> str:
+    whens = " ".join(f"WHEN {unit} = {k} THEN {size} * {'NULL' if v is None else repr(v) + '::DOUBLE'}"
+                     for k, v in factors.items())
+    return f"(CASE {whens} ELSE {size} END)"
+
+
+def _land(form: str, factors: dict) -> str:
+    other = 97 in factors and factors[97] is None
+
+    def text(area, known, raw, unit):
+        shown = f"coalesce({area}::VARCHAR, '')"
+        if other:
+            shown = (f"CASE WHEN {unit} = 97 THEN coalesce({raw}::VARCHAR || '{unit}97', '') ELSE {shown} END")
+        return f"CASE WHEN {known} = 1 THEN {shown} ELSE '' END"
+
+    sheds = "[shed_size_1, shed_size_2, shed_size_3, shed_size_4, shed_size_5]"
+    return f"""SELECT * FROM ({_current(form + '_submissions')},
+a AS (
+    SELECT submission_key, land_comm_know, land_ag_know, ofp_asset_shed_size_know, land_comm_size, land_ag_size,
+        land_comm_um, land_ag_um, ofp_asset_shed_um,
+        {_area('land_comm_size', 'land_comm_um', factors)} AS land_comm_size_converted,
+        {_area('land_ag_size', 'land_ag_um', factors)} AS land_ag_size_converted,
+        CASE WHEN coalesce(shed_num_count::INT, 0) <= 0 THEN 0.0
+             WHEN shed_num_count::INT > 5 THEN NULL
+             ELSE list_reduce(list_prepend(0.0::DOUBLE, list_slice({sheds}, 1, shed_num_count::INT)),
+                              lambda x, y: x + y) END AS shed_size_total
+    FROM con
+),
+b AS (SELECT *, {_area('shed_size_total', 'ofp_asset_shed_um', factors)} AS ofp_asset_shed_size_converted FROM a)
+SELECT '{form}' AS form, submission_key, land_comm_size_converted, land_ag_size_converted, shed_size_total,
+    ofp_asset_shed_size_converted,
+    {text('land_comm_size_converted', 'land_comm_know', 'land_comm_size', 'land_comm_um')} AS total_land_comm,
+    {text('land_ag_size_converted', 'land_ag_know', 'land_ag_size', 'land_ag_um')} AS total_land_ag,
+    {text('ofp_asset_shed_size_converted', 'ofp_asset_shed_size_know', 'shed_size_total', 'ofp_asset_shed_um')}
+        AS total_warehouses
+FROM b)"""
+
+
+LAND_AND_SHED_AREAS_SQL = (
+    _land("farmer", {1: 0.093, 2: 1.0, 3: 10000.0, 4: 4047.0})
+    + "\nUNION ALL\n"
+    + _land("retailer", {1: 0.0929, 2: 1.0, 3: 10000.0, 4: 4046.86, 5: 0.8361, 97: None})
+)
+
+
+def _cohort_trend(form: str, m: str, near: str, mid: str, far: str) -> str:
+    n, md, f = (f"nullif({c}, 0)" for c in (near, mid, far))
+    return f"""SELECT * FROM ({_current(form + '_submissions')},
+t AS (
+    SELECT submission_key, project, phase_pl,
+        {_rnd(f'({n} - {md}) / {md}', 3)} AS mid_near,
+        {_rnd(f'({md} - {f}) / {f}', 3)} AS far_mid,
+        {_rnd(f'({n} - {f}) / {f}', 3)} AS far_near
+    FROM con
+),
+c AS (
+    SELECT *,
+        coalesce(sum(round_even(far_near * 1000.0, 0)::HUGEINT) OVER w, 0)::DOUBLE / 1000.0 AS s_far_near,
+        coalesce(sum(round_even(far_mid * 1000.0, 0)::HUGEINT) OVER w, 0)::DOUBLE / 1000.0 AS s_far_mid
+    FROM t WINDOW w AS (PARTITION BY project, phase_pl)
+),
+d AS (SELECT *, {_rnd('(s_far_near + s_far_mid + mid_near) / 3.0', 3)} AS total_trend_avg FROM c)
+SELECT '{form}' AS form, submission_key, '{m}' AS measure, total_trend_avg,
+    CASE WHEN total_trend_avg > 0 THEN 'Increase' WHEN total_trend_avg = 0 THEN 'No Change'
+         WHEN total_trend_avg < 0 THEN 'Decrease' ELSE 'Insufficient sales financial data' END AS total_trend_desc
+FROM d)"""
+
+
+COHORT_TREND_TOTALS_SQL = (
+    _cohort_trend("farmer", "sales", "ofp_valuenearestyear", "ofp_valuemiddleyear", "ofp_valuefurthestyear")
+    + "\nUNION ALL\n"
+    + _cohort_trend("retailer", "profit", "ofp_profit_nearestyear", "ofp_profitmiddleyear", "ofp_profitfurthestyear")
+)
+
+FARMER_METRIC_BENCHMARKS_SQL = _current("farmer_submissions") + f""",
+m AS (
+    SELECT project, phase_pl,
+        {_rnd('nullif(ofp_valuenearestyear, 0) / nullif(cms_network, 0)', 1)} AS sph,
+        {_rnd('coalesce(ofp_cash_amnt, 0) / nullif(ofp_monthlyexp, 0)', 1)} AS mcr,
+        {_rnd('cms_loyalp / nullif(cms_network, 0) * 100', 1)} AS li,
+        {_rnd('cms_loyals / nullif(cms_network, 0) * 100', 1)} AS lp
+    FROM con
+)
+SELECT project, phase_pl,
+    coalesce({_mean10('sph')}, 0) AS sales_per_nfarmer_avg,
+    coalesce({_q10('sph', 0.75, 1)}, 0) AS sales_per_nfarmer_topq,
+    {_rnd(_mean10('mcr'), 1)} AS monthscashreserve_avg,
+    {_q10('mcr', 0.75, 0)} AS monthscashreserve_topq,
+    {_mean10('li')} AS total_rtloyal_network_inputs_avg,
+    {_q10('li', 0.75, 1)} AS total_rtloyal_network_inputs_topq,
+    {_mean10('lp')} AS total_rtloyal_network_product_avg,
+    {_q10('lp', 0.75, 1)} AS total_rtloyal_network_product_topq
+FROM m GROUP BY project, phase_pl"""
+
+RETAILER_METRIC_BENCHMARKS_SQL = _current("retailer_submissions") + f""",
+m AS (
+    SELECT project, phase_pl,
+        {_rnd('nullif(ofp_valuenearestyear, 0) / nullif(cs_customer, 0)', 1)} AS spc,
+        {_rnd('coalesce(ofp_cash_amnt, 0) / nullif(ofp_monthlyexp, 0)', 1)} AS mcr,
+        {_rnd('cs_loyal / nullif(cs_customer, 0)', 1)} AS lc
+    FROM con
+)
+SELECT project, phase_pl,
+    coalesce({_rnd(_mean10('spc'), 1)}, 0) AS sale_per_customer_avg,
+    coalesce({_q10('spc', 0.75, 0)}, 0) AS sale_per_customer_topq,
+    coalesce({_rnd(_mean10('mcr'), 1)}, 0) AS monthscashreserve_avg,
+    coalesce({_q10('mcr', 0.75, 0)}, 0) AS monthscashreserve_topq,
+    {_mean10('lc')} AS loyal_customer_avg,
+    {_q10('lc', 0.75, 1)} AS loyal_customer_topq
+FROM m GROUP BY project, phase_pl"""
+
+SCORE_SUMMARY_SQL = FARMER_SCORES_CTE + """,
+l AS (
+    SELECT project, phase_pl, score, v FROM fs
+    UNPIVOT INCLUDE NULLS (v FOR score IN (cms_categ_scw, pts_categ_scw, pp_categ_scw, rm_categ_scw, ofp_categ_scw,
+                                           total_sc_final))
+)
+SELECT project, phase_pl, score, count(v) AS n,
+    sum(round_even(v * 10.0, 0)::HUGEINT)::DOUBLE / nullif(count(v) * 10.0, 0) AS mean,
+    CASE WHEN count(v) >= 2 THEN stddev_samp(v) END AS std, min(v) AS min,
+    quantile_cont(round_even(v * 10.0, 0), 0.25) / 10.0 AS p25,
+    quantile_cont(round_even(v * 10.0, 0), 0.5) / 10.0 AS p50,
+    quantile_cont(round_even(v * 10.0, 0), 0.75) / 10.0 AS p75, max(v) AS max
+FROM l GROUP BY project, phase_pl, score"""
+
+RETAILER_SCORE_VS_COHORT_SQL = RETAILER_SCORES_CTE + f""",
+st AS (
+    SELECT project, phase_pl, {_rnd(_mean10('total_sc'), 0)} AS total_sc_avg,
+        {_q10('total_sc_final', 0.75, 1)} AS total_sc_final_topq
+    FROM rs GROUP BY project, phase_pl
+)
+SELECT s.submission_key, s.project, s.phase_pl, s.total_sc_final,
+    CASE WHEN s.total_sc_final <= 33 THEN 'Red' WHEN s.total_sc_final <= 66 THEN 'Yellow' ELSE 'Green' END
+        AS total_sc_categ,
+    st.total_sc_avg, st.total_sc_final_topq
+FROM rs s JOIN st USING (project, phase_pl)"""
+
+RETAILER_TRAFFIC_LIGHT_COUNTS_SQL = RETAILER_SCORES_CTE + """,
+col AS (
+    SELECT project, phase_pl,
+        CASE WHEN total_sc_final <= 33 THEN 'Red' WHEN total_sc_final <= 66 THEN 'Yellow' ELSE 'Green' END
+            AS total_sc_categ
+    FROM rs
+)
+SELECT project, phase_pl, total_sc_categ, count(*) AS n,
+    count(*) / sum(count(*)) OVER (PARTITION BY project, phase_pl) AS share
+FROM col GROUP BY project, phase_pl, total_sc_categ"""
+
+
+def _review(form: str, id_col: str, kind: str) -> str:
+    who = f"enumerator, {id_col}, consent, primary_resp_name_final, businessname_final"
+    cur = _current(form + "_submissions")
+    if kind == "open_notes":
+        return cur + f"\nSELECT submission_key, project, phase_pl, {who}, open_notes FROM cur"
+    if kind == "consent":
+        return cur + f"\nSELECT submission_key, project, phase_pl, {who} FROM cur"
+    if kind == "respondents":
+        return cur + (f"\nSELECT submission_key, project, phase_pl, {id_col}, primary_resp_name_final, "
+                      "businessname_final, rate_resp_ee, rate_resp_o, rate_resp_p, rate_resp_oh, rate_resp_a, "
+                      "rate_resp_k, enum_info, enum_respanswer, enum_rightresp FROM cur")
+
+    def hms(x):
+        return (f"CASE WHEN {x} IS NULL THEN NULL ELSE "
+                f"lpad((floor({x} / 3600)::BIGINT % 24)::VARCHAR, 2, '0') || ':' || "
+                f"lpad((floor({x} / 60)::BIGINT % 60)::VARCHAR, 2, '0') || ':' || "
+                f"lpad((floor({x})::BIGINT % 60)::VARCHAR, 2, '0') END")
+
+    mean = "sum(round_even(duration * 1000000.0, 0)::HUGEINT)::DOUBLE / nullif(count(duration) * 1000000.0, 0)"
+    return cur + f""",
+c AS (SELECT project, phase_pl, {mean} AS a FROM cur GROUP BY project, phase_pl),
+e AS (SELECT project, phase_pl, enumerator, {mean} AS a FROM cur WHERE enumerator IS NOT NULL
+      GROUP BY project, phase_pl, enumerator)
+SELECT r.submission_key, r.project, r.phase_pl, r.enumerator, r.{id_col}, r.consent, r.primary_resp_name_final,
+    r.businessname_final, r.duration, {hms('c.a')} AS duration_survey_avg, {hms('e.a')} AS duration_enum_avg
+FROM cur r JOIN c USING (project, phase_pl)
+LEFT JOIN e ON e.project = r.project AND e.phase_pl = r.phase_pl AND e.enumerator = r.enumerator"""
+
 REFERENCE_SQL = {
     "farmer_answer_scores": FARMER_ANSWER_SCORES_SQL,
     "farmer_category_scores": FARMER_CATEGORY_SCORES_SQL,
@@ -682,4 +930,24 @@ REFERENCE_SQL = {
     "score_bands": SCORE_BANDS_SQL,
     "yes_no_labels": YES_NO_LABELS_SQL,
     "decode_labels": DECODE_LABELS_SQL,
+    "title_case_fields": TITLE_CASE_FIELDS_SQL,
+    "farmer_weighted_scores": FARMER_WEIGHTED_SCORES_SQL,
+    "farmer_final_scores": FARMER_FINAL_SCORES_SQL,
+    "retailer_final_scores": RETAILER_FINAL_SCORES_SQL,
+    "answer_flags": ANSWER_FLAGS_SQL,
+    "truck_labels": TRUCK_LABELS_SQL,
+    "land_and_shed_areas": LAND_AND_SHED_AREAS_SQL,
+    "cohort_trend_totals": COHORT_TREND_TOTALS_SQL,
+    "farmer_metric_benchmarks": FARMER_METRIC_BENCHMARKS_SQL,
+    "retailer_metric_benchmarks": RETAILER_METRIC_BENCHMARKS_SQL,
+    "score_summary": SCORE_SUMMARY_SQL,
+    "retailer_score_vs_cohort": RETAILER_SCORE_VS_COHORT_SQL,
+    "retailer_traffic_light_counts": RETAILER_TRAFFIC_LIGHT_COUNTS_SQL,
+    "review_open_notes": _review("farmer", "mfid_key", "open_notes"),
+    "review_respondents": _review("farmer", "mfid_key", "respondents"),
+    "review_duration": _review("farmer", "mfid_key", "duration"),
+    "retailer_review_open_notes": _review("retailer", "rtid_key", "open_notes"),
+    "retailer_review_consent": _review("retailer", "rtid_key", "consent"),
+    "retailer_review_respondents": _review("retailer", "rtid_key", "respondents"),
+    "retailer_review_duration": _review("retailer", "rtid_key", "duration"),
 }
