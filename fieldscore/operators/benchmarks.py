@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldscore.functions.expr import null_double, rnd
@@ -91,16 +91,20 @@ def percentile_1dp(c: str | Column, q: float) -> Column:
 
 
 def attach(rows: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "left",
-           limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
+           limit: int = MAX_BROADCAST_ROWS, known_rows: int | None = None) -> DataFrame:
     """Put per-cohort results on every row of the cohort (null-safe keys).
 
     The cohort side is persisted and counted first (so the count and the join
     share one computation); within ``limit`` rows it is broadcast and the
     large side never shuffles. Beyond it, a shuffled join is planned and
-    adaptive execution splits skewed cohorts.
+    adaptive execution splits skewed cohorts. ``known_rows`` passes a bound
+    established earlier (for instance the number of cohorts) instead.
     """
-    small = small.persist()
-    n = small.count()
+    if known_rows is None:
+        small = small.persist()
+        n = small.count()
+    else:
+        n = known_rows
     side = F.broadcast(small) if n <= limit else small
     renamed = side.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
                           *[c for c in small.columns if c not in keys])
@@ -113,20 +117,38 @@ def attach(rows: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "l
 
 def score_stat_aggs(stats: Sequence[tuple[str, str]], total: str = "total_sc",
                     final: str = "total_sc_final") -> list[Column]:
-    """Aggregates of ``score_stats``, to combine with others in one grouped pass."""
+    """Aggregates of ``score_stats``, to combine with others in one grouped pass.
+
+    Written as SQL text (one call per aggregate). Scores are 1-dp values, so
+    they are handled as exact integer tenths ``t``: means from exact sums,
+    sample variance as (n sum(t^2) - sum(t)^2) / (n (n - 1)), percentiles over
+    tenths, each then rounded half to even.
+    """
+    from fieldscore.operators.scoring import q, rnd_sql
+
+    def tenths(c: str) -> str:
+        return f"CAST(rint({q(c)} * 10.0D) AS DECIMAL(20, 0))"
+
     named = list(stats) + [(total, total)]
     aggs: list[Column] = []
     for src, name in named:
+        t = tenths(src)
+        n = f"count({q(src)})"
+        mean = f"try_divide(CAST(sum({t}) AS DOUBLE), CAST({n} AS DOUBLE) * 10.0D)"
+        var = (f"CASE WHEN {n} >= 2 THEN CAST(CAST({n} AS DECIMAL(20, 0)) * CAST(sum({t} * {t}) AS DECIMAL(20, 0))"
+               f" - sum({t}) * sum({t}) AS DOUBLE) / (CAST({n} * ({n} - 1) AS DOUBLE) * 100.0D)"
+               f" WHEN {n} = 1 THEN 0.0D END")
+        median = f"percentile(rint({q(src)} * 10.0D), 0.5D)"
         aggs += [
-            rnd(exact_mean(src, 1), 0).alias(f"{name}_avg"),
-            rnd(F.min(src), 0).alias(f"{name}_min"),
-            rnd(F.max(src), 0).alias(f"{name}_max"),
-            rounded_percentile(src, 0.5, 0).alias(f"{name}_median"),
-            rnd(F.coalesce(exact_var_samp(src, 1), F.when(F.count(src) > 0, F.lit(0.0))), 0).alias(f"{name}_variance"),
+            F.expr(rnd_sql(mean, 0)).alias(f"{name}_avg"),
+            F.expr(rnd_sql(f"min({q(src)})", 0)).alias(f"{name}_min"),
+            F.expr(rnd_sql(f"max({q(src)})", 0)).alias(f"{name}_max"),
+            F.expr(f"(rint({median} / 10.0D) + 0.0D)").alias(f"{name}_median"),
+            F.expr(rnd_sql(var, 0)).alias(f"{name}_variance"),
         ]
-    for src, name in stats:
-        aggs.append(rounded_percentile(src, 0.75, 1).alias(f"{name}_topq"))
-    aggs.append(rounded_percentile(final, 0.75, 1).alias(f"{final}_topq"))
+    for src, name in list(stats) + [(final, final)]:
+        topq = f"percentile(rint({q(src)} * 10.0D), 0.75D)"
+        aggs.append(F.expr(f"(rint({topq}) / 10.0D + 0.0D)").alias(f"{name}_topq"))
     return aggs
 
 
@@ -142,27 +164,150 @@ def score_stats(df: DataFrame, cohort: Sequence[str], stats: Sequence[tuple[str,
     return df.groupBy(*cohort).agg(F.count(F.lit(1)).alias(count_col), *score_stat_aggs(stats, total, final))
 
 
-def metric_aggs(specs: Sequence[tuple]) -> list[Column]:
-    """Cohort mean and 75th percentile of per-respondent metrics rounded to 1 dp.
-
-    Each spec is (source column, output stem, mean digits or None, percentile
-    digits, empty value or None): with an empty value, a statistic that is
-    null (every input null) takes it.
-    """
+def metric_mean_aggs(specs: Sequence[tuple]) -> list[Column]:
+    """Cohort means of per-respondent metrics rounded to 1 dp (see ``metric_benchmarks``)."""
     aggs = []
-    for src, stem, mean_digits, q_digits, empty in specs:
+    for src, stem, mean_digits, _q_digits, empty in specs:
         mean = exact_mean(src, 1)
         mean = rnd(mean, mean_digits) if mean_digits is not None else mean
-        q = rounded_percentile(src, 0.75, q_digits)
         if empty is not None:
             mean = F.coalesce(mean, F.lit(float(empty)))
-            q = F.coalesce(q, F.lit(float(empty)))
-        aggs += [mean.alias(f"{stem}_avg"), q.alias(f"{stem}_topq")]
+        aggs.append(mean.alias(f"{stem}_avg"))
     return aggs
 
 
+def value_bin(units: Column, exact_below: int = 1024, per_doubling: int = 64) -> Column:
+    """A bin number that never decreases as ``units`` (an integer-valued double) grows.
+
+    Magnitudes below ``exact_below`` get a bin each; above, ``per_doubling``
+    bins per doubling, so one bin spans at most about 1.1% of its values.
+    Negative values mirror below zero.
+    """
+    m = F.abs(units)
+    exact = F.lit(float(exact_below))
+    b = F.when(m < exact, m).otherwise(
+        exact + F.floor((F.log2(m) - F.lit(float(exact_below.bit_length() - 1))) * F.lit(float(per_doubling)))
+    )
+    return F.when(units < 0, -b - F.lit(1.0)).otherwise(b).cast("long")
+
+
+def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, qs: Sequence[float], digits: int = 1,
+                    n_groups: int | None = None) -> DataFrame:
+    """Exact interpolated percentiles per group with memory bounded per task.
+
+    Spark's ``percentile`` keeps one count per distinct value of a group in one
+    buffer, which a group of billions of distinct money values cannot afford.
+    Here values, in integer units of 10^-digits, fall into value-range bins
+    (``value_bin``). Counting rows per (group, bin), with map-side combining,
+    locates the bin and the rank within it of each needed order statistic;
+    only the rows of those bins are then counted per distinct value (again
+    combined map-side, so a value repeated a billion times is one row) to read
+    the exact value. Interpolation follows Spark's ``percentile``: at position
+    q (n - 1), between the values at its floor and ceiling ranks.
+
+    Returns keys and ``q<i>`` columns in units; ``n_groups`` bounds the number
+    of groups when it is already known.
+    """
+    keys = list(keys)
+    scale = float(10 ** digits)
+    u = F.rint(F.col(value) * F.lit(scale))
+    base = df.select(*keys, u.alias("_u")).filter(F.col("_u").isNotNull()).withColumn("_bin", value_bin(F.col("_u")))
+    per_bin = base.groupBy(*keys, "_bin").agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy(*keys).orderBy("_bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    per_bin = per_bin.withColumns(
+        {"_before": F.sum("_c").over(w) - F.col("_c"), "_n": F.sum("_c").over(Window.partitionBy(*keys))}
+    )
+    wanted = []
+    for i, q in enumerate(qs):
+        pos = F.lit(float(q)) * (F.col("_n") - 1).cast("double")
+        for side, rank in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
+            wanted.append(
+                per_bin.filter((F.col("_before") <= rank) & (rank < F.col("_before") + F.col("_c"))).select(
+                    *keys, F.lit(i).alias("_q"), F.lit(side).alias("_side"), "_bin",
+                    (rank - F.col("_before")).alias("_r"), pos.alias("_pos"),
+                )
+            )
+    targets = wanted[0]
+    for t in wanted[1:]:
+        targets = targets.unionByName(t)
+    if n_groups is None:
+        n_groups = df.select(*keys).distinct().count()
+    hits = attach(base, targets, keys + ["_bin"], how="inner", known_rows=n_groups * 2 * len(qs))
+    counts = hits.groupBy(*keys, "_q", "_side", "_r", "_pos", "_u").agg(F.count(F.lit(1)).alias("_c"))
+    w2 = Window.partitionBy(*keys, "_q", "_side").orderBy("_u").rowsBetween(Window.unboundedPreceding,
+                                                                            Window.currentRow)
+    counts = counts.withColumn("_before", F.sum("_c").over(w2) - F.col("_c"))
+    picked = counts.filter((F.col("_before") <= F.col("_r")) & (F.col("_r") < F.col("_before") + F.col("_c")))
+    per_q = picked.groupBy(*keys, "_q").agg(
+        F.first("_pos").alias("_pos"),
+        F.max(F.when(F.col("_side") == "lo", F.col("_u"))).alias("_lo"),
+        F.max(F.when(F.col("_side") == "hi", F.col("_u"))).alias("_hi"),
+    )
+    lo_rank, hi_rank = F.floor("_pos"), F.ceil("_pos")
+    value_at = F.when(hi_rank == lo_rank, F.col("_lo")).otherwise(
+        (hi_rank - F.col("_pos")) * F.col("_lo") + (F.col("_pos") - lo_rank) * F.col("_hi")
+    )
+    return per_q.groupBy(*keys).agg(
+        *[F.max(F.when(F.col("_q") == i, value_at)).alias(f"q{i}") for i in range(len(qs))]
+    )
+
+
+def round_units(units: Column, digits: int, out_digits: int) -> Column:
+    """rnd of a value given in integer units of 10^-digits, rounded half to even exactly."""
+    shift = digits - out_digits
+    if shift == 0:
+        return F.rint(units) / F.lit(float(10 ** out_digits)) + F.lit(0.0)
+    return F.rint(units / F.lit(float(10 ** shift))) / F.lit(float(10 ** out_digits)) + F.lit(0.0)
+
+
+def metric_quantiles(df: DataFrame, cohort: Sequence[str], specs: Sequence[tuple]) -> DataFrame:
+    """Exact cohort 75th percentiles of every metric, one row per cohort.
+
+    All metrics go through one ``exact_quantiles`` pass, keyed by (cohort,
+    metric) over the metrics turned long.
+    """
+    from fieldscore.sources.io import shared_dir
+
+    cohort = list(cohort)
+    # The percentile pass reads the metrics several times; a reliable
+    # checkpoint of the narrow projection cuts the per-respondent lineage so
+    # it is computed once and survives the loss of an executor.
+    shared_dir(df.sparkSession)
+    srcs = [spec[0] for spec in specs]
+    narrow = df.select(*cohort, *[F.col(c).cast("double") for c in srcs]).checkpoint(eager=True)
+    cohorts = narrow.select(*cohort).distinct().persist()
+    n = cohorts.count()
+    long = narrow.unpivot(cohort, srcs, "_metric", "_v")
+    q = exact_quantiles(long, cohort + ["_metric"], "_v", [0.75], n_groups=n * len(srcs))
+    wide = q.groupBy(*cohort).agg(
+        *[
+            round_units(F.max(F.when(F.col("_metric") == src, F.col("q0"))), 1, q_digits).alias(f"{stem}_topq")
+            for src, stem, _mean_digits, q_digits, _empty in specs
+        ]
+    )
+    out = attach(cohorts, wide, cohort, known_rows=n)
+    return out.withColumns(
+        {
+            f"{stem}_topq": F.coalesce(F.col(f"{stem}_topq"), F.lit(float(empty)))
+            for _src, stem, _mean_digits, _q, empty in specs
+            if empty is not None
+        }
+    )
+
+
 def metric_benchmarks(df: DataFrame, cohort: Sequence[str], specs: Sequence[tuple]) -> DataFrame:
-    return df.groupBy(*cohort).agg(*metric_aggs(specs))
+    """Cohort mean and exact 75th percentile of per-respondent metrics rounded to 1 dp.
+
+    Each spec is (source column, output stem, mean digits or None, percentile
+    digits, empty value or None): with an empty value, a statistic that is
+    null (every input null) takes it. Metric values are unbounded, so the
+    percentile uses ``exact_quantiles`` rather than one per-cohort buffer.
+    """
+    quantiles = metric_quantiles(df, cohort, specs)
+    means = df.groupBy(*cohort).agg(*metric_mean_aggs(specs))
+    out = attach(means, quantiles, cohort, known_rows=quantiles.count())
+    cols = [c for src, stem, *_ in specs for c in (f"{stem}_avg", f"{stem}_topq")]
+    return out.select(*cohort, *cols)
 
 
 def trend_sum_aggs(measure: str) -> list[Column]:
@@ -276,8 +421,6 @@ def colour_counts(df: DataFrame, cohort: Sequence[str], colour: str = "total_sc_
     The per-colour counts are tiny (three rows per cohort), so the cohort total
     is a window over the aggregated table, not over respondents.
     """
-    from pyspark.sql import Window
-
     counts = df.groupBy(*cohort, colour).agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy(*cohort)
     return counts.withColumn("share", F.col("n") / F.sum("n").over(w))

@@ -48,7 +48,7 @@ def customer_loyalty_ratios(df: DataFrame) -> DataFrame:
 
 def zero_to_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """0 means 'no data' in yearly amounts."""
-    return df.withColumns({c: F.nullif(F.col(c), F.lit(0.0)) for c in columns})
+    return df.withColumns({c: F.expr(f"nullif(`{c}`, 0.0D)") for c in columns})
 
 
 def pairwise_trends(near: Column, mid: Column, far: Column) -> dict[str, Column]:
@@ -72,33 +72,42 @@ def financial_trends(df: DataFrame, profile) -> DataFrame:
     """Per-head results, years of data, averages and three-year trends per money measure.
 
     Zero amounts become null first (they mean no data), in the output too.
+    Expressions are written as SQL text, one call per output column.
     """
+    from fieldscore.operators.scoring import d, q, ratio_sql, rnd_sql
+
     measures = profile.measures
     df = zero_to_null(df, [c for m in measures for c in m.years])
-    heads = profile.heads
+    heads = q(profile.heads)
     out: dict[str, Column] = {}
     for m in measures:
-        near, mid, far = (F.col(c) for c in m.years)
-        out[m.per_head] = rnd(safe_div(near, heads), 1)
-        out[f"{m.name}_data_years"] = count_present([near, mid, far])
+        near, mid, far = (q(c) for c in m.years)
+        out[m.per_head] = F.expr(rnd_sql(ratio_sql(near, heads), 1))
+        present = " + ".join(f"CAST({c} IS NOT NULL AS INT)" for c in (near, mid, far))
+        out[f"{m.name}_data_years"] = F.expr(f"({present})")
         if m.name != "sales":
-            out[f"{m.name}_avg"] = rnd(row_mean([near, mid, far]), 1)
-        for k, v in pairwise_trends(near, mid, far).items():
-            out[f"{m.name}_trend_{k}"] = v
+            total = " + ".join(f"coalesce({c}, 0.0D)" for c in (near, mid, far))
+            out[f"{m.name}_avg"] = F.expr(rnd_sql(f"try_divide({total}, nullif(CAST({present} AS DOUBLE), 0.0D))", 1))
+        out[f"{m.name}_trend_mid_near"] = F.expr(rnd_sql(ratio_sql(f"({near} - {mid})", mid), 3))
+        out[f"{m.name}_trend_far_mid"] = F.expr(rnd_sql(ratio_sql(f"({mid} - {far})", far), 3))
+        out[f"{m.name}_trend_far_near"] = F.expr(rnd_sql(ratio_sql(f"({near} - {far})", far), 3))
     df = df.withColumns(out)
     avgs = {}
     for m in measures:
-        t = [F.col(f"{m.name}_trend_{k}") for k in ("far_near", "far_mid", "mid_near")]
-        avgs[f"{m.name}_trend_avg"] = rnd(row_mean(t), 3)
+        t = [q(f"{m.name}_trend_{k}") for k in ("far_near", "far_mid", "mid_near")]
+        total = " + ".join(f"coalesce({c}, 0.0D)" for c in t)
+        n = " + ".join(f"CAST({c} IS NOT NULL AS INT)" for c in t)
+        avgs[f"{m.name}_trend_avg"] = F.expr(rnd_sql(f"try_divide({total}, nullif(CAST(({n}) AS DOUBLE), 0.0D))", 3))
     df = df.withColumns(avgs)
-    return df.withColumns(
-        {
-            f"{m.name}_trend_desc": trend_label(
-                F.col(f"{m.name}_trend_avg"), F.col(m.refused), profile.trend_fallback.format(m=m.name)
-            )
-            for m in measures
-        }
-    )
+    descs = {}
+    for m in measures:
+        avg = q(f"{m.name}_trend_avg")
+        fallback = profile.trend_fallback.format(m=m.name)
+        descs[f"{m.name}_trend_desc"] = F.expr(
+            f"CASE WHEN {q(m.refused)} = {d(99)} THEN 'Refused to answer' WHEN {avg} > 0 THEN 'Increase' "
+            f"WHEN {avg} = 0 THEN 'No Change' WHEN {avg} < 0 THEN 'Decrease' ELSE '{fallback}' END"
+        )
+    return df.withColumns(descs)
 
 
 def cash_reserve_months(cash: str = "ofp_cash_amnt", expense: str = "ofp_monthlyexp") -> Column:

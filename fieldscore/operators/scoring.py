@@ -14,7 +14,30 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldscore.functions.expr import band, rnd, safe_div, sum_in_order
+from fieldscore.functions.expr import band
+
+
+# Rules render as Spark SQL text: one expression per output column keeps plan
+# building to a single call into the JVM, however many boxes a question has.
+def q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def d(x: float) -> str:
+    """A double literal (a bare 0.5 would be a decimal in Spark SQL)."""
+    return f"{float(x)!r}D"
+
+
+def rnd_sql(x: str, digits: int) -> str:
+    """Half-to-even rounding of the scaled double, as in ``expr.rnd``."""
+    if digits == 0:
+        return f"(rint({x}) + 0.0D)"
+    scale = d(10 ** digits)
+    return f"(rint(({x}) * {scale}) / {scale} + 0.0D)"
+
+
+def ratio_sql(num: str, den: str) -> str:
+    return f"try_divide({num}, nullif({den}, 0.0D))"
 
 
 # ---------------------------------------------------------------- answer rules
@@ -24,8 +47,8 @@ class Binary:
 
     source: str
 
-    def column(self) -> Column:
-        return F.when(F.col(self.source) == 1, F.lit(100.0)).otherwise(F.lit(0.0))
+    def sql(self) -> str:
+        return f"CASE WHEN {q(self.source)} = 1 THEN 100.0D ELSE 0.0D END"
 
 
 @dataclass(frozen=True)
@@ -35,12 +58,9 @@ class Lookup:
     source: str
     points: tuple[tuple[float, float], ...]
 
-    def column(self) -> Column:
-        out = None
-        for code, pts in self.points:
-            cond = F.col(self.source) == F.lit(float(code))
-            out = F.when(cond, F.lit(float(pts))) if out is None else out.when(cond, F.lit(float(pts)))
-        return out.otherwise(F.lit(0.0))
+    def sql(self) -> str:
+        whens = " ".join(f"WHEN {q(self.source)} = {d(code)} THEN {d(pts)}" for code, pts in self.points)
+        return f"CASE {whens} ELSE 0.0D END"
 
 
 @dataclass(frozen=True)
@@ -49,8 +69,8 @@ class Checklist:
 
     boxes: tuple[tuple[str, float], ...]
 
-    def column(self) -> Column:
-        return sum_in_order([F.col(c) * F.lit(float(p)) for c, p in self.boxes])
+    def sql(self) -> str:
+        return "(" + " + ".join(f"{q(c)} * {d(p)}" for c, p in self.boxes) + ")"
 
 
 @dataclass(frozen=True)
@@ -59,8 +79,8 @@ class Presence:
 
     source: str
 
-    def column(self) -> Column:
-        return F.when(F.col(self.source).isNotNull(), F.lit(100.0)).otherwise(F.lit(0.0))
+    def sql(self) -> str:
+        return f"CASE WHEN {q(self.source)} IS NOT NULL THEN 100.0D ELSE 0.0D END"
 
 
 @dataclass(frozen=True)
@@ -75,12 +95,10 @@ class FirstMatch:
     points: tuple[tuple[str, float], ...]
     missing: float = 100.0
 
-    def column(self) -> Column:
-        c = F.col(self.source)
-        out = F.when(c.isNull(), F.lit(float(self.missing)))
-        for code, pts in self.points:
-            out = out.when(c.contains(code), F.lit(float(pts)))
-        return out.otherwise(F.lit(0.0))
+    def sql(self) -> str:
+        c = q(self.source)
+        whens = " ".join(f"WHEN contains({c}, '{code}') THEN {d(pts)}" for code, pts in self.points)
+        return f"CASE WHEN {c} IS NULL THEN {d(self.missing)} {whens} ELSE 0.0D END"
 
 
 @dataclass(frozen=True)
@@ -98,16 +116,14 @@ class NetworkLoyalty:
     loyal_input: str = "cms_loyalp"
     network: str = "cms_network"
 
-    def column(self) -> Column:
-        mp = F.col(self.sells_product) == 1
-        si = F.col(self.sells_input) == 1
-        n = F.col(self.network)
-        both = safe_div(F.col(self.loyal_product) + F.col(self.loyal_input), F.lit(2.0) * n) * F.lit(100.0)
+    def sql(self) -> str:
+        mp, si, n = f"{q(self.sells_product)} = 1", f"{q(self.sells_input)} = 1", q(self.network)
+        lp, li = q(self.loyal_product), q(self.loyal_input)
+        both = ratio_sql(f"({lp} + {li})", f"(2.0D * {n})")
         return (
-            F.when(mp & si, both)
-            .when(mp, safe_div(self.loyal_product, n) * F.lit(100.0))
-            .when(si, safe_div(self.loyal_input, n) * F.lit(100.0))
-            .otherwise(F.lit(0.0))
+            f"CASE WHEN {mp} AND {si} THEN {both} * 100.0D "
+            f"WHEN {mp} THEN {ratio_sql(lp, n)} * 100.0D "
+            f"WHEN {si} THEN {ratio_sql(li, n)} * 100.0D ELSE 0.0D END"
         )
 
 
@@ -118,8 +134,8 @@ class Ratio:
     numerator: str
     denominator: str
 
-    def column(self) -> Column:
-        return safe_div(self.numerator, self.denominator) * F.lit(100.0)
+    def sql(self) -> str:
+        return f"{ratio_sql(q(self.numerator), q(self.denominator))} * 100.0D"
 
 
 Rule = Binary | Lookup | Checklist | Presence | FirstMatch | NetworkLoyalty | Ratio
@@ -216,29 +232,26 @@ def prepare_answers(df: DataFrame, card: Scorecard) -> DataFrame:
 
 def answer_scores(df: DataFrame, card: Scorecard) -> DataFrame:
     """Add every question's 0-100 answer score (``<stem>_sc``)."""
-    return df.withColumns({q.sc: q.rule.column() for q in card.questions})
+    return df.withColumns({x.sc: F.expr(x.rule.sql()) for x in card.questions})
 
 
 def weight_questions(df: DataFrame, card: Scorecard) -> DataFrame:
     """``<stem>_scw`` = answer score x question weight; null stays null."""
-    return df.withColumns({q.scw: F.col(q.sc) * F.lit(float(q.weight)) for q in card.questions})
+    return df.withColumns({x.scw: F.expr(f"{q(x.sc)} * {d(x.weight)}") for x in card.questions})
 
 
 def category_scores(df: DataFrame, card: Scorecard) -> DataFrame:
     """Each category: rnd(weight x sum of its weighted scores, null as 0, in listed order, 1)."""
-    cats = {
-        c.name: rnd(
-            sum_in_order([F.coalesce(F.col(q.scw), F.lit(0.0)) for q in c.questions]) * F.lit(float(c.weight)),
-            1,
-        )
-        for c in card.categories
-    }
+    cats = {}
+    for c in card.categories:
+        total = " + ".join(f"coalesce({q(x.scw)}, 0.0D)" for x in c.questions)
+        cats[c.name] = F.expr(rnd_sql(f"({total}) * {d(c.weight)}", 1))
     return df.withColumns(cats)
 
 
 def total_score(df: DataFrame, card: Scorecard) -> DataFrame:
     """The uncapped total: rnd(sum of the rounded categories in order, 1)."""
-    return df.withColumn(card.total, rnd(sum_in_order([F.col(c) for c in card.category_cols]), 1))
+    return df.withColumn(card.total, F.expr(rnd_sql(" + ".join(q(c) for c in card.category_cols), 1)))
 
 
 def conditionality_check(score: Column, gate: Column, reason: str, threshold: float = 66.0) -> Column:
@@ -253,16 +266,15 @@ def conditionality_check(score: Column, gate: Column, reason: str, threshold: fl
 
 def apply_gates(df: DataFrame, card: Scorecard) -> DataFrame:
     """Conditionality checks and the capped total ``total_sc_final``."""
-    checks = {
-        g.name: conditionality_check(F.col(card.total), F.col(g.source), g.reason, card.threshold)
-        for g in card.gates
-    }
-    df = df.withColumns(checks)
-    failed = None
+    checks = {}
     for g in card.gates:
-        f = F.col(g.name).startswith("FAILS")
-        failed = f if failed is None else (failed | f)
-    return df.withColumn(card.final, F.when(failed, F.lit(float(card.cap))).otherwise(F.col(card.total)))
+        checks[g.name] = F.expr(
+            f"CASE WHEN {q(card.total)} <= {d(card.threshold)} THEN '{NOT_REQUIRED}' "
+            f"WHEN {q(g.source)} = 1 THEN '{PASSES}' WHEN {q(g.source)} = 0 THEN '{FAILS}{g.reason}' ELSE '0' END"
+        )
+    df = df.withColumns(checks)
+    failed = " OR ".join(f"startswith({q(g.name)}, 'FAILS')" for g in card.gates)
+    return df.withColumn(card.final, F.expr(f"CASE WHEN {failed} THEN {d(card.cap)} ELSE {q(card.total)} END"))
 
 
 def score(df: DataFrame, card: Scorecard) -> DataFrame:

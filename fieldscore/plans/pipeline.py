@@ -78,12 +78,13 @@ def cohort_benchmarks(df: DataFrame, profile: Profile) -> DataFrame:
     """Every per-cohort figure of the report in one grouped aggregate."""
     aggs = [F.count(F.lit(1)).alias("n_respondents")]
     aggs += B.score_stat_aggs(category_stats(profile))
-    aggs += B.metric_aggs(metric_specs(profile))
+    aggs += B.metric_mean_aggs(metric_specs(profile))
     aggs.append(F.sum(profile.heads).alias("_cohort_heads"))
     aggs += B.trend_sum_aggs(profile.cohort_trend_measure)
     if profile.cohort_truck_label:
         aggs.append(B.any_agg(F.col("ofp_asset_truck") == 1, profile.cohort_truck_label))
-    return df.groupBy(*profile.cohort).agg(*aggs)
+    stats = df.groupBy(*profile.cohort).agg(*aggs)
+    return B.attach(stats, B.metric_quantiles(df, profile.cohort, metric_specs(profile)), profile.cohort)
 
 
 def report(raw: DataFrame, codebook: DataFrame, profile: Profile, as_of_year: int) -> DataFrame:

@@ -80,3 +80,19 @@ def test_headcount_flags(spark):
     assert rows[0]["cms_manager_condition_label"] == "Not available"
     assert rows[1]["cms_empl_paid_men"] == 2.0 and rows[1]["cms_empl_paid_women"] == 1.0
     assert rows[1]["cms_empl_condition_label"] == ""
+
+
+def test_exact_quantiles_match_spark_percentile_with_skew(spark):
+    # A hot group holding most rows, a value repeated many times, and few bins.
+    rows = [("hot", float(i % 37) / 10) for i in range(3000)] + [("hot", 5.5)] * 2000
+    rows += [("cold", 1.0), ("cold", 2.0), ("cold", 3.0), ("cold", 10.0), ("one", 7.7), ("nulls", None)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    qs = [0.25, 0.5, 0.75]
+    got = {r["k"]: (r["q0"], r["q1"], r["q2"]) for r in B.exact_quantiles(df, ["k"], "v", qs).collect()}
+    want = df.groupBy("k").agg(*[F.percentile(F.rint(F.col("v") * 10), F.lit(q)).alias(f"q{i}")
+                                 for i, q in enumerate(qs)])
+    for r in want.collect():
+        if r["q0"] is None:
+            assert r["k"] not in got
+            continue
+        assert got[r["k"]] == (r["q0"], r["q1"], r["q2"]), r["k"]
