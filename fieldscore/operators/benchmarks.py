@@ -260,8 +260,8 @@ def round_units(units: Column, digits: int, out_digits: int) -> Column:
     return F.rint(units / F.lit(float(10 ** shift))) / F.lit(float(10 ** out_digits)) + F.lit(0.0)
 
 
-def metric_quantiles(df: DataFrame, cohort: Sequence[str], specs: Sequence[tuple]) -> DataFrame:
-    """Exact cohort 75th percentiles of every metric, one row per cohort.
+def metric_quantiles(df: DataFrame, cohort: Sequence[str], specs: Sequence[tuple]) -> tuple[DataFrame, int]:
+    """Exact cohort 75th percentiles of every metric, one row per cohort, and the number of cohorts.
 
     All metrics go through one ``exact_quantiles`` pass, keyed by (cohort,
     metric) over the metrics turned long.
@@ -286,13 +286,14 @@ def metric_quantiles(df: DataFrame, cohort: Sequence[str], specs: Sequence[tuple
         ]
     )
     out = attach(cohorts, wide, cohort, known_rows=n)
-    return out.withColumns(
+    filled = out.withColumns(
         {
             f"{stem}_topq": F.coalesce(F.col(f"{stem}_topq"), F.lit(float(empty)))
             for _src, stem, _mean_digits, _q, empty in specs
             if empty is not None
         }
     )
+    return filled, n
 
 
 def metric_benchmarks(df: DataFrame, cohort: Sequence[str], specs: Sequence[tuple]) -> DataFrame:
@@ -303,9 +304,9 @@ def metric_benchmarks(df: DataFrame, cohort: Sequence[str], specs: Sequence[tupl
     null (every input null) takes it. Metric values are unbounded, so the
     percentile uses ``exact_quantiles`` rather than one per-cohort buffer.
     """
-    quantiles = metric_quantiles(df, cohort, specs)
+    quantiles, n = metric_quantiles(df, cohort, specs)
     means = df.groupBy(*cohort).agg(*metric_mean_aggs(specs))
-    out = attach(means, quantiles, cohort, known_rows=quantiles.count())
+    out = attach(means, quantiles, cohort, known_rows=n)
     cols = [c for src, stem, *_ in specs for c in (f"{stem}_avg", f"{stem}_topq")]
     return out.select(*cohort, *cols)
 

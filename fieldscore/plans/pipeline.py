@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldscore.functions.expr import decimal_text
+from fieldscore.functions.expr import decimal_text, rnd, title_case
 from fieldscore.operators import benchmarks as B
 from fieldscore.operators import clean as C
 from fieldscore.operators import labels as L
@@ -74,8 +74,9 @@ def category_stats(profile: Profile) -> list[tuple[str, str]]:
     return [(c.name, c.stat) for c in profile.card.categories]
 
 
-def cohort_benchmarks(df: DataFrame, profile: Profile) -> DataFrame:
-    """Every per-cohort figure of the report in one grouped aggregate."""
+def cohort_benchmarks(df: DataFrame, profile: Profile) -> tuple[DataFrame, int]:
+    """Every per-cohort figure of the report: one grouped aggregate plus the exact
+    metric percentiles; also returns the number of cohorts."""
     aggs = [F.count(F.lit(1)).alias("n_respondents")]
     aggs += B.score_stat_aggs(category_stats(profile))
     aggs += B.metric_mean_aggs(metric_specs(profile))
@@ -84,7 +85,8 @@ def cohort_benchmarks(df: DataFrame, profile: Profile) -> DataFrame:
     if profile.cohort_truck_label:
         aggs.append(B.any_agg(F.col("ofp_asset_truck") == 1, profile.cohort_truck_label))
     stats = df.groupBy(*profile.cohort).agg(*aggs)
-    return B.attach(stats, B.metric_quantiles(df, profile.cohort, metric_specs(profile)), profile.cohort)
+    quantiles, n = B.metric_quantiles(df, profile.cohort, metric_specs(profile))
+    return B.attach(stats, quantiles, profile.cohort, known_rows=n), n
 
 
 def report(raw: DataFrame, codebook: DataFrame, profile: Profile, as_of_year: int) -> DataFrame:
@@ -102,10 +104,11 @@ def report(raw: DataFrame, codebook: DataFrame, profile: Profile, as_of_year: in
     df = C.answer_flags(df, FLAG_APPS, LEDGER_FLAG_BOXES[profile.form])
     df = M.land_and_shed_areas(df, profile)
 
-    df = B.attach(df, cohort_benchmarks(df, profile), profile.cohort)
+    bench, n_cohorts = cohort_benchmarks(df, profile)
+    df = B.attach(df, bench, profile.cohort, known_rows=n_cohorts)
     sales = F.nullif(F.col("ofp_valuenearestyear"), F.lit(0.0))
     df = df.withColumn(
-        "sales_avg", B.rnd(F.try_divide(sales, F.nullif(F.col("_cohort_heads"), F.lit(0.0))), 1)
+        "sales_avg", rnd(F.try_divide(sales, F.nullif(F.col("_cohort_heads"), F.lit(0.0))), 1)
     )
     df = df.withColumns(
         B.cohort_trend_columns(profile.cohort_trend_measure, "Insufficient sales financial data")
@@ -137,8 +140,6 @@ def report(raw: DataFrame, codebook: DataFrame, profile: Profile, as_of_year: in
 
 def final_scores(df: DataFrame, profile: Profile) -> DataFrame:
     """The score export from scored rows: keys, five categories, capped total, name, id."""
-    from fieldscore.functions.expr import title_case
-
     card = profile.card
     return df.select(
         "submission_key",
