@@ -133,6 +133,15 @@ def _partitioned_write(df: DataFrame, path: str, partition_cols: Sequence[str])
     )
 
 
+def _together(jobs) -> None:
+    """Run independent write jobs at the same time; file commits, not compute, bound small writes."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
+        for f in [pool.submit(job) for job in jobs]:
+            f.result()
+
+
 def with_run_date(df: DataFrame, run_date: dt.date) -> DataFrame:
     return df.withColumn("run_date", F.lit(run_date.isoformat()).cast("date"))
 
@@ -153,8 +162,10 @@ def publish_snapshot(df: DataFrame, root: str, name: str, cohort: Sequence[str],
     history = os.path.join(root, "processed", name)
     cached = df.persist()
     try:
-        _partitioned_write(cached, latest, cohort)
-        _partitioned_write(with_run_date(cached, run_date), history, [*cohort, "run_date"])
+        _together([
+            lambda: _partitioned_write(cached, latest, cohort),
+            lambda: _partitioned_write(with_run_date(cached, run_date), history, [*cohort, "run_date"]),
+        ])
     finally:
         cached.unpersist()
     return latest, history
@@ -163,11 +174,11 @@ def publish_snapshot(df: DataFrame, root: str, name: str, cohort: Sequence[str],
 def write_review_bundle(tables: dict[str, DataFrame], root: str, cohort: Sequence[str], run_date: dt.date,
                         prefix: str = "") -> dict[str, str]:
     """Publish review tables to the validate zone, per cohort and run date."""
-    paths = {}
-    for name, t in tables.items():
-        path = os.path.join(root, "validate", f"{prefix}{name}")
-        _partitioned_write(with_run_date(t, run_date), path, [*cohort, "run_date"])
-        paths[name] = path
+    paths = {name: os.path.join(root, "validate", f"{prefix}{name}") for name in tables}
+    _together([
+        (lambda t=t, path=paths[name]: _partitioned_write(with_run_date(t, run_date), path, [*cohort, "run_date"]))
+        for name, t in tables.items()
+    ])
     return paths
 
 
