@@ -12,10 +12,8 @@ from pyspark.sql import functions as F
 
 from fieldscore.functions.expr import (
     null_double,
-    count_present,
     decimal_text,
     rnd,
-    row_mean,
     safe_div,
 )
 
