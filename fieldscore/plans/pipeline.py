@@ -96,6 +96,7 @@ def report(raw: DataFrame, codebook: DataFrame, profile: Profile, as_of_year: in
     form's codebook in common column names.
     """
     card = profile.card
+    C.select_metadata(raw, profile.metadata)
     # Cohort keys keep their exported spelling: they name the published partitions.
     display = [c for c in profile.title_case_cols if c not in profile.cohort]
     df = C.title_case_fields(raw, display)

@@ -52,7 +52,6 @@ APP_BOXES = (
     ("app97", 0),
 )
 APP_NAMES = tuple(c for c, _ in APP_BOXES)
-RISK_INSURANCE = ("rm_v_insurance", "rm_h_insurance", "rm_p_insurance", "rm_l_insurance")
 
 
 def _binary(stem: str, weight: float, source: str | None = None, **kw) -> Question:
@@ -335,7 +334,7 @@ class Profile:
     sales_per_head_topq_digits: int = 1
     loyalty_benchmarks: tuple[tuple[str, str], ...] = ()  # (source ratio, output stem)
     reserve_zero_when_empty: bool = False
-    report_zero_fill: tuple[str, ...] = ()
+    metadata: tuple[str, ...] = ()
 
 
 TITLE_CASE_COLS = (
@@ -354,6 +353,32 @@ TITLE_CASE_COLS = (
 
 TRUCK_SIZES = ("97", "s", "m", "l", "vl")
 
+# Metadata every export of a form must carry: identity, timing, location,
+# interviewer, cohort keys and preloaded respondent details. A report refuses
+# an export that lacks any of them.
+COMMON_METADATA = (
+    "submission_date", "starttime", "endtime", "deviceid", "subscriberid", "simid", "devicephonenum",
+    "location_latitude", "location_longitude", "location_altitude", "location_accuracy", "duration",
+    "duration_min", "project", "enumerator", "consent", "resp_name_pl", "resp_sex_pl", "resp_mobilenum_pl",
+    "resp_mobilenum_2_pl", "resp_label_pl", "businessname_pl", "countrycurrency_pl", "country_pl",
+    "admin1_pl", "admin1_label_pl", "admin2_pl", "admin2_label_pl", "admin3_pl", "admin3_label_pl",
+    "admin4_pl", "admin4_label_pl", "assessor_pl", "assessor_email_pl", "assessor_mobilenum_pl",
+    "sponsorproject_pl", "projectdescription_pl", "client_pl", "phase_pl", "a2f_pl", "currentyear",
+    "primary_resp_listed", "primary_resp_confirm", "primary_resp_correct1", "primary_resp_correct2",
+    "primary_resp_name_final", "businessname_final", "admin1_text", "admin2_text", "admin3_text", "admin4_text",
+    "admin1_final", "admin2_final", "admin3_final", "admin4_final", "pub_to_users", "instance_id",
+    "instance_name", "formdef_version", "submission_key",
+)
+FARMER_METADATA = COMMON_METADATA + (
+    "mfid_key", "gender", "literacy", "literacy_primaryyears", "primary_resp_phone", "businessname",
+)
+RETAILER_METADATA = COMMON_METADATA + (
+    "rtid_key", "resp_position_pl", "proprietor_name_pl", "proprietor_sex_pl", "proprietor_mobilenum_pl",
+    "primary_resp_gender_final", "primary_resp_position_final", "primary_resp_phone_final",
+    "usd_exchange_rate_pl", "primary_resp_literacy", "primary_resp_literacy_primaryyears", "businessyears",
+    "businessyears_location",
+)
+
 
 def _measures(sales_per_head: str) -> tuple[Measure, ...]:
     return (
@@ -409,6 +434,7 @@ FARMER = Profile(
         ("total_rtloyal_network_inputs", "total_rtloyal_network_inputs"),
         ("total_rtloyal_network_product", "total_rtloyal_network_product"),
     ),
+    metadata=FARMER_METADATA,
 )
 
 # The staging job: the farmer form grouped by client, with whole-number truck
@@ -454,6 +480,7 @@ RETAILER = Profile(
     sales_per_head_topq_digits=0,
     loyalty_benchmarks=(("loyal_customer_ratio", "loyal_customer"),),
     reserve_zero_when_empty=True,
+    metadata=RETAILER_METADATA,
 )
 
 PROFILES = {"farmer": FARMER, "farmer_by_client": FARMER_BY_CLIENT, "retailer": RETAILER}

@@ -32,3 +32,12 @@ def test_client_report_has_cohort_truck_label(spark, odd_dir):
     assert set(r[0] for r in rep.select("total_truck_label").distinct().collect()) <= {"Yes", "No"}
     assert set(r[0] for r in rep.select("trucksize_s_label").distinct().collect() if r[0] != "N/A") <= {
         str(n) for n in range(0, 1000)}
+
+
+def test_report_refuses_an_export_without_metadata(spark, odd_dir):
+    from fieldscore.plans import pipeline as P
+
+    raw = Q._rows(spark, odd_dir, Q.FARMER).drop("deviceid", "assessor_pl")
+    book = Q._codebook(spark, odd_dir, "farmer")
+    with pytest.raises(ValueError, match="deviceid"):
+        P.report(raw, book, Q.FARMER, 2024)
