@@ -135,7 +135,7 @@ def yes_no_label_columns(df: DataFrame, classes: dict[str, set[str]], dont_know:
 def unpivot(df: DataFrame, ids: Sequence[str], variables: Sequence[str], value_type: str = "double") -> DataFrame:
     """Long form (ids..., variable, code) of the listed columns."""
     if not variables:
-        return df.select(*ids, null_string().alias("variable"), F.lit(None).cast(value_type).alias("code")).limit(0)
+        return df.select(*ids, null_string().alias("variable"), F.lit(None).cast(value_type).alias("code")).filter(F.lit(False))
     return df.select(*ids, *[F.col(v).cast(value_type) for v in variables]).unpivot(
         list(ids), list(variables), "variable", "code"
     )
