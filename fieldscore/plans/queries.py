@@ -446,6 +446,11 @@ def retailer_review_duration(spark: SparkSession, root: str) -> DataFrame:
     return _review(spark, root, RETAILER, "duration")
 
 
+def review_timing(spark: SparkSession, root: str) -> DataFrame:
+    """Farmer interviews submitted a week or more after they ended, or lasting a day or more."""
+    return RV.review_timing(_rows(spark, root, FARMER), FARMER.id_col, KEYS)
+
+
 def cohort_mean_duration(spark: SparkSession, root: str) -> DataFrame:
     df = B.mean_duration(_rows(spark, root, FARMER), FARMER.cohort)
     return df.select(*FARMER.cohort, "duration_seconds_avg", hms("duration_seconds_avg").alias("duration_survey_avg"))

@@ -894,6 +894,18 @@ SELECT r.submission_key, r.project, r.phase_pl, r.enumerator, r.{id_col}, r.cons
 FROM cur r JOIN c USING (project, phase_pl)
 LEFT JOIN e ON e.project = r.project AND e.phase_pl = r.phase_pl AND e.enumerator = r.enumerator"""
 
+REVIEW_TIMING_SQL = _current("farmer_submissions") + """,
+t AS (
+    SELECT *,
+        date_diff('day', CAST(try_strptime(endtime, '%b %-d, %Y %-I:%M:%S %p') AS DATE),
+                  CAST(try_strptime(submission_date, '%b %-d, %Y %-I:%M:%S %p') AS DATE)) AS lag
+    FROM cur
+)
+SELECT submission_key, project, phase_pl, enumerator, mfid_key, duration,
+    CAST(lag AS INTEGER) AS submission_lag_days, coalesce(lag >= 7, false) AS late_submission,
+    coalesce(duration >= 86400, false) AS over_a_day
+FROM t"""
+
 REFERENCE_SQL = {
     "farmer_answer_scores": FARMER_ANSWER_SCORES_SQL,
     "farmer_category_scores": FARMER_CATEGORY_SCORES_SQL,
@@ -950,4 +962,5 @@ REFERENCE_SQL = {
     "retailer_review_consent": _review("retailer", "rtid_key", "consent"),
     "retailer_review_respondents": _review("retailer", "rtid_key", "respondents"),
     "retailer_review_duration": _review("retailer", "rtid_key", "duration"),
+    "review_timing": REVIEW_TIMING_SQL,
 }

@@ -67,3 +67,21 @@ def test_read_submissions_csv_nulls_tokens_and_casts(spark):
                          StructField("open_notes", StringType()), StructField("pts_bk", DoubleType())])
     got = sorted(tuple(r) for r in io.read_submissions(spark, path, schema).collect())
     assert got == [("uuid:1", 1.0, 'a "quoted"\nnote', None), ("uuid:2", None, None, None)]
+
+
+def test_review_timing_flags(spark):
+    from fieldscore.operators.review import review_timing
+
+    # Made-up interviews: on time, late, unreadable end time, and one lasting over a day.
+    df = spark.createDataFrame(
+        [("k1", "P", "Baseline", "Jul 5, 2022 9:03:07 AM", "Jul 6, 2022 9:00:00 AM", 3600.0),
+         ("k2", "P", "Baseline", "Jul 5, 2022 9:03:07 AM", "Aug 5, 2022 9:00:00 AM", 3600.0),
+         ("k3", "P", "Baseline", "bad", "Aug 5, 2022 9:00:00 AM", None),
+         ("k4", "P", "Baseline", "Jul 5, 2022 9:03:07 AM", "Jul 5, 2022 9:00:00 PM", 90000.0)],
+        "submission_key string, project string, phase_pl string, endtime string, submission_date string, "
+        "duration double",
+    ).withColumn("enumerator", F.lit("e")).withColumn("mfid_key", F.col("submission_key"))
+    got = {r["submission_key"]: (r["submission_lag_days"], r["late_submission"], r["over_a_day"])
+           for r in review_timing(df, "mfid_key", ["submission_key", "project", "phase_pl"]).collect()}
+    assert got == {"k1": (1, False, False), "k2": (31, True, False), "k3": (None, False, False),
+                   "k4": (0, False, True)}
