@@ -96,3 +96,15 @@ def test_exact_quantiles_match_spark_percentile_with_skew(spark):
             assert r["k"] not in got
             continue
         assert got[r["k"]] == (r["q0"], r["q1"], r["q2"]), r["k"]
+
+
+def test_exact_quantiles_with_negative_and_large_values(spark):
+    rows = [("g", float(v)) for v in (-250000.5, -3.2, -3.1, -0.1, 0.0, 0.0, 0.1, 7.5, 1e12, 2.5e13)]
+    rows += [("h", -1.0)] * 5 + [("h", -102.4), ("h", -102.3)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    qs = [0.1, 0.5, 0.75, 0.9]
+    got = {r["k"]: tuple(r[f"q{i}"] for i in range(4)) for r in B.exact_quantiles(df, ["k"], "v", qs).collect()}
+    want = df.groupBy("k").agg(*[F.percentile(F.rint(F.col("v") * 10), F.lit(q)).alias(f"q{i}")
+                                 for i, q in enumerate(qs)])
+    for r in want.collect():
+        assert got[r["k"]] == tuple(r[f"q{i}"] for i in range(4)), r["k"]
