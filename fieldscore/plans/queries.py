@@ -231,6 +231,12 @@ def score_summary(spark: SparkSession, root: str) -> DataFrame:
     return B.score_summary(_scored(spark, root, FARMER), FARMER.cohort, scores)
 
 
+def retailer_score_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Describe the published retailer scores per cohort, as ``score_summary`` does for farmers."""
+    scores = list(RETAILER.card.category_cols) + ["total_sc_final"]
+    return B.score_summary(_scored(spark, root, RETAILER), RETAILER.cohort, scores)
+
+
 def approx_score_top_quartile(spark: SparkSession, root: str) -> DataFrame:
     return B.approx_top_quartile(_scored(spark, root, FARMER), FARMER.cohort)
 

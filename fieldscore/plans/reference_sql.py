@@ -906,6 +906,20 @@ SELECT submission_key, project, phase_pl, enumerator, mfid_key, duration,
     coalesce(duration >= 86400, false) AS over_a_day
 FROM t"""
 
+RETAILER_SCORE_SUMMARY_SQL = RETAILER_SCORES_CTE + """,
+l AS (
+    SELECT project, phase_pl, score, v FROM rs
+    UNPIVOT INCLUDE NULLS (v FOR score IN (cs_categ_scw, pts_categ_scw, pp_categ_scw, rmee_categ_scw, ofp_categ_scw,
+                                           total_sc_final))
+)
+SELECT project, phase_pl, score, count(v) AS n,
+    sum(round_even(v * 10.0, 0)::HUGEINT)::DOUBLE / nullif(count(v) * 10.0, 0) AS mean,
+    CASE WHEN count(v) >= 2 THEN stddev_samp(v) END AS std, min(v) AS min,
+    quantile_cont(round_even(v * 10.0, 0), 0.25) / 10.0 AS p25,
+    quantile_cont(round_even(v * 10.0, 0), 0.5) / 10.0 AS p50,
+    quantile_cont(round_even(v * 10.0, 0), 0.75) / 10.0 AS p75, max(v) AS max
+FROM l GROUP BY project, phase_pl, score"""
+
 REFERENCE_SQL = {
     "farmer_answer_scores": FARMER_ANSWER_SCORES_SQL,
     "farmer_category_scores": FARMER_CATEGORY_SCORES_SQL,
@@ -963,4 +977,5 @@ REFERENCE_SQL = {
     "retailer_review_respondents": _review("retailer", "rtid_key", "respondents"),
     "retailer_review_duration": _review("retailer", "rtid_key", "duration"),
     "review_timing": REVIEW_TIMING_SQL,
+    "retailer_score_summary": RETAILER_SCORE_SUMMARY_SQL,
 }
