@@ -382,6 +382,17 @@ def truck_labels(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def farmer_client_truck_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Per consenting farmer: whole-number truck counts by size as text, beside whether anyone in
+    the farmer's client cohort (client and phase) owns a truck."""
+    p = FARMER_BY_CLIENT
+    df = M.truck_labels(_consenting(spark, root, p), TRUCK_SIZES, True)
+    trucks = B.cohort_any(df, list(p.cohort), F.col("ofp_asset_truck") == 1, "total_truck_label")
+    out = B.attach(df, trucks, list(p.cohort))
+    return out.select("submission_key", *p.cohort, *[f"trucksize_{s}_label" for s in TRUCK_SIZES],
+                      "total_truck_label")
+
+
 # ---------------------------------------------------------------- codebooks and labels
 def read_codebook(spark: SparkSession, root: str) -> DataFrame:
     return _both(lambda p: _codebook(spark, root, p.form))

@@ -920,6 +920,17 @@ SELECT project, phase_pl, score, count(v) AS n,
     quantile_cont(round_even(v * 10.0, 0), 0.75) / 10.0 AS p75, max(v) AS max
 FROM l GROUP BY project, phase_pl, score"""
 
+FARMER_CLIENT_TRUCK_LABELS_SQL = _current("farmer_submissions") + """
+SELECT submission_key, client_pl, phase_pl,
+    coalesce(round_even(trucksize_97, 0)::BIGINT::VARCHAR, 'N/A') AS trucksize_97_label,
+    coalesce(round_even(trucksize_s, 0)::BIGINT::VARCHAR, 'N/A') AS trucksize_s_label,
+    coalesce(round_even(trucksize_m, 0)::BIGINT::VARCHAR, 'N/A') AS trucksize_m_label,
+    coalesce(round_even(trucksize_l, 0)::BIGINT::VARCHAR, 'N/A') AS trucksize_l_label,
+    coalesce(round_even(trucksize_vl, 0)::BIGINT::VARCHAR, 'N/A') AS trucksize_vl_label,
+    CASE WHEN bool_or(coalesce(ofp_asset_truck = 1, false)) OVER (PARTITION BY client_pl, phase_pl)
+         THEN 'Yes' ELSE 'No' END AS total_truck_label
+FROM con"""
+
 REFERENCE_SQL = {
     "farmer_answer_scores": FARMER_ANSWER_SCORES_SQL,
     "farmer_category_scores": FARMER_CATEGORY_SCORES_SQL,
@@ -978,4 +989,5 @@ REFERENCE_SQL = {
     "retailer_review_duration": _review("retailer", "rtid_key", "duration"),
     "review_timing": REVIEW_TIMING_SQL,
     "retailer_score_summary": RETAILER_SCORE_SUMMARY_SQL,
+    "farmer_client_truck_labels": FARMER_CLIENT_TRUCK_LABELS_SQL,
 }
