@@ -479,6 +479,18 @@ def enumerator_mean_duration(spark: SparkSession, root: str) -> DataFrame:
                      hms("duration_seconds_avg").alias("duration_enum_avg"))
 
 
+def retailer_cohort_mean_duration(spark: SparkSession, root: str) -> DataFrame:
+    df = B.mean_duration(_rows(spark, root, RETAILER), RETAILER.cohort)
+    return df.select(*RETAILER.cohort, "duration_seconds_avg",
+                     hms("duration_seconds_avg").alias("duration_survey_avg"))
+
+
+def retailer_enumerator_mean_duration(spark: SparkSession, root: str) -> DataFrame:
+    df = B.enumerator_duration(_rows(spark, root, RETAILER), RETAILER.cohort)
+    return df.select(*RETAILER.cohort, "enumerator", "n_interviews", "duration_seconds_avg",
+                     hms("duration_seconds_avg").alias("duration_enum_avg"))
+
+
 def _write_review_bundle(spark, root, profile):
     """Publish the four review tables to the validate zone; return a row count per table."""
     df = _rows(spark, root, profile)

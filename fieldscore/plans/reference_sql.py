@@ -990,4 +990,7 @@ REFERENCE_SQL = {
     "review_timing": REVIEW_TIMING_SQL,
     "retailer_score_summary": RETAILER_SCORE_SUMMARY_SQL,
     "farmer_client_truck_labels": FARMER_CLIENT_TRUCK_LABELS_SQL,
+    "retailer_cohort_mean_duration": COHORT_MEAN_DURATION_SQL.replace("farmer_submissions", "retailer_submissions"),
+    "retailer_enumerator_mean_duration": ENUMERATOR_MEAN_DURATION_SQL.replace(
+        "farmer_submissions", "retailer_submissions"),
 }
