@@ -22,10 +22,6 @@ from pyspark.sql import functions as F
 
 from fieldscore.functions.expr import null_double, rnd
 
-# Cohort tables hold one row per cohort (or per cohort and enumerator).
-# Beyond this many rows a lookup side is shuffled rather than broadcast.
-MAX_BROADCAST_ROWS = 200_000
-
 
 def exact_mean(c: str | Column, digits: int = 1) -> Column:
     """Mean of values already rounded to ``digits`` decimals, summed as exact integers.
@@ -90,23 +86,13 @@ def percentile_1dp(c: str | Column, q: float) -> Column:
     return scaled_percentile(c, q, 1) / F.lit(10.0)
 
 
-def attach(rows: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "left",
-           limit: int = MAX_BROADCAST_ROWS, known_rows: int | None = None) -> DataFrame:
+def attach(rows: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Put per-cohort results on every row of the cohort (null-safe keys).
 
-    The cohort side is persisted and counted first (so the count and the join
-    share one computation); within ``limit`` rows it is broadcast and the
-    large side never shuffles. Beyond it, a shuffled join is planned and
-    adaptive execution splits skewed cohorts. ``known_rows`` passes a bound
-    established earlier (for instance the number of cohorts) instead.
+    A plain join: adaptive execution broadcasts the cohort side if it turns out small, and else splits the
+    partitions of large cohorts.
     """
-    if known_rows is None:
-        small = small.persist()
-        n = small.count()
-    else:
-        n = known_rows
-    side = F.broadcast(small) if n <= limit else small
-    renamed = side.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
+    renamed = small.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
                           *[c for c in small.columns if c not in keys])
     cond = None
     for k in keys:
@@ -191,8 +177,7 @@ def value_bin(units: Column, exact_below: int = 1024, per_doubling: int = 64) ->
     return F.when(units < 0, -b - F.lit(1.0)).otherwise(b).cast("long")
 
 
-def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, qs: Sequence[float], digits: int = 1,
-                    n_groups: int | None = None) -> DataFrame:
+def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, qs: Sequence[float], digits: int = 1) -> DataFrame:
     """Exact interpolated percentiles per group with memory bounded per task.
 
     Spark's ``percentile`` keeps one count per distinct value of a group in one
@@ -205,8 +190,7 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, qs: Sequence
     the exact value. Interpolation follows Spark's ``percentile``: at position
     q (n - 1), between the values at its floor and ceiling ranks.
 
-    Returns keys and ``q<i>`` columns in units; ``n_groups`` bounds the number
-    of groups when it is already known.
+    Returns keys and ``q<i>`` columns in units.
     """
     keys = list(keys)
     scale = float(10 ** digits)
@@ -230,9 +214,7 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, qs: Sequence
     targets = wanted[0]
     for t in wanted[1:]:
         targets = targets.unionByName(t)
-    if n_groups is None:
-        n_groups = df.select(*keys).distinct().count()
-    hits = attach(base, targets, keys + ["_bin"], how="inner", known_rows=n_groups * 2 * len(qs))
+    hits = attach(base, targets, keys + ["_bin"], how="inner")
     counts = hits.groupBy(*keys, "_q", "_side", "_r", "_pos", "_u").agg(F.count(F.lit(1)).alias("_c"))
     w2 = Window.partitionBy(*keys, "_q", "_side").orderBy("_u").rowsBetween(Window.unboundedPreceding,
                                                                             Window.currentRow)
@@ -260,40 +242,43 @@ def round_units(units: Column, digits: int, out_digits: int) -> Column:
     return F.rint(units / F.lit(float(10 ** shift))) / F.lit(float(10 ** out_digits)) + F.lit(0.0)
 
 
-def metric_quantiles(df: DataFrame, cohort: Sequence[str], specs: Sequence[tuple]) -> tuple[DataFrame, int]:
-    """Exact cohort 75th percentiles of every metric, one row per cohort, and the number of cohorts.
+def metric_inputs(df: DataFrame, cohort: Sequence[str], specs: Sequence[tuple]) -> DataFrame:
+    """The cohort keys and metrics of every respondent, computed once.
 
-    All metrics go through one ``exact_quantiles`` pass, keyed by (cohort,
-    metric) over the metrics turned long.
+    Cohort statistics read them several times; a reliable checkpoint of this
+    narrow projection cuts the lineage and survives the loss of an executor.
     """
     from fieldscore.sources.io import shared_dir
 
-    cohort = list(cohort)
-    # The percentile pass reads the metrics several times; a reliable
-    # checkpoint of the narrow projection cuts the per-respondent lineage so
-    # it is computed once and survives the loss of an executor.
     shared_dir(df.sparkSession)
+    return df.select(*cohort, *[F.col(spec[0]).cast("double") for spec in specs]).checkpoint(eager=True)
+
+
+def metric_quantiles(narrow: DataFrame, cohort: Sequence[str], specs: Sequence[tuple]) -> DataFrame:
+    """Exact cohort 75th percentiles of every metric of ``metric_inputs``, one row per cohort.
+
+    All metrics go through one ``exact_quantiles`` pass, keyed by (cohort,
+    metric) over the metrics turned long.
+    """
+    cohort = list(cohort)
     srcs = [spec[0] for spec in specs]
-    narrow = df.select(*cohort, *[F.col(c).cast("double") for c in srcs]).checkpoint(eager=True)
-    cohorts = narrow.select(*cohort).distinct().persist()
-    n = cohorts.count()
+    cohorts = narrow.select(*cohort).distinct()
     long = narrow.unpivot(cohort, srcs, "_metric", "_v")
-    q = exact_quantiles(long, cohort + ["_metric"], "_v", [0.75], n_groups=n * len(srcs))
+    q = exact_quantiles(long, cohort + ["_metric"], "_v", [0.75])
     wide = q.groupBy(*cohort).agg(
         *[
             round_units(F.max(F.when(F.col("_metric") == src, F.col("q0"))), 1, q_digits).alias(f"{stem}_topq")
             for src, stem, _mean_digits, q_digits, _empty in specs
         ]
     )
-    out = attach(cohorts, wide, cohort, known_rows=n)
-    filled = out.withColumns(
+    out = attach(cohorts, wide, cohort)
+    return out.withColumns(
         {
             f"{stem}_topq": F.coalesce(F.col(f"{stem}_topq"), F.lit(float(empty)))
             for _src, stem, _mean_digits, _q, empty in specs
             if empty is not None
         }
     )
-    return filled, n
 
 
 def metric_benchmarks(df: DataFrame, cohort: Sequence[str], specs: Sequence[tuple]) -> DataFrame:
@@ -304,9 +289,10 @@ def metric_benchmarks(df: DataFrame, cohort: Sequence[str], specs: Sequence[tupl
     null (every input null) takes it. Metric values are unbounded, so the
     percentile uses ``exact_quantiles`` rather than one per-cohort buffer.
     """
-    quantiles, n = metric_quantiles(df, cohort, specs)
-    means = df.groupBy(*cohort).agg(*metric_mean_aggs(specs))
-    out = attach(means, quantiles, cohort, known_rows=n)
+    narrow = metric_inputs(df, cohort, specs)
+    quantiles = metric_quantiles(narrow, cohort, specs)
+    means = narrow.groupBy(*cohort).agg(*metric_mean_aggs(specs))
+    out = attach(means, quantiles, cohort)
     cols = [c for src, stem, *_ in specs for c in (f"{stem}_avg", f"{stem}_topq")]
     return out.select(*cohort, *cols)
 

@@ -25,9 +25,6 @@ DIALECTS = {
     "retailer": {"name": "variable", "choice_list": "choice_list", "value": "value", "label": "label"},
 }
 
-# A codebook is form metadata: a few hundred rows per form. Anything far
-# larger is not a codebook, and is refused rather than collected or broadcast.
-MAX_CODEBOOK_ROWS = 100_000
 
 
 def normalise_codebook(raw: DataFrame, dialect: str) -> DataFrame:
@@ -76,25 +73,21 @@ def clean_codebook(codebook: DataFrame) -> DataFrame:
     return per_key.filter(F.col("_n_labels") <= 1).select("variable", "value", "label")
 
 
-def checked_size(df: DataFrame, limit: int, what: str) -> int:
-    n = df.count()
-    if n > limit:
-        raise ValueError(f"{what} has {n} rows, more than the {limit} a lookup table may hold")
-    return n
+def codebook_for(codebook: DataFrame, df: DataFrame) -> DataFrame:
+    """The part of the codebook that labels columns of ``df``; the form bounds its size."""
+    return codebook.filter(F.col("variable").isin(df.columns))
 
 
 def collect_codebook(codebook: DataFrame) -> list[tuple[str, float | None, str | None]]:
     """The cleaned codebook on the driver, for building per-variable lookups.
 
-    Only form metadata is collected, and only after its size is checked.
+    Only form metadata is collected; see ``codebook_for``.
     """
-    checked_size(codebook, MAX_CODEBOOK_ROWS, "codebook")
     return [(r["variable"], r["value"], r["label"]) for r in clean_codebook(codebook).collect()]
 
 
 def variable_classes(codebook: DataFrame, yes_lists: tuple[str, str]) -> dict[str, set[str]]:
     """Variable names per class, collected (they decide the report's columns)."""
-    checked_size(codebook, MAX_CODEBOOK_ROWS, "codebook")
     out: dict[str, set[str]] = {"yesno": set(), "yesno99": set(), "other": set()}
     for r in classify_codebook(codebook, yes_lists).collect():
         out[r["class"]].add(r["variable"])
@@ -170,13 +163,12 @@ def decode_long(df: DataFrame, id_col: str, variables: Sequence[str], codebook:
 
     The cleaned codebook has one row per key, so the left join keeps the row
     count; null answers meet the null-value row of their variable. The lookup
-    side is form metadata and is broadcast once its size is checked.
+    side is form metadata.
     """
     long = unpivot(df, [id_col], variables)
     book = clean_codebook(codebook)
-    checked_size(codebook, MAX_CODEBOOK_ROWS, "codebook")
     cond = (long["variable"] == book["variable"]) & long["code"].eqNullSafe(book["value"])
-    return long.join(F.broadcast(book), cond, "left").select(long[id_col], long["variable"], long["code"],
+    return long.join(book, cond, "left").select(long[id_col], long["variable"], long["code"],
                                                               book["label"])
 
 

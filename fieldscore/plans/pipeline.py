@@ -74,9 +74,9 @@ def category_stats(profile: Profile) -> list[tuple[str, str]]:
     return [(c.name, c.stat) for c in profile.card.categories]
 
 
-def cohort_benchmarks(df: DataFrame, profile: Profile) -> tuple[DataFrame, int]:
+def cohort_benchmarks(df: DataFrame, profile: Profile) -> DataFrame:
     """Every per-cohort figure of the report: one grouped aggregate plus the exact
-    metric percentiles; also returns the number of cohorts."""
+    metric percentiles."""
     aggs = [F.count(F.lit(1)).alias("n_respondents")]
     aggs += B.score_stat_aggs(category_stats(profile))
     aggs += B.metric_mean_aggs(metric_specs(profile))
@@ -85,8 +85,8 @@ def cohort_benchmarks(df: DataFrame, profile: Profile) -> tuple[DataFrame, int]:
     if profile.cohort_truck_label:
         aggs.append(B.any_agg(F.col("ofp_asset_truck") == 1, profile.cohort_truck_label))
     stats = df.groupBy(*profile.cohort).agg(*aggs)
-    quantiles, n = B.metric_quantiles(df, profile.cohort, metric_specs(profile))
-    return B.attach(stats, quantiles, profile.cohort, known_rows=n), n
+    narrow = B.metric_inputs(df, profile.cohort, metric_specs(profile))
+    return B.attach(stats, B.metric_quantiles(narrow, profile.cohort, metric_specs(profile)), profile.cohort)
 
 
 def report(raw: DataFrame, codebook: DataFrame, profile: Profile, as_of_year: int) -> DataFrame:
@@ -96,6 +96,7 @@ def report(raw: DataFrame, codebook: DataFrame, profile: Profile, as_of_year: in
     form's codebook in common column names.
     """
     card = profile.card
+    codebook = L.codebook_for(codebook, raw)
     C.select_metadata(raw, profile.metadata)
     # Cohort keys keep their exported spelling: they name the published partitions.
     display = [c for c in profile.title_case_cols if c not in profile.cohort]
@@ -105,8 +106,7 @@ def report(raw: DataFrame, codebook: DataFrame, profile: Profile, as_of_year: in
     df = C.answer_flags(df, FLAG_APPS, LEDGER_FLAG_BOXES[profile.form])
     df = M.land_and_shed_areas(df, profile)
 
-    bench, n_cohorts = cohort_benchmarks(df, profile)
-    df = B.attach(df, bench, profile.cohort, known_rows=n_cohorts)
+    df = B.attach(df, cohort_benchmarks(df, profile), profile.cohort)
     sales = F.nullif(F.col("ofp_valuenearestyear"), F.lit(0.0))
     df = df.withColumn(
         "sales_avg", rnd(F.try_divide(sales, F.nullif(F.col("_cohort_heads"), F.lit(0.0))), 1)

@@ -408,17 +408,17 @@ def codebook_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 def yes_no_labels(spark: SparkSession, root: str) -> DataFrame:
     def per_form(p: Profile) -> DataFrame:
-        book = _codebook(spark, root, p.form)
-        classes = L.variable_classes(book, p.yes_lists)
-        return L.yes_no_labels_long(_consenting(spark, root, p), "submission_key", classes, p.dont_know_text)
+        df = _consenting(spark, root, p)
+        classes = L.variable_classes(L.codebook_for(_codebook(spark, root, p.form), df), p.yes_lists)
+        return L.yes_no_labels_long(df, "submission_key", classes, p.dont_know_text)
 
     return _both(per_form)
 
 
 def decode_labels(spark: SparkSession, root: str) -> DataFrame:
     def per_form(p: Profile) -> DataFrame:
-        book = _codebook(spark, root, p.form)
         df = _consenting(spark, root, p)
+        book = L.codebook_for(_codebook(spark, root, p.form), df)
         variables = L.decoded_variables(df, L.variable_classes(book, p.yes_lists))
         return L.decode_long(df, "submission_key", variables, book)
 
@@ -427,8 +427,11 @@ def decode_labels(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- review tables
 def _review(spark, root, profile, name):
-    df = _rows(spark, root, profile)
-    return RV.review_bundle(df, profile.id_col, KEYS, profile.cohort)[name]
+    """Write one review table to the validate zone per cohort and run date; return what was written."""
+    table = RV.review_table(name, _rows(spark, root, profile), profile.id_col, KEYS, profile.cohort)
+    out = io.new_run_dir(spark, f"{profile.form}_review")
+    path = io.write_review_bundle({name: table}, out, profile.cohort, io.run_date_today())[name]
+    return io.read_partitioned(spark, path, table)
 
 
 def review_open_notes(spark: SparkSession, root: str) -> DataFrame:
@@ -532,22 +535,30 @@ def _report(spark, root, profile):
     return P.report(_rows(spark, root, profile), book, profile, AS_OF_YEAR)
 
 
+def _published_report(spark, root, profile):
+    """Publish the report as latest and dated snapshots, return what was written."""
+    df = _report(spark, root, profile)
+    out = io.new_run_dir(spark, f"{profile.form}_report")
+    latest, _ = io.publish_snapshot(df, out, "report", profile.cohort, io.run_date_today())
+    return io.read_partitioned(spark, latest, df)
+
+
 def farmer_report(spark: SparkSession, root: str) -> DataFrame:
-    return _report(spark, root, FARMER)
+    return _published_report(spark, root, FARMER)
 
 
 def farmer_client_report(spark: SparkSession, root: str) -> DataFrame:
-    return _report(spark, root, FARMER_BY_CLIENT)
+    return _published_report(spark, root, FARMER_BY_CLIENT)
 
 
 def retailer_report(spark: SparkSession, root: str) -> DataFrame:
-    return _report(spark, root, RETAILER)
+    return _published_report(spark, root, RETAILER)
 
 
 def report_placeholders(spark: SparkSession, root: str) -> DataFrame:
     """The farmer report's placeholder-filled columns: 'N/A' texts, 10000 codes,
     'Not available' names and zero reserves."""
-    rep = farmer_report(spark, root)
+    rep = _report(spark, root, FARMER)
     cols = ["submission_key", "sales_per_nfarmer", "businessname_final", "monthscashreserve",
             *FARMER.not_applicable_fill, "pts_ledger_update", "pts_inventory", "pts_bk_how",
             "pts_inventory_label", "pts_ledger_update_label", "enumerator", "open_notes"]

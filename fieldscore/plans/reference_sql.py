@@ -904,7 +904,7 @@ t AS (
 SELECT submission_key, project, phase_pl, enumerator, mfid_key, duration,
     CAST(lag AS INTEGER) AS submission_lag_days, coalesce(lag >= 7, false) AS late_submission,
     coalesce(duration >= 86400, false) AS over_a_day
-FROM t"""
+FROM t WHERE lag >= 7 OR duration >= 86400"""
 
 RETAILER_SCORE_SUMMARY_SQL = RETAILER_SCORES_CTE + """,
 l AS (

@@ -171,6 +171,21 @@ def publish_snapshot(df: DataFrame, root: str, name: str, cohort: Sequence[str],
     return latest, history
 
 
+def empty_cohorts(published: DataFrame, cohorts: DataFrame, cohort: Sequence[str]) -> None:
+    """Replace the published rows of ``cohorts`` by an empty file in each of their partitions.
+
+    A partition overwrite only reaches cohorts that still have rows.
+    """
+    spark = published.sparkSession
+    gone = cohorts.select(*[F.col(k).alias(f"_k_{k}") for k in cohort])
+    files = published.select(*cohort, F.col("_metadata.file_path").alias("_file"))
+    match = [files[k].eqNullSafe(gone[f"_k_{k}"]) for k in cohort]
+    folder = F.regexp_extract("_file", "^(.*)/", 1)
+    content = StructType([f for f in published.schema.fields if f.name not in (*cohort, "run_date")])
+    for (path,) in files.join(gone, match, "left_semi").select(folder).distinct().toLocalIterator():
+        spark.createDataFrame([], content).write.mode("overwrite").parquet(path)
+
+
 def write_review_bundle(tables: dict[str, DataFrame], root: str, cohort: Sequence[str], run_date: dt.date,
                         prefix: str = "") -> dict[str, str]:
     """Publish review tables to the validate zone, per cohort and run date."""

@@ -83,5 +83,5 @@ def test_review_timing_flags(spark):
     ).withColumn("enumerator", F.lit("e")).withColumn("mfid_key", F.col("submission_key"))
     got = {r["submission_key"]: (r["submission_lag_days"], r["late_submission"], r["over_a_day"])
            for r in review_timing(df, "mfid_key", ["submission_key", "project", "phase_pl"]).collect()}
-    assert got == {"k1": (1, False, False), "k2": (31, True, False), "k3": (None, False, False),
+    assert got == {"k2": (31, True, False),
                    "k4": (0, False, True)}

@@ -8,7 +8,7 @@ def plan(df) -> str:
 
 
 def test_no_python_evaluation_in_the_report(spark, sf0001):
-    text = plan(Q.farmer_report(spark, sf0001))
+    text = plan(Q._report(spark, sf0001, Q.FARMER))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
@@ -26,4 +26,4 @@ def test_one_grouped_aggregate_for_all_cohort_statistics(spark, sf0001):
 
 def test_consent_filter_reaches_the_scan_side(spark, sf0001):
     text = plan(Q.consenting_submissions(spark, sf0001))
-    assert "Filter" in text
+    assert "consent" in "".join(line for line in text.splitlines() if "Filter" in line)

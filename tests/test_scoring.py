@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import best_row, frame, submissions_schema
+from interviews import best_row, frame, submissions_schema
 from fieldscore.operators.scoring import score_bands
 from fieldscore.plans import pipeline as P
 from fieldscore.plans.profiles import FARMER, RETAILER
