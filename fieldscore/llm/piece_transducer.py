@@ -13,6 +13,7 @@ from __future__ import annotations
 import functools
 import math
 import re
+from array import array
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -22,10 +23,11 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from fieldscore.llm.storage import slices, texts_of
+from fieldscore.llm.word_cache import WordMemory
 
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0  # how much worse an unknown character is than the worst piece
-MOST_KEPT = 600_000  # words and pairs whose results are kept; a bound on memory that never changes results
+MOST_PAIRS = 600_000  # pairs of pieces whose result is kept; a bound on memory that never changes results
 
 
 class PieceTransducer:
@@ -60,7 +62,7 @@ class PieceTransducer:
             bytes([self.byte_of[i]]) if i in self.byte_of else b"" if i in silent else p.encode()
             for i, p in enumerate(self.pieces)
         ]
-        self.words: dict[str, bytes] = {}
+        self.words = WordMemory(lambda words: map(self._word_ids, words))
         self.pairs: dict[tuple[str, str], bool] = {}
         self.edges: dict[tuple[str, bool], list[tuple[str, float]]] = {}
 
@@ -116,7 +118,7 @@ class PieceTransducer:
                     for a, a_ends in ours
                     for b, b_ends in theirs
                 )
-            if len(self.pairs) >= MOST_KEPT:
+            if len(self.pairs) >= MOST_PAIRS:
                 self.pairs.clear()
             self.pairs[left, right] = allowed
         return allowed
@@ -166,20 +168,19 @@ class PieceTransducer:
         return path[::-1]
 
     def _word_ids(self, word: str) -> bytes:
-        if (ids := self.words.get(word)) is None:
-            out: list[int] = []
-            for piece in self.shortest_path(word):
-                known = self.ids.get(piece)
-                out += [known] if known is not None else [self.bytes[b] for b in piece.encode()] if self.bytes else [self.unknown_id]
-            if len(self.words) >= MOST_KEPT:
-                self.words.clear()
-            ids = self.words[word] = np.array(out, "<i4").tobytes()
-        return ids
-
-    def encode(self, text: str) -> np.ndarray:
-        """Token ids of a text."""
-        text = self.normalise(text)
-        return np.frombuffer(b"".join(map(self._word_ids, self.parts.findall(text))), "<i4")
+        out: list[int] = []
+        for piece in self.shortest_path(word):
+            if (known := self.ids.get(piece)) is not None:
+                out.append(known)
+            else:
+                out += [self.bytes[b] for b in piece.encode()] if self.bytes else [self.unknown_id]
+        return array("i", out).tobytes()
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Token ids of each text."""
+        parts = [self.parts.findall(self.normalise(t)) for t in texts]
+        self.words.learn(set().union(*parts))
+        return [np.frombuffer(b"".join(map(self.words.__getitem__, p)), np.int32) for p in parts]
 
     def decode(self, ids: Sequence[int]) -> str:
         """The text that the ids spell; bytes that are not UTF-8 become replacement characters."""
@@ -208,7 +209,7 @@ def encode_documents(docs: DataFrame, model: str, id_col: str = "doc_id", text_c
         pieces = transducer(model)
         for batch in slices(batches, "text", 2_000_000):
             texts = texts_of(batch, "text")
-            ids = [pieces.encode(t) for t in texts]
+            ids = pieces.encode(texts)
             restored = [pieces.decode(i.tolist()) == t for i, t in zip(ids, texts)]
             offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))

@@ -14,6 +14,7 @@ from __future__ import annotations
 import functools
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,23 +22,51 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldscore.llm.sharding import partition_bases
 from fieldscore.llm.storage import new_folder, open_store, saved, slices, texts_of
-from fieldscore.llm.word_cache import WordEncoder
+from fieldscore.llm.word_cache import WORD_START, WordMemory
 
 FILES = "part int, name string, docs bigint, ids bigint, bytes_per_id int"
 NO_ID = np.iinfo(np.int64).min  # stands for a null document id
 
 
-@functools.cache
-def byte_bpe_encoder(path: str) -> WordEncoder:
-    """Encoder of a byte-level BPE vocabulary file; one per Python worker."""
-    from tokenizers import Tokenizer
+class BytePairEncoder:
+    """Encodes texts with a byte-level BPE vocabulary file, as bytes of unsigned integers of type ``dtype``."""
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_file(path)
+        tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        small = tokenizer.get_vocab_size() <= 1 << 16
+        self.dtype = np.dtype("<u2" if small else "<u4")
+
+        def encode(words: list[str]) -> Iterator[bytes]:
+            found = tokenizer.encode_batch_fast(words, add_special_tokens=False)
+            return (array("H" if small else "I", e.ids).tobytes() for e in found)
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    return WordEncoder(lambda words: [e.ids for e in tokenizer.encode_batch(words, add_special_tokens=False)])
+        self.first = WordMemory(encode)  # a text's first word has no space before it
+        self.later = WordMemory(lambda words: encode([" " + w for w in words]))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Token ids of each text."""
+        first, later = [], []
+        for text in texts:
+            word, *words = WORD_START.split(text)
+            first.append(word)
+            later.append(words)
+        self.first.learn(set(first))
+        self.later.learn(set().union(*later))
+        known = self.later.__getitem__
+        return [self.first[word] + b"".join(map(known, words)) for word, words in zip(first, later)]
+
+
+@functools.cache
+def encoder_of(path: str) -> BytePairEncoder:
+    """The encoder of a vocabulary file; one per Python worker."""
+    return BytePairEncoder(path)
 
 
 def write_token_files(
@@ -46,30 +75,31 @@ def write_token_files(
     """Encode every text, append ``end_id``, and write a token store in ascending document order.
 
     Returns the store's folder and its manifest. Null text counts as empty. Null ids come first, and
-    documents that share an id are ordered by their text. Each attempt of a task writes files of its own and
+    documents that share an id are ordered by a hash of their text. Each attempt of a task writes files of its own and
     the manifest names those of the attempt that counted, so lost executors leave the store whole.
     """
     folder = new_folder(docs.sparkSession, "tokens")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_bpe_encoder(vocabulary)
+        encoder = encoder_of(vocabulary)
         store, path = open_store(folder)
         store.create_dir(path)
-        name, width = uuid.uuid4().hex, np.dtype("<u4")
-        end, count, total = np.array([end_id], "<u4").tobytes(), 0, 0
+        name, width = uuid.uuid4().hex, encoder.dtype
+        end, count, total = np.array([end_id], width).tobytes(), 0, 0
         with store.open_output_stream(f"{path}/{name}.ids") as ids, store.open_output_stream(f"{path}/{name}.idx") as idx:
-            for batch in slices(batches, text_col):
-                encoded = encoder.encode(texts_of(batch, text_col))
-                ends = total + np.cumsum([len(e) // 4 + 1 for e in encoded], dtype=np.int64)
-                keys = batch.column(id_col).cast(pa.int64()).fill_null(NO_ID).to_numpy()
+            for batch in slices(batches, "text", 8_000_000):
+                encoded = encoder.encode(texts_of(batch, "text"))
+                ends = total + np.cumsum([len(e) // width.itemsize + 1 for e in encoded], dtype=np.int64)
+                keys = batch.column("id").cast(pa.int64()).fill_null(NO_ID).to_numpy()
                 idx.write(np.stack([keys, ends], axis=1).astype("<i8").tobytes())
                 ids.write(end.join([*encoded, b""]))
                 count, total = count + len(encoded), int(ends[-1])
         row = [TaskContext.get().partitionId(), name, count, total, width.itemsize]
         yield pa.RecordBatch.from_pylist([dict(zip(("part", "name", "docs", "ids", "bytes_per_id"), row))], FILE_SCHEMA)
 
-    order = [id_col, text_col]
-    ordered = docs.select(*order).repartitionByRange(*order).sortWithinPartitions(*order)
+    order = ["id", "hash"]
+    read = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("hash"))
+    ordered = read.repartitionByRange(*order).sortWithinPartitions(*order)
     files = saved(ordered.mapInArrow(write, FILES), "token-files")
     return folder, saved(partition_bases(files.where("docs > 0"), "part", "ids"), "token-manifest")
 

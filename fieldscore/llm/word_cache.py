@@ -1,44 +1,35 @@
-"""Encoding texts word by word, each distinct word once.
-
-Byte-level BPE never joins a space that stands between two visible characters with what comes before it, so
-a text may be cut there and the parts encoded on their own.
-"""
+"""Encoding texts word by word, each distinct word once."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
-
-import numpy as np
+from collections.abc import Callable, Iterable
 
-#: A single space between two visible characters; the part after it keeps the space.
+#: A single space between two visible characters. Byte-level BPE never joins it with what comes before, so a text
+#: may be cut there and the parts, which begin with that space, encoded on their own.
 WORD_START = re.compile(r" (?<=\S )(?=\S)")
 
 
-class WordEncoder:
-    """Turns texts into token ids, as bytes of little-endian unsigned 32-bit integers.
+class WordMemory(dict):
+    """The encoded form of words, as bytes.
 
-    ``encode_words`` gives the ids of each of a list of strings. Results are kept for up to ``most_words``
-    words, after which the store starts afresh; this bounds memory and never changes a result.
+    ``encode_words`` encodes a list of words. Once ``most`` are known, those not met since the last time are
+    forgotten, which bounds memory and never changes a result.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], Sequence[Sequence[int]]], most_words: int = 400_000):
-        self.encode_words, self.most_words = encode_words, most_words
-        self.first: dict[str, bytes] = {}  # a text's first word, which has no space before it
-        self.later: dict[str, bytes] = {}
-
-    def _learn(self, known: dict[str, bytes], words: set[str], prefix: str) -> None:
-        new = [w for w in words if w not in known]
-        if len(known) + len(new) > self.most_words:
-            known.clear()
-            new = list(words)
-        for word, ids in zip(new, self.encode_words([prefix + w for w in new]) if new else ()):
-            known[word] = np.array(ids, "<u4").tobytes()
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Token ids of each text."""
-        parts = [WORD_START.split(t) for t in texts]
-        self._learn(self.first, {p[0] for p in parts}, "")
-        self._learn(self.later, {w for p in parts for w in p[1:]}, " ")
-        later = self.later.__getitem__
-        return [b"".join([self.first[p[0]], *map(later, p[1:])]) for p in parts]
+    def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]], most: int = 900_000):
+        self.encode_words, self.most, self.older = encode_words, most, {}
+
+    def learn(self, words: set[str]) -> None:
+        """Make sure that all ``words`` are known."""
+        new = words.difference(self)
+        if len(self) + len(new) > self.most:
+            self.older = dict(self)
+            self.clear()
+            new = words
+        met = new.intersection(self.older)
+        self.update(zip(met, map(self.older.__getitem__, met)))
+        new = list(new.difference(met))
+        for start in range(0, len(new), 20_000):
+            part = new[start : start + 20_000]
+            self.update(zip(part, self.encode_words(part)))
