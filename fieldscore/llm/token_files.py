@@ -47,8 +47,8 @@ class BytePairEncoder:
             found = tokenizer.encode_batch_fast(words, add_special_tokens=False)
             return (array("H" if small else "I", e.ids).tobytes() for e in found)
 
-        self.first = WordMemory(encode)  # a text's first word has no space before it
-        self.later = WordMemory(lambda words: encode([" " + w for w in words]))
+        self.first = WordMemory(encode, 100_000)  # a text's first word has no space before it
+        self.later = WordMemory(lambda words: encode([" " + w for w in words]), 800_000)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text."""

@@ -17,7 +17,7 @@ class WordMemory(dict):
     forgotten, which bounds memory and never changes a result.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]], most: int = 900_000):
+    def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]], most: int = 400_000):
         self.encode_words, self.most, self.older = encode_words, most, {}
 
     def learn(self, words: set[str]) -> None:
