@@ -24,7 +24,7 @@ WINDOW = 13  # words
 NORMALISE = bytes(
     c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32 for c in range(256)
 )
-BLOCK = 2_000_000  # bytes of benchmark text per automaton, which bounds a worker's memory
+BLOCK = 2_000_000  # bytes of benchmark text per automaton
 
 
 def normalised(text: str) -> str:
@@ -111,7 +111,7 @@ def benchmark_hits(
     ``n_words``; ``n_hit``: words inside any occurrence of a window of an item; ``items``: ids (as text) of
     items with such windows; ``spans`` of the original text. Items of fewer than ``window`` words are one
     window. Null text has no words, and an empty benchmark has no hits. The benchmark is a fixed set of
-    tests, not a part of the corpus; workers hold its text and one block's automaton at a time.
+    tests, not a part of the corpus; workers hold its text and, while they read a batch, its automata.
     """
     blocks = benchmark_blocks(benchmark, item_id, item_text)
     shared = benchmark.sparkSession.sparkContext.broadcast(blocks)
