@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldscore.functions.expr import null_double, rnd
+from fieldscore.operators.scoring import Scorecard
 
 
 def exact_mean(c: str | Column, digits: int = 1) -> Column:
@@ -439,3 +440,37 @@ def phase_progress(df: DataFrame, id_col: str, score: str = "total_sc_final", pr
         .filter((F.col("n_baseline") > 0) & (F.col("n_midline") > 0))
         .withColumn("change", F.col("midline_score") - F.col("baseline_score"))
     )
+
+
+def practice_gaps(df: DataFrame, cohort: Sequence[str], card: Scorecard) -> DataFrame:
+    """Points of the 100-point total that each cohort misses on average, per question.
+
+    Needs the answer scores; a missing one counts as 0. Nothing is rounded, so a cohort's figures add up to
+    100 minus its mean unrounded total.
+    """
+    aggs = [F.count(F.lit(1)).alias("n_respondents")]
+    rows = []
+    for c in card.categories:
+        for x in c.questions:
+            got = F.coalesce(F.col(x.sc), F.lit(0.0))
+            aggs += [F.count_if(got == 0).alias(f"{x.stem}_zero"), F.avg(got).alias(f"{x.stem}_avg")]
+            rows.append(F.struct(
+                F.lit(x.stem).alias("question"),
+                F.col(f"{x.stem}_zero").alias("n_zero"),
+                F.col(f"{x.stem}_avg").alias("score_avg"),
+                (F.lit(c.weight * x.weight) * (100.0 - F.col(f"{x.stem}_avg"))).alias("points_lost"),
+            ))
+    sums = df.groupBy(*cohort).agg(*aggs)
+    return sums.select(*cohort, "n_respondents", F.explode(F.array(*rows)).alias("_q")).select(
+        *cohort, "_q.question", "n_respondents", "_q.n_zero", "_q.score_avg", "_q.points_lost")
+
+
+def column_gaps(df: DataFrame) -> DataFrame:
+    """Each column of a table with the table's row count and the column's number of nulls."""
+    counts = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count(c).alias(c) for c in df.columns])
+    cells = F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).alias("filled")) for c in df.columns])
+    return counts.select("_rows", F.explode(cells).alias("_c")).select(
+        F.col("_c.name").alias("column_name"),
+        F.col("_rows").alias("n_rows"),
+        (F.col("_rows") - F.col("_c.filled")).alias("n_null"),
+    )

@@ -136,7 +136,8 @@ def report(raw: DataFrame, codebook: DataFrame, profile: Profile, as_of_year: in
             "monthscashreserve": F.coalesce(F.col("monthscashreserve"), F.lit(0.0)),
         }
     )
-    return M.truck_labels(df, TRUCK_SIZES, profile.integer_truck_labels)
+    # The export time and the cohort's size belong to the run, not to the respondent.
+    return M.truck_labels(df, TRUCK_SIZES, profile.integer_truck_labels).drop("exported_at", "n_respondents")
 
 
 def final_scores(df: DataFrame, profile: Profile) -> DataFrame:

@@ -14,14 +14,16 @@ from pyspark.sql import functions as F
 from fieldscore.functions.expr import hms, rnd
 from fieldscore.operators import benchmarks as B
 from fieldscore.operators import clean as C
+from fieldscore.operators import fieldwork as FW
 from fieldscore.operators import labels as L
 from fieldscore.operators import metrics as M
 from fieldscore.operators import review as RV
+from fieldscore.operators import versions as V
 from fieldscore.operators.scoring import apply_skip_logic, score_bands
 from fieldscore.plans import pipeline as P
 from fieldscore.plans.profiles import FARMER, FARMER_BY_CLIENT, RETAILER, TRUCK_SIZES, Profile
 from fieldscore.sources import io
-from fieldscore.sources.tables import drop_non_consent, load_submissions, read_table
+from fieldscore.sources.tables import current_rows, drop_non_consent, load_submissions, nan_as_null, read_table
 
 AS_OF_YEAR = 2024
 KEYS = ["submission_key", "project", "phase_pl"]
@@ -44,6 +46,11 @@ def _metrics(spark: SparkSession, root: str, profile: Profile) -> DataFrame:
     return P.with_metrics(_rows(spark, root, profile), profile, AS_OF_YEAR)
 
 
+def _versions(spark: SparkSession, root: str, profile: Profile) -> DataFrame:
+    """Every exported version of every interview, repeated rows included."""
+    return nan_as_null(read_table(spark, root, f"{profile.form}_submissions"))
+
+
 def _codebook(spark: SparkSession, root: str, form: str) -> DataFrame:
     return L.normalise_codebook(read_table(spark, root, f"{form}_codebook"), form)
 
@@ -57,6 +64,14 @@ def _both(per_form) -> DataFrame:
     return out
 
 
+# ---------------------------------------------------------------- raw exports
+def read_farmer_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Farmer interviews from the raw export files, the latest exported version of each."""
+    schema = read_table(spark, root, "farmer_submissions").schema
+    files = read_table(spark, root, "farmer_exports").select("exported_at", "content")
+    return current_rows(nan_as_null(io.parse_exports(files, schema)))
+
+
 # ---------------------------------------------------------------- filters and cleaning
 def consenting_submissions(spark: SparkSession, root: str) -> DataFrame:
     """Current interviews that did not refuse consent (missing consent kept)."""
@@ -310,6 +325,22 @@ def project_form_score_overview(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def practice_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Points each cohort loses per question, so that advisers know which practices to train."""
+    return _both(lambda p: B.practice_gaps(_scored(spark, root, p), p.cohort, p.card))
+
+
+# ---------------------------------------------------------------- corrections over time
+def score_history(spark: SparkSession, root: str) -> DataFrame:
+    """What every past run date published per cohort, with the corrections known by then."""
+    return _both(lambda p: V.score_history(_versions(spark, root, p), p.card, io.RUN_DATE_ZONE))
+
+
+def export_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Which answers each re-exported interview changed, and what that did to its score."""
+    return _both(lambda p: V.export_corrections(_versions(spark, root, p), p.card))
+
+
 # ---------------------------------------------------------------- metrics
 def farmer_loyalty_ratios(spark: SparkSession, root: str) -> DataFrame:
     df = M.network_loyalty_ratios(_consenting(spark, root, FARMER))
@@ -471,6 +502,21 @@ def review_timing(spark: SparkSession, root: str) -> DataFrame:
     return RV.review_timing(_rows(spark, root, FARMER), FARMER.id_col, KEYS)
 
 
+def overlapping_interviews(spark: SparkSession, root: str) -> DataFrame:
+    """Interviews one enumerator held at the same time as others, a sign of invented or wrongly timed ones."""
+    by = ["project", "phase_pl", "enumerator"]
+    return _both(lambda p: FW.overlapping_interviews(_rows(spark, root, p), "submission_key", by))
+
+
+def cohort_spellings(spark: SparkSession, root: str) -> DataFrame:
+    """Cohort names that differ only in case or white space, beside the spelling they were probably meant to have."""
+    cohort = ["project", "phase_pl"]
+    sizes = [f"n_{p.form}" for p in FORMS]
+    both = _both(lambda p: _rows(spark, root, p).select(*cohort))
+    counts = both.groupBy(*cohort).agg(*[F.count_if(F.col("form") == p.form).alias(f"n_{p.form}") for p in FORMS])
+    return FW.cohort_spellings(counts, cohort, sizes)
+
+
 def cohort_mean_duration(spark: SparkSession, root: str) -> DataFrame:
     df = B.mean_duration(_rows(spark, root, FARMER), FARMER.cohort)
     return df.select(*FARMER.cohort, "duration_seconds_avg", hms("duration_seconds_avg").alias("duration_survey_avg"))
@@ -555,6 +601,11 @@ def retailer_report(spark: SparkSession, root: str) -> DataFrame:
     return _published_report(spark, root, RETAILER)
 
 
+def report_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Every column of the farmer and retailer reports with its number of nulls."""
+    return _both(lambda p: B.column_gaps(_report(spark, root, p)))
+
+
 def report_placeholders(spark: SparkSession, root: str) -> DataFrame:
     """The farmer report's placeholder-filled columns: 'N/A' texts, 10000 codes,
     'Not available' names and zero reserves."""

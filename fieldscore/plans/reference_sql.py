@@ -931,7 +931,74 @@ SELECT submission_key, client_pl, phase_pl,
          THEN 'Yes' ELSE 'No' END AS total_truck_label
 FROM con"""
 
+# Every version is scored under a key that also holds its export time and consent. For each run date the
+# latest version known by then is looked up, one date at a time.
+def _history(form: str, answers: str, scores: str) -> str:
+    key = "submission_key || '|' || epoch_us(exported_at) || '|' || coalesce(consent, 1)::INT"
+    return f"""
+SELECT * FROM (
+    WITH con AS (SELECT * REPLACE ({_NAN_FIX}, {key} AS submission_key) FROM {form}_submissions),{answers},
+    v AS (
+        SELECT DISTINCT split_part(submission_key, '|', 1) AS k, split_part(submission_key, '|', 2)::BIGINT AS t,
+            make_timestamp(t + 25200000000)::DATE AS run_date, split_part(submission_key, '|', 3) AS consent,
+            project, phase_pl, total_sc_final
+        FROM {scores}
+    ),
+    known AS (
+        SELECT d.run_date AS day, v.* FROM (SELECT DISTINCT run_date FROM v) d JOIN v ON v.run_date <= d.run_date
+        QUALIFY row_number() OVER (PARTITION BY day, k ORDER BY t DESC) = 1
+    )
+    SELECT '{form}' AS form, day AS run_date, project, phase_pl, count(*) AS n_respondents,
+        sum(round_even(total_sc_final * 10, 0)::BIGINT)::BIGINT / (10 * count(*)) AS total_sc_final_avg
+    FROM known WHERE consent <> '0' GROUP BY ALL
+)"""
+
+
+SCORE_HISTORY_SQL = (_history("farmer", _FARMER_ANSWERS, "fs") + "\nUNION ALL\n"
+                     + _history("retailer", _RETAILER_ANSWERS, "rs"))
+
+OVERLAPPING_INTERVIEWS_SQL = "\nUNION ALL\n".join(
+    f"""
+SELECT * FROM (
+    {_current(form + "_submissions")},
+    t AS (
+        SELECT submission_key, project, phase_pl, enumerator,
+            try_strptime(starttime, '%b %-d, %Y %-I:%M:%S %p') AS start_at,
+            try_strptime(endtime, '%b %-d, %Y %-I:%M:%S %p') AS end_at
+        FROM cur
+    ),
+    ok AS (SELECT * FROM t WHERE end_at > start_at AND enumerator IS NOT NULL)
+    SELECT '{form}' AS form, a.*, count(*) AS n_overlaps
+    FROM ok a JOIN ok b ON a.project = b.project AND a.phase_pl = b.phase_pl AND a.enumerator = b.enumerator
+        AND a.submission_key <> b.submission_key AND a.start_at < b.end_at AND b.start_at < a.end_at
+    GROUP BY ALL
+)""" for form in ("farmer", "retailer"))
+
+COHORT_SPELLINGS_SQL = """
+WITH r AS (
+    SELECT DISTINCT ON (submission_key) submission_key, 1 AS f, project, phase_pl FROM farmer_submissions
+    ORDER BY submission_key, exported_at DESC
+),
+s AS (
+    SELECT DISTINCT ON (submission_key) submission_key, 0 AS f, project, phase_pl FROM retailer_submissions
+    ORDER BY submission_key, exported_at DESC
+),
+c AS (
+    SELECT project, phase_pl, sum(f)::BIGINT AS n_farmer, sum(1 - f)::BIGINT AS n_retailer, count(*) AS n,
+        lower(trim(regexp_replace(project, '\\s+', ' ', 'g'))) AS p,
+        lower(trim(regexp_replace(phase_pl, '\\s+', ' ', 'g'))) AS h
+    FROM (FROM r UNION ALL FROM s) GROUP BY project, phase_pl
+)
+SELECT project, phase_pl, n_farmer, n_retailer,
+    first_value(project) OVER w AS main_project, first_value(phase_pl) OVER w AS main_phase_pl
+FROM c
+WINDOW w AS (PARTITION BY p, h ORDER BY n DESC, project, phase_pl)
+QUALIFY count(*) OVER (PARTITION BY p, h) > 1"""
+
 REFERENCE_SQL = {
+    "score_history": SCORE_HISTORY_SQL,
+    "overlapping_interviews": OVERLAPPING_INTERVIEWS_SQL,
+    "cohort_spellings": COHORT_SPELLINGS_SQL,
     "farmer_answer_scores": FARMER_ANSWER_SCORES_SQL,
     "farmer_category_scores": FARMER_CATEGORY_SCORES_SQL,
     "farmer_conditionality": FARMER_CONDITIONALITY_SQL,

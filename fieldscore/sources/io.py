@@ -13,17 +13,23 @@ overwrite), so rerunning a day, or republishing after a retry, is idempotent.
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import io
+import itertools
 import os
+import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from zoneinfo import ZoneInfo
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from fieldscore.operators.labels import normalise_codebook
+from fieldscore.sources.tables import SUBMISSION_KEY
 
 RUN_DATE_ZONE = "Asia/Ho_Chi_Minh"
 
@@ -33,6 +39,18 @@ NA_TOKENS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
+# Export headers whose columns have other names in the tables.
+EXPORT_HEADERS = {
+    "SubmissionDate": "submission_date",
+    "KEY": "submission_key",
+    "instanceID": "instance_id",
+    "instanceName": "instance_name",
+    "location-Latitude": "location_latitude",
+    "location-Longitude": "location_longitude",
+    "location-Altitude": "location_altitude",
+    "location-Accuracy": "location_accuracy",
+}
+
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -65,16 +83,17 @@ def shared_dir(spark: SparkSession) -> str:
     cluster session must name a shared folder.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-        import tempfile
-
-        d = tempfile.mkdtemp(prefix="fieldscore-")
-        spark.conf.set("spark.checkpoint.dir", d)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(d)
-    return d
+    context = spark.sparkContext
+    if d:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(d)
+        return d
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="fieldscore-"))
+    # Spark checkpoints into a folder of its own below the one it was given.
+    return os.path.dirname(context.getCheckpointDir()).removeprefix("file:")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
@@ -83,18 +102,46 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 
 
 # ---------------------------------------------------------------- sources
+def parse_exports(files: DataFrame, schema: StructType, key: str = SUBMISSION_KEY) -> DataFrame:
+    """Interviews from export files, given one whole CSV file per row in ``content``.
+
+    Each file's own header decides which field is which, since column order and columns differ between files.
+    Other columns of ``files``, such as the time of the export, are copied to every interview of the file.
+    Blanks and missing-value tokens become null, and so do values that do not fit the declared type and
+    columns a file lacks; a file without the key column is refused. Unknown columns are left out.
+    """
+    copied = [f for f in schema.fields if f.name in files.columns]
+    answers = [f for f in schema.fields if f.name not in files.columns]
+    names = [f.name for f in answers]
+    arrow_text = pa.schema([(n, pa.string()) for n in names])
+
+    def interviews(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(1 << 30)
+        for batch in batches:
+            for i in range(batch.num_rows):
+                lines = csv.reader(io.StringIO((batch.column("content")[i].as_py() or "").lstrip("\ufeff"), newline=""))
+                header = [EXPORT_HEADERS.get(h, h) for h in next(lines, [])]
+                if header and key not in header:
+                    raise ValueError(f"an export has no {key} column; its columns are {header}")
+                places = [header.index(n) if n in header else None for n in names]
+                while rows := list(itertools.islice(lines, 5000)):
+                    rows = [r for r in rows if r]
+                    columns = [[r[p] if p is not None and p < len(r) else None for r in rows] for p in places]
+                    same = [pa.repeat(batch.column(f.name)[i], len(rows)) for f in copied]
+                    text = pa.record_batch([pa.array(c, pa.string()) for c in columns], arrow_text)
+                    yield pa.RecordBatch.from_arrays([*same, *text.columns], [*(f.name for f in copied), *names])
+
+    raw_schema = StructType([*copied, *(StructField(n, StringType()) for n in names)])
+    raw = files.select("content", *[f.name for f in copied]).mapInArrow(interviews, raw_schema)
+    blanks = ", ".join(f"'{t}'" for t in NA_TOKENS)
+    typed = {f.name: f"try_cast(CASE WHEN `{f.name}` NOT IN ({blanks}) THEN `{f.name}` END AS "
+                     f"{f.dataType.simpleString()}) AS `{f.name}`" for f in answers}
+    return raw.selectExpr(*[typed.get(f.name, f"`{f.name}`") for f in schema.fields])
+
+
 def read_submissions(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Wide CSV exports, read by header name as text, blanks and NA tokens as null,
-    then cast to the declared types (a value that does not parse becomes null)."""
-    raw = spark.read.csv(path, header=True, multiLine=True, escape='"', inferSchema=False)
-    cols = []
-    for f in schema.fields:
-        if f.name in raw.columns:
-            c = F.when(F.col(f"`{f.name}`").isin(list(NA_TOKENS)), F.lit(None)).otherwise(F.col(f"`{f.name}`"))
-            cols.append(c.try_cast(f.dataType).alias(f.name))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return raw.select(*cols)
+    """Interviews from the CSV export files at ``path``."""
+    return parse_exports(spark.read.text(path, wholetext=True).withColumnRenamed("value", "content"), schema)
 
 
 def read_codebook(spark: SparkSession, path: str, dialect: str, fmt: str = "parquet") -> DataFrame:

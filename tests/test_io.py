@@ -1,12 +1,17 @@
 """Sources and sinks round-trip through fresh folders."""
 
+import csv
+import datetime as dt
 import os
 import tempfile
-import datetime as dt
+from io import StringIO
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fieldscore.operators import labels as L
+from fieldscore.plans import queries as Q
 from fieldscore.sources import io
 
 
@@ -85,3 +90,35 @@ def test_review_timing_flags(spark):
            for r in review_timing(df, "mfid_key", ["submission_key", "project", "phase_pl"]).collect()}
     assert got == {"k2": (31, True, False),
                    "k4": (0, False, True)}
+
+
+def test_export_files_are_read_by_their_own_headers(spark):
+    """Made-up exports: other column orders, an extra and a missing column, quotes, line breaks and blanks."""
+    schema = StructType.fromDDL(
+        "submission_key string, location_latitude double, open_notes string, consent double, exported_at timestamp")
+    day = dt.datetime(2023, 1, 1)
+    files = [
+        (day, 'KEY,location-Latitude,open_notes,consent\r\na,1.5,"two\r\nlines, ""quoted""",1\r\nb,NA,NaN,\r\n'),
+        (day, '"consent","new","open_notes","KEY"\n"0","x","","c"\n'),
+        (day, "KEY,consent\n"),
+        (day, ""),
+        (day, None),
+    ]
+    df = io.parse_exports(spark.createDataFrame(files, "exported_at timestamp, content string"), schema)
+    assert sorted((tuple(r) for r in df.collect()), key=lambda r: r[0]) == [
+        ("a", 1.5, 'two\r\nlines, "quoted"', 1.0, day), ("b", None, None, None, day), ("c", None, None, 0.0, day)]
+
+
+def test_export_without_a_key_is_refused(spark):
+    schema = StructType.fromDDL("submission_key string, consent double")
+    files = spark.createDataFrame([("consent\n1\n",)], "content string")
+    with pytest.raises(Exception, match="no submission_key column"):
+        io.parse_exports(files, schema).collect()
+
+
+def test_every_exported_interview_is_read_once(spark, sf0001):
+    keys = set()
+    for row in spark.read.parquet(f"{sf0001}/farmer_exports.parquet").collect():
+        keys |= {r["KEY"] for r in csv.DictReader(StringIO(row.content, newline=""))}
+    got = Q.read_farmer_exports(spark, sf0001)
+    assert sorted(r.submission_key for r in got.select("submission_key").collect()) == sorted(keys)
