@@ -107,15 +107,18 @@ def survey_date(c: str | Column) -> Column:
 def decimal_text(x: str | Column) -> Column:
     """A double as plain decimal text with at least one decimal and no exponent.
 
-    Spark prints 40470000.0 as '4.047E7'. The shortest round-trip text is
-    re-read as a decimal, which keeps its digits but prints them positionally,
-    then trailing zeros are trimmed down to one decimal place.
+    Spark prints 40470000.0 as '4.047E7'. The digits of that shortest round-trip text are kept and the
+    decimal point is moved by the exponent.
     """
-    x = col(x)
-    s = x.cast("string")
-    plain = F.regexp_replace(s.try_cast("decimal(38,17)").cast("string"), r"0+$", "")
-    plain = F.regexp_replace(plain, r"\.$", ".0")
-    return F.when(x.isNull(), null_string()).when(s.contains("E"), plain).otherwise(s)
+    s = col(x).cast("string")
+    power = F.split_part(s, F.lit("E"), F.lit(2)).try_cast("int")
+    digits = F.regexp_replace(F.split_part(s, F.lit("E"), F.lit(1)), r"[-.]|\.?0+$", "")
+    whole = F.rpad(F.substring(digits, F.lit(1), power + 1), power + 1, "0")
+    rest = F.substring(digits, power + 2, F.length(digits))
+    large = F.concat(whole, F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    plain = F.concat(F.when(s.startswith("-"), "-").otherwise(""), F.when(power >= 0, large).otherwise(small))
+    return F.when(s.contains("E"), plain).otherwise(s)
 
 
 def band(score: str | Column, cuts: Sequence[tuple[float, str]], top: str, inclusive: bool = True) -> Column:

@@ -5,8 +5,9 @@ so Spark runs one partial (map-side) aggregation and one small shuffle; a
 cohort holding a third of all rows is pre-aggregated in every task before any
 row moves. Exact percentiles use Spark's ``percentile`` aggregate, whose
 buffer holds one count per distinct value: scores are rounded to 0.1 on a
-0-100 scale, so that is at most 1,001 entries per cohort however large the
-cohort grows.
+0-100 scale, about a thousand entries per cohort however large it grows. Only
+loyalty can exceed 100, where loyal counts exceed the network, and adds one
+entry per distinct score above it.
 
 Means of values rounded to a fixed number of decimals are summed as exact
 integers (tenths, thousandths), so the result, and any half-way rounding of

@@ -354,7 +354,7 @@ TITLE_CASE_COLS = (
 TRUCK_SIZES = ("97", "s", "m", "l", "vl")
 
 # Metadata every export of a form must carry: identity, timing, location,
-# interviewer, cohort keys and preloaded respondent details. A report refuses
+# interviewer, cohort keys, preloaded respondent details, notes and ratings. A report refuses
 # an export that lacks any of them.
 COMMON_METADATA = (
     "submission_date", "starttime", "endtime", "deviceid", "subscriberid", "simid", "devicephonenum",
@@ -367,7 +367,8 @@ COMMON_METADATA = (
     "primary_resp_listed", "primary_resp_confirm", "primary_resp_correct1", "primary_resp_correct2",
     "primary_resp_name_final", "businessname_final", "admin1_text", "admin2_text", "admin3_text", "admin4_text",
     "admin1_final", "admin2_final", "admin3_final", "admin4_final", "pub_to_users", "instance_id",
-    "instance_name", "formdef_version", "submission_key",
+    "instance_name", "formdef_version", "submission_key", "open_notes", "rate_resp_ee", "rate_resp_o", "rate_resp_p",
+    "rate_resp_oh", "rate_resp_a", "rate_resp_k", "enum_info", "enum_respanswer", "enum_rightresp",
 )
 FARMER_METADATA = COMMON_METADATA + (
     "mfid_key", "gender", "literacy", "literacy_primaryyears", "primary_resp_phone", "businessname",

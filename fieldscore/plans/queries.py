@@ -161,6 +161,7 @@ def _published_final_scores(spark, root, profile):
     df = _final_scores(spark, root, profile)
     out = io.new_run_dir(spark, f"{profile.form}_final_scores")
     latest, _ = io.publish_snapshot(df, out, "final_scores", ["project", "phase_pl"], io.run_date_today())
+    io.announce(df, f"{profile.form}_final_scores", latest)
     return io.read_partitioned(spark, latest, df)
 
 
@@ -462,6 +463,7 @@ def _review(spark, root, profile, name):
     table = RV.review_table(name, _rows(spark, root, profile), profile.id_col, KEYS, profile.cohort)
     out = io.new_run_dir(spark, f"{profile.form}_review")
     path = io.write_review_bundle({name: table}, out, profile.cohort, io.run_date_today())[name]
+    io.announce(table, f"{profile.form}_review_{name}", path)
     return io.read_partitioned(spark, path, table)
 
 
@@ -581,24 +583,25 @@ def _report(spark, root, profile):
     return P.report(_rows(spark, root, profile), book, profile, AS_OF_YEAR)
 
 
-def _published_report(spark, root, profile):
+def _published_report(spark, root, profile, name):
     """Publish the report as latest and dated snapshots, return what was written."""
     df = _report(spark, root, profile)
-    out = io.new_run_dir(spark, f"{profile.form}_report")
+    out = io.new_run_dir(spark, name)
     latest, _ = io.publish_snapshot(df, out, "report", profile.cohort, io.run_date_today())
+    io.announce(df, name, latest)
     return io.read_partitioned(spark, latest, df)
 
 
 def farmer_report(spark: SparkSession, root: str) -> DataFrame:
-    return _published_report(spark, root, FARMER)
+    return _published_report(spark, root, FARMER, "farmer_report")
 
 
 def farmer_client_report(spark: SparkSession, root: str) -> DataFrame:
-    return _published_report(spark, root, FARMER_BY_CLIENT)
+    return _published_report(spark, root, FARMER_BY_CLIENT, "farmer_client_report")
 
 
 def retailer_report(spark: SparkSession, root: str) -> DataFrame:
-    return _published_report(spark, root, RETAILER)
+    return _published_report(spark, root, RETAILER, "retailer_report")
 
 
 def report_columns(spark: SparkSession, root: str) -> DataFrame:

@@ -17,6 +17,7 @@ import csv
 import datetime as dt
 import io
 import itertools
+import json
 import os
 import tempfile
 import uuid
@@ -101,6 +102,34 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(output_root(spark), name, uuid.uuid4().hex)
 
 
+def _publications(spark: SparkSession) -> str:
+    return os.path.join(output_root(spark), "publications")
+
+
+def announce(published: DataFrame, name: str, path: str) -> None:
+    """Record under ``name`` that a complete result now lies at ``path``.
+
+    Every run publishes into a folder of its own. Readers look the newest one up by name, so they never see a
+    half-written result, a cohort that has emptied, or files that vanish while they read.
+    """
+    spark = published.sparkSession
+    spark.range(1, numPartitions=1).select(
+        F.lit(name).alias("name"),
+        F.lit(path).alias("path"),
+        F.lit(published.schema.json()).alias("columns"),
+        F.current_timestamp().alias("published_at"),
+    ).write.mode("append").parquet(_publications(spark))
+
+
+def latest_published(spark: SparkSession, name: str) -> DataFrame:
+    """The newest complete result published under ``name``."""
+    newest = F.max_by(F.struct("path", "columns"), "published_at").alias("newest")
+    found = spark.read.parquet(_publications(spark)).where(F.col("name") == name).agg(newest).first().newest
+    if found is None:
+        raise LookupError(f"nothing has been published as {name}")
+    return spark.read.schema(StructType.fromJson(json.loads(found.columns))).parquet(found.path)
+
+
 # ---------------------------------------------------------------- sources
 def parse_exports(files: DataFrame, schema: StructType, key: str = SUBMISSION_KEY) -> DataFrame:
     """Interviews from export files, given one whole CSV file per row in ``content``.

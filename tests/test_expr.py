@@ -1,3 +1,5 @@
+from decimal import Decimal
+
 from pyspark.sql import functions as F
 
 from fieldscore.functions.expr import decimal_text, hms, rnd, survey_date, title_case
@@ -39,3 +41,10 @@ def test_survey_date(spark):
 def test_decimal_text_has_no_exponent(spark):
     got = one_col(spark, [40470000.0, 8094.0, 8093.72, 0.0001, 2.0, None], "double", decimal_text)
     assert got == ["40470000.0", "8094.0", "8093.72", "0.0001", "2.0", None]
+
+
+def test_decimal_text_keeps_every_digit_at_any_size(spark):
+    values = [4.047e7, 1.5, -2.5e21, 1e300, 1.2345678901234567e10, 123456789.125, 1e-4, -1.25e-20, 0.0, 4.0e7]
+    got = one_col(spark, [*values, None], "double", decimal_text)
+    want = [format(Decimal(repr(v)), "f") for v in values]
+    assert got == [w if "." in w else f"{w}.0" for w in want] + [None]

@@ -4,6 +4,7 @@ import csv
 import datetime as dt
 import os
 import tempfile
+import uuid
 from io import StringIO
 
 import pytest
@@ -122,3 +123,19 @@ def test_every_exported_interview_is_read_once(spark, sf0001):
         keys |= {r["KEY"] for r in csv.DictReader(StringIO(row.content, newline=""))}
     got = Q.read_farmer_exports(spark, sf0001)
     assert sorted(r.submission_key for r in got.select("submission_key").collect()) == sorted(keys)
+
+
+def test_latest_publication_replaces_the_one_before(spark):
+    def publish(rows):
+        df = spark.createDataFrame(rows, "project string, score double")
+        latest, _ = io.publish_snapshot(df, io.new_run_dir(spark, "t"), "s", ["project"], dt.date(2024, 1, 1))
+        io.announce(df, name, latest)
+
+    name = f"test-{uuid.uuid4().hex}"
+    publish([("1 ", 1.0), ("2", 2.0)])
+    before = io.latest_published(spark, name)
+    publish([("2", 3.0)])
+    assert [tuple(r) for r in io.latest_published(spark, name).select("project", "score").collect()] == [("2", 3.0)]
+    assert before.count() == 2
+    with pytest.raises(LookupError):
+        io.latest_published(spark, "never published")
