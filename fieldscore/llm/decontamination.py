@@ -50,7 +50,7 @@ def _automaton(shared: Broadcast, block: int, window: int) -> ahocorasick.Automa
     """Maps each window of the block's items to its number of words and the items that have it."""
     found: dict[str, tuple[int, set[str]]] = {}
     for item, text in shared.value[block]:
-        words = text.split()
+        words = text.strip(" ").split(" ")  # some bytes of longer characters would count as white space
         for i in range(max(1, len(words) - window + 1)):
             part = words[i : i + window]
             found.setdefault(f" {' '.join(part)} ", (len(part), set()))[1].add(item)

@@ -160,13 +160,18 @@ def test_shortest_path_of_a_unigram_model():
 def test_benchmark_hits_match_brute_force(spark, nothing, monkeypatch):
     monkeypatch.setattr(decontamination, "BLOCK", 50)  # several automata
     items = {"7": words(5, 30), "10": words(6, 4), "9": words(5, 13), "x": []}
+    items |= {"fr": ["voilà", *words(11, 14)], "ru": [*words(12, 6), "хор", "Р", *words(13, 7)], "nb": [*words(14, 5), "dix\xa0mille", "Å"]}
     tests = spark.createDataFrame([(k, " ".join(w)) for k, w in items.items()] + [(None, None)], "item_id string, text string")
     texts = [" ".join([*words(8, 40), *items["7"][3:20], *words(9, 9)]), "É, " + " -- ".join(items["10"]).upper(), None, "",
-             " ".join(items["7"][:12]), " ".join(items["9"] * 2)]
+             " ".join(items["7"][:12]), " ".join(items["9"] * 2), *(" ".join(["so", *items[k], "on"]) for k in ("fr", "ru", "nb"))]
+
+    def split(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = docs.select("text", decontamination.benchmark_hits(tests, F.col("text")).alias("r")).collect()
     for text, r in got:
-        own = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        own = split(text or "")
         hit, found = set(), set()
         for item, w in items.items():
             for k in range(max(1, len(w) - 12) if w else 0):
@@ -177,7 +182,7 @@ def test_benchmark_hits_match_brute_force(spark, nothing, monkeypatch):
                         found.add(item)
         assert (r["n_words"], r["n_hit"], set(r["items"])) == (len(own), len(hit), found)
         shown = " ".join((text or "")[s["start"] : s["end"]] for s in r["spans"])
-        assert len(re.findall(r"\w+", shown)) == len(hit)
+        assert len(split(shown)) == len(hit)
     assert decontamination.drop_contaminated(docs, tests).columns == docs.columns
     assert decontamination.drop_contaminated(nothing, tests).count() == 0
 
