@@ -66,12 +66,22 @@ def entities(text: str) -> list[tuple[str, int, int]]:
     return out
 
 
+def free_terms(text: str, taken: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Start and end of each term of a text that touches none of the spans in ``taken``."""
+    spans, at, reached, out = sorted(taken), 0, 0, []
+    for start, end in (m.span() for m in TERM.finditer(text)):
+        while at < len(spans) and spans[at][0] < end:
+            reached, at = max(reached, spans[at][1]), at + 1
+        if reached <= start:
+            out.append((start, end))
+    return out
+
+
 def contexts(text: str, found: list[tuple[str, int, int]]) -> list[dict]:
     """The terms around each entity of a text, with their places."""
     if not found:
         return []
-    words = [m.span() for m in TERM.finditer(text)]
-    free = [w for w in words if not any(s < w[1] and w[0] < e for _, s, e in found)] if len(found) < 50 else words
+    free = free_terms(text, [(s, e) for _, s, e in found])
     starts, out = [s for s, _ in free], []
     for kind, start, end in found:
         at = bisect.bisect_left(starts, start)

@@ -239,6 +239,14 @@ def test_personal_data_matches_the_plain_patterns():
     assert disclosure.passes_luhn("4242424242424242") and not disclosure.passes_luhn("4242424242424241")
 
 
+def test_words_inside_entities_are_never_context():
+    for count in (1, 49, 50, 400):
+        listed = ", ".join(f"jane.doe{k}@example.com" for k in range(count))  # invented addresses
+        text = f"zorblat keeps {listed} and others"
+        near = disclosure.contexts(text, disclosure.entities(text))
+        assert len(near) == 4 * count and {c["term"] for c in near} == {"zorblat", "keeps", "and", "others"}
+
+
 def test_terms_that_reveal_an_entity_are_removed(spark, nothing):
     secret = "write to zorblat at z.x@example.com today"  # an invented address
     texts = [f"{' '.join(words(k, 12))} {secret}" for k in range(6)] + [" ".join([*words(k, 30), "write", "today"]) for k in range(90)]
