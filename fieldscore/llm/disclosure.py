@@ -3,7 +3,8 @@
 E-mail addresses, IP addresses, card numbers and phone numbers are the protected entities. A term that the
 corpus mostly shows beside one of them reveals it even when the entity itself is blanked out. How much it
 reveals is measured from co-occurrence: the pointwise mutual information of term and entity, as a share of
-the entity's own information. Terms above one threshold are generalised, above another removed.
+the entity's own information. Terms above one threshold are generalised, above another removed, wherever they
+stand in a document that holds the entity.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -78,7 +80,7 @@ def free_terms(text: str, taken: list[tuple[int, int]]) -> list[tuple[int, int]]
 
 
 def contexts(text: str, found: list[tuple[str, int, int]]) -> list[dict]:
-    """The terms around each entity of a text, with their places."""
+    """The terms around each entity of a text."""
     if not found:
         return []
     free = free_terms(text, [(s, e) for _, s, e in found])
@@ -86,19 +88,17 @@ def contexts(text: str, found: list[tuple[str, int, int]]) -> list[dict]:
     for kind, start, end in found:
         at = bisect.bisect_left(starts, start)
         for s, e in free[max(0, at - CONTEXT) : at + CONTEXT]:
-            out.append({"entity": f"{kind}:{text[start:end]}", "term": text[s:e].lower(), "start": s, "end": e})
+            out.append({"entity": f"{kind}:{text[start:end]}", "term": text[s:e].lower()})
     return out
 
 
 SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
-CONTEXT_TERM = pa.struct([("entity", pa.string()), ("term", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
+CONTEXT_TERM = pa.struct([("entity", pa.string()), ("term", pa.string())])
+PLACES = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 FOUND = pa.struct([("spans", pa.list_(SPAN)), ("contexts", pa.list_(CONTEXT_TERM))])
 
 
-FOUND_TYPE = (
-    "spans array<struct<kind: string, start: int, end: int>>, "
-    "contexts array<struct<entity: string, term: string, start: int, end: int>>"
-)
+FOUND_TYPE = "spans array<struct<kind: string, start: int, end: int>>, contexts array<struct<entity: string, term: string>>"
 
 
 def _find(column: pa.Array) -> pa.Array:
@@ -120,12 +120,17 @@ def _hash(column: pa.Array) -> pa.Array:
     return by_slices(column, lambda terms: pa.array(term_hashes(terms)))
 
 
-def documents_with(texts: DataFrame, hashes: DataFrame) -> DataFrame:
-    """In how many texts each term occurs (``hash``, ``documents``), for at least the terms in ``hashes``."""
+def term_filter(hashes: DataFrame) -> Broadcast:
+    """One bit for each slot, set where a term in ``hashes`` falls into it."""
     slots = hashes.select(F.pmod("hash", F.lit(SLOTS)).cast("int")).distinct().toArrow()  # at most SLOTS numbers
     wanted = np.zeros(SLOTS, bool)
     wanted[slots.column(0).to_numpy()] = True
-    shared = texts.sparkSession.sparkContext.broadcast(np.packbits(wanted))
+    return hashes.sparkSession.sparkContext.broadcast(np.packbits(wanted))
+
+
+def documents_with(texts: DataFrame, hashes: DataFrame) -> DataFrame:
+    """In how many texts each term occurs (``hash``, ``documents``), for at least the terms in ``hashes``."""
+    shared = term_filter(hashes)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = np.unpackbits(shared.value).view(bool)
@@ -157,6 +162,32 @@ def revealing_terms(near: DataFrame, texts: DataFrame, documents: int) -> DataFr
     return known.withColumn("disclosure", F.expr(share)).where(F.col("disclosure") >= GENERALISE)
 
 
+def places_of(hashes: DataFrame, found: DataFrame) -> DataFrame:
+    """Where each term stands outside personal data (``row``, ``term``, ``places``), for at least the terms in
+    ``hashes``. ``found`` has the ``row``, ``text`` and ``spans`` of personal data of each document."""
+    shared = term_filter(hashes)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = np.unpackbits(shared.value).view(bool)
+        for batch in slices(batches, "text"):
+            texts = texts_of(batch, "text")
+            terms = list({term.lower() for text in texts for term in TERM.findall(text)})
+            kept = {terms[k] for k in np.flatnonzero(wanted[term_hashes(terms) % SLOTS])}
+            rows, names, places = [], [], []
+            for row, text, spans in zip(batch.column("row").to_pylist(), texts, batch.column("spans").to_pylist()):
+                own: dict[str, list[dict]] = {}
+                for start, end in free_terms(text, [(s["start"], s["end"]) for s in spans]):
+                    if (term := text[start:end].lower()) in kept:
+                        own.setdefault(term, []).append({"start": start, "end": end})
+                rows += [row] * len(own)
+                names += own.keys()
+                places += own.values()
+            columns = [pa.array(rows, pa.int64()), pa.array(names, pa.string()), pa.array(places, PLACES)]
+            yield pa.record_batch(columns, ["row", "term", "places"])
+
+    return found.mapInArrow(find, "row long, term string, places array<struct<start: int, end: int>>")
+
+
 def find_disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Spans of personal data and of the terms that reveal it, for every document.
 
@@ -166,19 +197,25 @@ def find_disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     columns are ignored.
     """
     read = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *row_key(id_col, text_col))
-    found = saved(
-        read.select(F.monotonically_increasing_id().alias("row"), "id", "_key", "_key2", F.arrow_udf(_find, FOUND_TYPE)("text").alias("found")),
-        "personal-data",
+    searched = read.select(
+        F.monotonically_increasing_id().alias("row"), "id", "text", "_key", "_key2", F.arrow_udf(_find, FOUND_TYPE)("text").alias("found")
     )
+    with_data = F.when(F.size("found.spans") > 0, F.col("text"))  # other texts are not read again
+    found = saved(searched.withColumn("text", with_data), "personal-data")
     near = found.select("row", F.explode("found.contexts").alias("near")).select("row", "near.*")
-    revealing = revealing_terms(near, read.select("text"), found.count()).select("entity", "term", "disclosure")
+    revealing = revealing_terms(near, read.select("text"), found.count()).select("entity", "term", "hash", "disclosure")
+    revealing = saved(revealing, "revealing-terms")
+    places = places_of(revealing, found.where("text is not null").select("row", "text", "found.spans"))
     kind = F.when(F.max("disclosure") >= REMOVE, "remove").otherwise("generalise")
+    # By term first: a revealing term seldom stands in a document without the entity, so few pairs are made in vain.
     terms = (
-        near.join(revealing, ["entity", "term"])
-        .groupBy("row", "start", "end")
-        .agg(kind.alias("kind"))
+        places.join(revealing.drop("hash"), "term")
+        .join(near.select("row", "entity").distinct(), ["row", "entity"], "left_semi")
+        .groupBy("row", "term")
+        .agg(kind.alias("kind"), F.any_value("places").alias("places"))
+        .select("row", "kind", F.explode("places").alias("place"))
         .groupBy("row")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind"))).alias("terms"))
+        .agg(F.sort_array(F.collect_list(F.struct("place.start", "place.end", "kind"))).alias("terms"))
     )
     none = F.array().cast("array<struct<start: int, end: int, kind: string>>")
     return found.join(terms, "row", "left").select(

@@ -257,6 +257,15 @@ def test_terms_that_reveal_an_entity_are_removed(spark, nothing):
     assert disclosure.find_disclosures(nothing).count() == 0
 
 
+def test_revealing_terms_are_removed_far_from_the_entity_too(spark):
+    secret = "write to zorblat at z.x@example.com today"  # an invented address
+    texts = [f"Zorblat {' '.join(words(k, 40))} {secret} {' '.join(words(k + 50, 40))} zorblat" for k in range(6)]
+    texts += [" ".join([*words(k, 30), "write", "today"]) for k in range(90)] + ["zorblat alone"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    clean = [r["text"] for r in disclosure.sanitise_documents(docs).orderBy("doc_id").collect()]
+    assert all("zorblat" not in t.lower() and "write to" in t for t in clean[:6]) and clean[6:] == texts[6:]
+
+
 def test_quality_is_learned_from_the_votes(spark, nothing):
     good = [". ".join(" ".join(words(k * 9 + j, 9)).capitalize() for j in range(9)) + "." for k in range(150)]
     bad = [" ".join(w.upper() + "!!$$" for w in words(k, 60)) for k in range(40)] + [" ".join([words(k, 1)[0]] * 80) for k in range(40)]
