@@ -40,11 +40,14 @@ IMPOSSIBLE = -1e4  # score of a word in a language that is not written in its sc
 @dataclasses.dataclass(frozen=True)
 class LanguageModel:
     """``scores[bucket, language]`` are log-probabilities of trigrams; ``written_in[script, language]``
-    says whether the training texts of a language use a script."""
+    says whether the training texts of a language use a script. ``typical`` is the mean score of a trigram in
+    the training texts of each language, ``unseen`` the score of one that is not in them."""
 
     languages: list[str]
     scores: np.ndarray
     written_in: np.ndarray
+    typical: np.ndarray
+    unseen: np.ndarray
 
 
 def _words(texts: list[str]) -> tuple[np.ndarray, ...]:
@@ -71,7 +74,8 @@ def train(docs: DataFrame, text_col: str, lang_col: str, texts_per_language: int
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}  # one row per language
     languages = sorted(counts)
     if not languages:
-        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros((len(SCRIPT_NAMES), 0), bool))
+        none = np.zeros(0)
+        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros((len(SCRIPT_NAMES), 0), bool), none, none)
     share = F.create_map(*(F.lit(x) for k in languages for x in (k, min(1.0, texts_per_language / counts[k]))))
     sample = labelled.where(F.rand(17) < share[F.col("lang")])
 
@@ -93,8 +97,11 @@ def train(docs: DataFrame, text_col: str, lang_col: str, texts_per_language: int
     for lang, item, n in rows.toLocalIterator():  # at most BUCKETS rows per language
         table, at = (seen, item) if item >= 0 else (scripts, -1 - item)
         table[at, place[lang]] = n
-    seen += 0.5
-    return LanguageModel(languages, np.log(seen / seen.sum(0)).astype(np.float32), scripts > 0.01 * scripts.sum(0))
+    total = seen.sum(0, dtype=np.float64) + 0.5 * BUCKETS
+    scores = np.log((seen + 0.5) / total).astype(np.float32)
+    unseen = np.log(0.5 / total)
+    typical = unseen + (seen * (scores - unseen)).sum(0) / np.maximum(seen.sum(0, dtype=np.float64), 1)
+    return LanguageModel(languages, scores, scripts > 0.01 * scripts.sum(0), typical, unseen)
 
 
 def best_labels(scores: np.ndarray, text: np.ndarray, penalty: float) -> np.ndarray:
@@ -123,16 +130,24 @@ def best_labels(scores: np.ndarray, text: np.ndarray, penalty: float) -> np.ndar
 
 
 def identify(model: LanguageModel, texts: list[str], penalty: float = SWITCH_PENALTY) -> pa.StructArray:
-    """For each text its ``lang``, the share of its letters in that language (``score``), and its ``spans``
-    (start and end in characters, lang). A text without letters is ``und`` with score 0 and no spans."""
+    """For each text its ``lang``, the share of its letters in that language (``score``), how well its words
+    ``fit`` the languages of their spans, and its ``spans`` (start and end in characters, lang).
+
+    The fit is about 1 if the words' trigrams are as usual as in the training texts, and 0 if none of them is
+    known. A text without letters is ``und`` with score and fit 0 and no spans.
+    """
     grams, _, starts, ends, script, text = _words(texts)
     count = len(model.languages)
-    labels = np.zeros(0, np.int64)
+    labels, fit = np.zeros(0, np.int64), np.zeros(len(texts))
     if count and len(starts):
         sums = np.add.reduceat(model.scores[grams], np.stack([starts, ends], 1).ravel())[::2]
         possible = model.written_in[script]
         sums[~possible & possible.any(1)[:, None]] += IMPOSSIBLE
         labels = best_labels(sums - sums.max(1)[:, None], text, penalty)
+        size = ends - starts
+        known = np.bincount(text, sums[np.arange(len(labels)), labels] - size * model.unseen[labels], len(texts))
+        usual = np.bincount(text, size * (model.typical - model.unseen)[labels], len(texts))
+        fit = np.maximum(known, 0) / np.maximum(usual, 1e-9)
     else:
         starts, ends, text = starts[:0], ends[:0], text[:0]
     amount = np.zeros((len(texts), max(count, 1)))
@@ -156,30 +171,32 @@ def identify(model: LanguageModel, texts: list[str], penalty: float = SWITCH_PEN
         [
             pa.array(lang, pa.string()),
             pa.array(amount.max(1) / np.maximum(total, 1)),
+            pa.array(fit),
             pa.ListArray.from_arrays(pa.array(offsets), spans),
         ],
-        ["lang", "score", "spans"],
+        ["lang", "score", "fit", "spans"],
     )
 
 
 def language_of(spark: SparkSession, model: LanguageModel, text: Column | str, penalty: float = SWITCH_PENALTY) -> Column:
-    """:func:`identify` as a column: struct of ``lang``, ``score`` and ``spans``. Null text is ``und``."""
+    """:func:`identify` as a column: struct of ``lang``, ``score``, ``fit`` and ``spans``. Null text is ``und``."""
     shared = spark.sparkContext.broadcast(model)  # its size is fixed by BUCKETS and the number of languages
 
-    @F.arrow_udf("lang string, score double, spans array<struct<start: int, end: int, lang: string>>")
+    @F.arrow_udf("lang string, score double, fit double, spans array<struct<start: int, end: int, lang: string>>")
     def found(column: pa.Array) -> pa.Array:
         return by_slices(column, lambda texts: identify(shared.value, texts, penalty))
 
     return found(text)
 
 
-def keep_identified(
-    docs: DataFrame, text_col: str = "text", lang_col: str = "lang", least_share: float = 0.4
-) -> DataFrame:
-    """``docs`` without the texts whose language cannot be told: those that have no letters, and those of which
-    no language holds ``least_share`` of the letters. The model is trained on the labelled rows of ``docs``."""
+def keep_identified(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", least_fit: float = 0.55) -> DataFrame:
+    """``docs`` without the texts whose language cannot be told: those that have no letters, and those whose
+    words fit the languages of their spans less than ``least_fit``. How many languages a text mixes does not
+    matter. The model is trained on the labelled rows of ``docs``; if they teach nothing, all rows stay."""
     model = train(docs, text_col, lang_col)
+    if not model.written_in.any():
+        return docs
     found = language_of(docs.sparkSession, model, F.col(text_col))
-    told = (F.col("_found.lang") != UNDETERMINED) & (F.col("_found.score") >= least_share)
+    told = (F.col("_found.lang") != UNDETERMINED) & (F.col("_found.fit") >= least_fit)
     packed = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("_row"), found.alias("_found"))
     return packed.where(told).select("_row.*")

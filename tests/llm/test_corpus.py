@@ -205,6 +205,13 @@ def test_languages_on_held_out_texts_and_mixed_spans(spark, nothing):
     odd = spark.createDataFrame([*rows, (None, None, None), (1, "", "aa"), (2, "12", None)], "doc_id long, text string, lang string")
     assert language_spans.keep_identified(odd).count() == len(rows)
     assert language_spans.keep_identified(nothing).count() == 0
+    even = " ".join([text("aa", 30), text("bb", 20), text("gr", 30)])
+    foreign = " ".join("".join(rng.choices(["qux", "vyz", "wop"], k=3)) for _ in range(30))
+    more = spark.createDataFrame([*rows, (900, even, None), (901, foreign, None)], "doc_id long, text string, lang string")
+    assert language_spans.identify(model, [even]).field("score")[0].as_py() < 0.4
+    assert [r["doc_id"] for r in language_spans.keep_identified(more).where("doc_id >= 900").collect()] == [900]
+    unlabelled = more.withColumn("lang", F.lit(None).cast("string"))
+    assert language_spans.keep_identified(unlabelled).count() == len(rows) + 2
 
 
 def test_viterbi_labels_are_the_best(monkeypatch):
