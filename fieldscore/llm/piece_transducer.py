@@ -1,11 +1,10 @@
-"""SentencePiece encoding and decoding as a weighted finite-state transducer.
+"""SentencePiece encoding and decoding by paths through the pieces that match a text.
 
-The normaliser, the pieces and the byte fallback of a model are arcs. Composing them with an input gives a
-lattice over the input's characters, and the tropical-semiring shortest path through it spells the encoding.
-
-In a unigram model an arc weighs its piece's negative log-probability. A byte-pair model allows or forbids
-pieces side by side: a sequence is the encoding exactly if each two neighbours encode to themselves, so arcs
-weigh nothing and a forbidden pair weighs infinity.
+The text is first normalised. In a unigram model each matching piece is an arc over the text's characters that
+weighs its negative log-probability, and the tropical-semiring shortest path spells the encoding. A byte-pair
+model allows or forbids pieces side by side: a sequence is the encoding exactly if each two neighbours encode to
+themselves, and a search that turns back at forbidden pairs finds it. Characters on the path that are no piece
+are then spelled in bytes.
 """
 
 from __future__ import annotations
