@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import gzip
+import hashlib
 import io
 import json
 import struct
@@ -187,16 +188,21 @@ def locate_records(folder: str, packages: DataFrame) -> DataFrame:
 
 def read_records(folder: str, places: DataFrame) -> DataFrame:
     """Read the records at ``places`` by their byte ranges: ``id``, ``url``, ``record_type``, ``payload``,
-    ``payload_bytes`` and ``payload_digest`` (of the full payload, also for revisits) and ``refers_to``."""
+    ``payload_bytes`` and ``payload_digest`` (of the payload as read; a revisit has none and tells those of the full
+    one) and ``refers_to``."""
     names = ["id", "url", "record_type", "payload", "payload_bytes", "payload_digest", "refers_to"]
     types = [pa.string(), pa.string(), pa.string(), pa.binary(), pa.int64(), pa.string(), pa.string()]
 
     def described(page: str | None, data: bytes) -> tuple:
         record = parse_record(gzip.decompress(data))
-        warc, refers = record["warc"], record["warc"].get("warc-refers-to")
+        warc, payload, refers = record["warc"], record["payload"], record["warc"].get("warc-refers-to")
+        if warc["warc-type"] == "revisit":
+            size, digest = int(record["http"]["content-length"]), warc["warc-payload-digest"].removeprefix("sha1:")
+        else:
+            size, digest = len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()
         return (
-            page, warc["warc-target-uri"], warc["warc-type"], record["payload"], int(record["http"]["content-length"]),
-            warc["warc-payload-digest"].removeprefix("sha1:"), refers and refers.removeprefix("<urn:page:")[:-1],
+            page, warc["warc-target-uri"], warc["warc-type"], payload, size, digest,
+            refers and refers.removeprefix("<urn:page:")[:-1],
         )
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -298,6 +298,15 @@ def test_archives_give_back_every_page(spark):
     assert archives.read_records(none[0], archives.locate_records(*none)).count() == 0
 
 
+def test_payloads_are_measured_as_read(spark, tmp_path):
+    page = {"id": 1, "url": "u", "payload": b"hello", "payload_bytes": 9, "payload_digest": "D", "refers_to": None}  # headers made wrong for the test
+    with open(tmp_path / "package.wacz", "wb") as f:
+        archives.write_package(f, iter([page]))
+    packages = spark.createDataFrame([("package.wacz", 1)], "name string, records long")
+    (got,) = archives.read_records(str(tmp_path), archives.locate_records(str(tmp_path), packages)).collect()
+    assert (got["payload_bytes"], got["payload_digest"]) == (5, "VL2MMHO4YXUKFWV63YHTWSBM3GXKSQ2N")
+
+
 def test_directory_in_zip64_form(tmp_path, monkeypatch):
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 10)
     path = tmp_path / "package.zip"
