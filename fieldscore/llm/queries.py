@@ -12,6 +12,7 @@ from fieldscore.llm.decontamination import benchmark_hits, is_contaminated
 from fieldscore.llm.disclosure import KINDS, find_disclosures
 from fieldscore.llm.exact_dedup import exact_duplicates
 from fieldscore.llm.language_spans import language_of, train
+from fieldscore.llm.near_vectors import near_vectors
 from fieldscore.llm.ngram_join import ngram_join
 from fieldscore.llm.piece_transducer import encode_documents
 from fieldscore.llm.quality import classify_quality
@@ -124,3 +125,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of documents that share at least 0.8 of their 5-word sequences, and each document's links."""
     return ngram_join(documents(spark, folder)).select(F.col("id").alias("doc_id"), "class_id", "n_links", "n_texts")
+
+
+def vector_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings of the same label with a cosine of 0.98 or more: each one's links, and the group they lead to."""
+    return near_vectors(spark.read.parquet(f"{folder}/embeddings.parquet")).withColumnRenamed("id", "vec_id")
