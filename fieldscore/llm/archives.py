@@ -28,6 +28,8 @@ RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 END, END64, LOCATOR64, ENTRY = b"PK\x05\x06", b"PK\x06\x06", b"PK\x06\x07", b"PK\x01\x02"
 IN_ZIP64, IN_ZIP64_SHORT = 0xFFFFFFFF, 0xFFFF  # these values say that the ZIP64 fields hold the number
 READ_TOGETHER = 4_000_000  # records within so many bytes of each other are fetched in one read
+MOST_TASKS = 10_000  # that read packages
+SPREAD = 16  # tasks that share the pages of one payload
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -131,8 +133,9 @@ def write_archives(
     """Archive every page; the folder of the packages and their list (``name``, ``records``).
 
     Of pages with equal payloads of at least ``least_bytes``, the one with the largest id is written in full and
-    the others revisit it; null ids rank lowest. A null payload is empty. Each attempt of a task writes a
-    package of its own, and the list names those of the attempts that counted.
+    the others revisit it. Of rows that share that id too, it is the one with the first URL. Null ids rank lowest, and
+    nothing revisits a page without an id. A null payload is empty. Each attempt of a task writes a package of its own,
+    and the list names those of the attempts that counted.
     """
     folder = new_folder(pages.sparkSession, "archives")
     payload = F.coalesce(F.col(html_col).cast("binary"), F.lit(b""))
@@ -143,7 +146,7 @@ def write_archives(
         .groupBy("sha1")
         .agg(F.max("id").alias("kept_id"), F.count("*").alias("pages"))
         .where("pages > 1")
-        .select("sha1", "kept_id")
+        .select("sha1", "kept_id", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,8 +159,11 @@ def write_archives(
             count = write_package(sink, digested)
         yield pa.RecordBatch.from_pylist([{"name": name, "records": count}])
 
-    refers = F.when(F.col("kept_id") != F.coalesce("id", F.col("kept_id") - 1), F.col("kept_id"))
-    marked = read.join(repeated, "sha1", "left").withColumn("refers_to", refers).drop("kept_id")
+    # Rows with the same id share a part, so that one of them can be chosen there.
+    dealt = read.withColumn("part", F.pmod(F.hash("id"), F.lit(SPREAD))).join(repeated, ["sha1", "part"], "left")
+    nth = F.expr("row_number() over (partition by sha1, part, id order by url)")
+    kept = F.col("id").eqNullSafe(F.col("kept_id")) & (nth == 1)
+    marked = dealt.withColumn("refers_to", F.when(~kept, F.col("kept_id"))).drop("kept_id", "part")
     return folder, saved(marked.mapInArrow(write, "name string, records long").where("records > 0"), "archive-list")
 
 
@@ -183,7 +189,8 @@ def locate_records(folder: str, packages: DataFrame) -> DataFrame:
                     ["name", "id", "offset", "length"],
                 )
 
-    return packages.select("name").repartition("name").mapInArrow(locate, "name string, id string, offset long, length long")
+    files = packages.select("name").repartition(max(1, min(MOST_TASKS, packages.count())), "name")  # a number, or tiny rows share a task
+    return files.mapInArrow(locate, "name string, id string, offset long, length long")
 
 
 def read_records(folder: str, places: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,10 +31,10 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-TERM = re.compile(r"[^\W\d_]{3,}")
+TERM = regex.compile(r"\p{L}{3,}")
 
 CONTEXT = 10  # words on each side of an entity that count as its context
-LEAST_DOCUMENTS = 3  # in which term and entity stand together, for the estimate to count
+LEAST_DOCUMENTS = 3  # with term and entity side by side; with fewer, chance would look like disclosure
 GENERALISE, REMOVE = 0.8, 0.95  # share of the entity's information that a term may reveal
 SLOTS = 1 << 22  # size of the filter that spares counting words which are in no context
 
@@ -147,14 +148,14 @@ def documents_with(texts: DataFrame, hashes: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "hash long, documents long").groupBy("hash").agg(F.sum("documents").alias("documents"))
 
 
-def revealing_terms(near: DataFrame, texts: DataFrame, documents: int) -> DataFrame:
+def revealing_terms(near: DataFrame, texts: DataFrame, documents: int, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
     """Pairs of ``entity`` and ``term`` whose disclosure reaches ``GENERALISE``, with that ``disclosure``.
 
     ``near`` has a row for each term in an entity's context in each document (``row``). An entity found in
     every document carries no information, so nothing reveals it.
     """
     together = near.select("row", "entity", "term").distinct()
-    pairs = together.groupBy("entity", "term").agg(F.count("*").alias("both")).where(F.col("both") >= LEAST_DOCUMENTS)
+    pairs = together.groupBy("entity", "term").agg(F.count("*").alias("both")).where(F.col("both") >= least_documents)
     alone = together.select("row", "entity").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
     pairs = saved(pairs.join(alone, "entity").withColumn("hash", F.arrow_udf(_hash, "long")("term")), "entity-terms")
     known = pairs.join(documents_with(texts, pairs), "hash")
@@ -188,12 +189,15 @@ def places_of(hashes: DataFrame, found: DataFrame) -> DataFrame:
     return found.mapInArrow(find, "row long, term string, places array<struct<start: int, end: int>>")
 
 
-def find_disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def find_disclosures(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_documents: int = LEAST_DOCUMENTS
+) -> DataFrame:
     """Spans of personal data and of the terms that reveal it, for every document.
 
     One row per input row: ``id``; ``spans``, personal data by kind (in the order of ``KINDS``) and start;
     ``terms``, spans of kind ``generalise`` or ``remove`` by start; ``_key`` and ``_key2``. Positions count
-    characters, the end is exclusive. Null text counts as empty. An empty table gives an empty result. Other
+    characters, the end is exclusive. A term reveals an entity only if they stand side by side in at least
+    ``least_documents`` documents. Null text counts as empty. An empty table gives an empty result. Other
     columns are ignored.
     """
     read = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *row_key(id_col, text_col))
@@ -203,7 +207,7 @@ def find_disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     with_data = F.when(F.size("found.spans") > 0, F.col("text"))  # other texts are not read again
     found = saved(searched.withColumn("text", with_data), "personal-data")
     near = found.select("row", F.explode("found.contexts").alias("near")).select("row", "near.*")
-    revealing = revealing_terms(near, read.select("text"), found.count()).select("entity", "term", "hash", "disclosure")
+    revealing = revealing_terms(near, read.select("text"), found.count(), least_documents).select("entity", "term", "hash", "disclosure")
     revealing = saved(revealing, "revealing-terms")
     places = places_of(revealing, found.where("text is not null").select("row", "text", "found.spans"))
     kind = F.when(F.max("disclosure") >= REMOVE, "remove").otherwise("generalise")

@@ -26,6 +26,7 @@ CELL_ROWS = 2048  # rows that a cell has on average
 PIECE_ROWS = 8192  # rows read together from a large cell
 MOST_CODES = 256  # codes of each half; with the cells, their number stays bounded
 KEPT_BYTES = 64_000_000  # pieces of cells that a searching task keeps
+TASK_ANCHORS, MOST_TASKS = 32, 10_000  # anchors that a task searches for, unless that takes too many tasks
 EXACT = 2.0**53  # doubles hold all integers below this
 
 
@@ -149,7 +150,7 @@ def build_index(rows: DataFrame, size: int) -> MultiIndex:
                         at += len(data)
 
     typed = "id long, label long, vector array<long>, first int, second int"
-    cells = rows.mapInArrow(coded, typed).repartitionByRange("first", "second", "id").sortWithinPartitions("first", "second", "id")
+    cells = rows.select("id", "label", "vector").mapInArrow(coded, typed).repartitionByRange("first", "second", "id").sortWithinPartitions("first", "second", "id")
     places = "first long, second long, name string, at long, rows long, first_radius double, second_radius double"
     return MultiIndex(folder, codes, saved(cells.mapInArrow(write, places), "multi-index-cells").toArrow().to_pylist())
 
@@ -207,7 +208,8 @@ def mine_hard_negatives(
             if out:
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out), types)], names)
 
-    chosen = read.where("anchor").select("id", "label", "vector").repartition("id")
+    chosen = read.where("anchor").select("id", "label", "vector")
+    chosen = chosen.repartition(min(MOST_TASKS, chosen.count() // TASK_ANCHORS + 1), "id")
     return chosen.mapInArrow(
         mine, "anchor_id long, positive_id long, rank int, negative_id long, positive_score long, negative_score long"
     )

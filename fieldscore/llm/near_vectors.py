@@ -25,6 +25,7 @@ from fieldscore.llm.vectors import as_doubles, centres, matrix, nearest_centre,
 
 BLOCK_POINTS = 2048  # points in one tree: what a task holds twice
 MOST_CENTRES = 1024  # centres by which points are sorted; they never change a result
+TASK_PAIRS, MOST_TASKS = 16, 10_000  # pairs of blocks that a task compares, unless that takes too many tasks
 SPREAD = 32  # tasks that share the comparisons of one group's or one block's summaries
 
 
@@ -106,7 +107,7 @@ def _links(blocks: DataFrame, folder: str, least: float) -> DataFrame:
     apart = F.sqrt(F.greatest(F.lit(0.0), 2 - 2 * dot))
     near = apart <= F.col("a_reach") + F.col("b_reach") + float(distance(least)) + ROUNDING
     places = [f"{side}_{c}" for side in "ab" for c in ("name", "at", "length")]
-    pairs = ours.join(theirs, ["group", "part"]).where(near).select(*places)
+    pairs = saved(ours.join(theirs, ["group", "part"]).where(near).select(*places), "vector-block-pairs")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = open_store(folder)
@@ -146,7 +147,8 @@ def _links(blocks: DataFrame, folder: str, least: float) -> DataFrame:
         if held:
             yield counted()
 
-    dealt = pairs.repartition("a_name", "a_at", F.pmod(F.hash("b_name", "b_at"), F.lit(SPREAD)))
+    tasks = min(MOST_TASKS, pairs.count() // TASK_PAIRS + 1)
+    dealt = pairs.repartition(tasks, "a_name", "a_at", F.pmod(F.hash("b_name", "b_at"), F.lit(SPREAD)))
     return saved(dealt.sortWithinPartitions("a_name", "a_at").mapInArrow(compare, "a long, b long, links long"), "vector-links")
 
 

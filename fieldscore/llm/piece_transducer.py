@@ -196,12 +196,17 @@ def transducer(path: str) -> PieceTransducer:
         return PieceTransducer(f.read())
 
 
-def encode_documents(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_documents(
+    docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text", keep_words: bool = True
+) -> DataFrame:
     """Encode every text with the model file at the path ``model``, which every executor has.
 
     One row per input row: ``id``, ``pieces`` (array of token ids) and ``restored``, whether decoding them
     gives the text back. It does for all texts but those that hold the space mark ``▁`` itself, or that the
     model's normaliser rewrites. Null text counts as empty and has no pieces. Other columns are ignored.
+
+    Workers keep the words that they have encoded for their next task. Without ``keep_words`` they forget them after
+    each task, which takes longer but leaves the memory to the jobs that follow.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,6 +218,10 @@ def encode_documents(docs: DataFrame, model: str, id_col: str = "doc_id", text_c
             offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
             yield pa.RecordBatch.from_arrays([batch.column("id"), lists, pa.array(restored)], ["id", "pieces", "restored"])
+        if not keep_words:
+            pieces.words.forget()
+            pieces.pairs.clear()
+            pieces.edges.clear()
 
     kind = docs.schema[id_col].dataType.simpleString()
     named = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

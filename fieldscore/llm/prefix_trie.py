@@ -148,15 +148,15 @@ def prefix_trie(
     order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_first("turn"), "own", "own2")
     so_far = order.rowsBetween(Window.unboundedPreceding, 0)
     placed = read.withColumn("depth", F.row_number().over(order).cast("long"))
-    placed = placed.withColumns({c: F.xxhash64("depth", c) for c in ("own", "own2")})
+    placed = placed.withColumns({"step": F.xxhash64("depth", "own"), "step2": F.xxhash64("depth", "own2")})
     hashed = placed.select(
-        "conv_id", "depth", "size", "own", "own2",
-        F.bit_xor("own").over(so_far).alias("key"),
-        F.bit_xor("own2").over(so_far).alias("key2"),
+        "conv_id", "depth", "size", "step", "step2",
+        F.bit_xor("step").over(so_far).alias("key"),
+        F.bit_xor("step2").over(so_far).alias("key2"),
         F.lead("depth").over(order).isNull().alias("ends"),
     )
     paths = saved(
-        hashed.select("conv_id", *NODE, "size", "ends", F.expr("key ^ own").alias("up"), F.expr("key2 ^ own2").alias("up2")), "trie-paths"
+        hashed.select("conv_id", *NODE, "size", "ends", F.expr("key ^ step").alias("up"), F.expr("key2 ^ step2").alias("up2")), "trie-paths"
     )
     root = {"depth": F.lit(0).cast("long"), **{c: F.lit(0).cast("long") for c in ("key", "key2", "size", "up", "up2")}}
     members = paths.where("depth = 1").select("conv_id", F.lit(False).alias("ends"))

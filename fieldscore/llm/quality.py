@@ -59,6 +59,9 @@ def votes(texts: list[str]) -> np.ndarray:
     return np.stack([*(-faults[h].astype(np.int32) for h in HEURISTICS[:-1]), prose.astype(np.int32)], 1)
 
 
+GUESS_VOTES = 10_000  # weight of the first guess at a heuristic's accuracy
+
+
 @dataclasses.dataclass(frozen=True)
 class LabelModel:
     """``accuracy[heuristic, 0]`` is how often its votes for bad are right, ``[.., 1]`` its votes for good."""
@@ -74,8 +77,8 @@ class LabelModel:
 def fit_labellers(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> LabelModel:
     """Expectation-maximisation over voting patterns.
 
-    Texts are bad in different ways, so a fault is often found by one heuristic alone, about which the votes say
-    nothing. The first guess at the accuracies therefore counts as much as the votes do.
+    Texts are bad in different ways, so a fault is often found by one heuristic alone, about which few votes say
+    little. The first guess at the accuracies therefore counts as ``GUESS_VOTES`` votes more.
     """
     cast = np.stack([patterns < 0, patterns > 0], 2) * counts[:, None, None]
     guess = np.tile([0.95, 0.9], (patterns.shape[1], 1))
@@ -83,7 +86,7 @@ def fit_labellers(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -
     for _ in range(rounds):
         good = model.posterior(patterns)
         right = np.einsum("phs,ps->hs", cast, np.stack([1 - good, good], 1))
-        last, model = model, LabelModel((right / np.maximum(cast.sum(0), 1) + guess) / 2)
+        last, model = model, LabelModel((right + guess * GUESS_VOTES) / (cast.sum(0) + GUESS_VOTES))
         if np.abs(model.accuracy - last.accuracy).max() < 1e-6:
             break
     return model

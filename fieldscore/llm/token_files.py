@@ -29,6 +29,7 @@ from fieldscore.llm.storage import new_folder, open_store, saved, slices, texts_
 from fieldscore.llm.word_cache import WORD_START, WordMemory
 
 FILES = "part int, name string, docs bigint, ids bigint, bytes_per_id int"
+MOST_TASKS = 10_000  # that read a store back
 NO_ID = np.iinfo(np.int64).min  # stands for a null document id
 
 
@@ -39,7 +40,6 @@ class BytePairEncoder:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         small = tokenizer.get_vocab_size() <= 1 << 16
         self.dtype = np.dtype("<u2" if small else "<u4")
 
@@ -47,8 +47,8 @@ class BytePairEncoder:
             found = tokenizer.encode_batch_fast(words, add_special_tokens=False)
             return (array("H" if small else "I", e.ids).tobytes() for e in found)
 
-        self.first = WordMemory(encode, 100_000)  # a text's first word has no space before it
-        self.later = WordMemory(lambda words: encode([" " + w for w in words]), 800_000)
+        self.first = WordMemory(encode, 20_000_000)  # a text's first word has no space before it
+        self.later = WordMemory(lambda words: encode([" " + w for w in words]), 160_000_000)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text."""
@@ -134,4 +134,5 @@ def read_token_index(spark: SparkSession, folder: str, manifest: DataFrame) -> D
                 columns = [keys, pa.array(starts + f["base_ids"]), pa.array(ends - starts), pa.array(crc, pa.int64())]
                 yield pa.RecordBatch.from_arrays(columns, names=["id", "start", "n_tokens", "ids_crc32"])
 
-    return manifest.repartition("name").mapInArrow(read, "id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+    files = manifest.repartition(max(1, min(MOST_TASKS, manifest.count())), "name")  # a number, or tiny rows share a task
+    return files.mapInArrow(read, "id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")

@@ -14,7 +14,7 @@ from pyarrow import fs
 from pyspark.sql import functions as F
 
 from fieldscore.llm import archives, decontamination, disclosure, exact_dedup, language_spans, ngram_join, quality
-from fieldscore.llm import sharding, token_files
+from fieldscore.llm import sharding, token_files, word_cache
 from fieldscore.llm.components import components
 from fieldscore.llm.piece_transducer import PieceTransducer, encode_documents, transducer
 
@@ -114,16 +114,17 @@ def test_shards_are_balanced_and_gapless(spark, nothing):
 def test_token_files_hold_what_the_library_encodes(spark, docs, nothing):
     from tokenizers import Tokenizer
 
-    odd = [(100, "  two  spaces\n \nand\ttabs é漢😀<|endoftext|> it's 12 x² \x1c end "), (101, " "), (102, "\n\n a")]
+    odd = [(100, "  two  spaces\n \nand\ttabs é漢😀<|endoftext|> it's 12 x² \x1c end "), (103, "<|endoftext|> a<|endoftext|> b <|endoftext|>"), (101, " "), (102, "\n\n a")]
     table = docs.where("doc_id is not null").dropDuplicates(["doc_id"]).select("doc_id", "text").union(spark.createDataFrame(odd))
     store, manifest = token_files.write_token_files(table, VOCABULARY, 2)
     got = token_files.read_token_index(spark, store, manifest).orderBy("id").collect()
     tokenizer, start = Tokenizer.from_file(VOCABULARY), 0
-    tokenizer.encode_special_tokens = True
     for r, (doc_id, text) in zip(got, table.orderBy("doc_id").collect(), strict=True):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
         assert tuple(r) == (doc_id, start, len(ids), zlib.crc32(ids.tobytes()))
         start += len(ids)
+    more = manifest.union(manifest).union(manifest)
+    assert token_files.read_token_index(spark, store, more).rdd.getNumPartitions() == more.count() >= 3
     assert token_files.read_token_index(spark, *token_files.write_token_files(nothing, VOCABULARY, 2)).count() == 0
 
 
@@ -247,6 +248,7 @@ def test_personal_data_matches_the_plain_patterns():
 
 
 def test_words_inside_entities_are_never_context():
+    assert not disclosure.free_terms("ab² 12½", []) and disclosure.free_terms("zorblat²", []) == [(0, 7)]
     for count in (1, 49, 50, 400):
         listed = ", ".join(f"jane.doe{k}@example.com" for k in range(count))  # invented addresses
         text = f"zorblat keeps {listed} and others"
@@ -284,6 +286,26 @@ def test_quality_is_learned_from_the_votes(spark, nothing):
     assert quality.classify_quality(nothing).count() == 0
 
 
+def test_a_wrong_heuristic_is_found_out_by_the_votes():
+    rng = np.random.default_rng(1)
+    good = rng.random(4000) < 0.5  # a made-up corpus: four heuristics are right nine times in ten, the last one seldom
+    right = rng.random((4000, 5)) < [0.9, 0.9, 0.9, 0.9, 0.1]
+    patterns, counts = np.unique(np.where(right == good[:, None], 1, -1), axis=0, return_counts=True)
+    accuracy = quality.fit_labellers(patterns, counts * 1000).accuracy
+    assert (accuracy[:4] > 0.85).all() and (accuracy[4] < 0.2).all()
+
+
+def test_words_that_fill_the_memory_are_forgotten():
+    memory = word_cache.WordMemory(lambda words: [w.encode() for w in words], 1_000_000)
+    for k in range(300):  # long texts without spaces count as words
+        batch = {f"{k}-{j}" + "漢" * 2000 for j in range(10)}
+        memory.learn(batch)
+        assert all(memory[w] == w.encode() for w in batch)
+    assert len(memory) + len(memory.older) < 300
+    memory.forget()
+    assert not memory and not memory.older
+
+
 def test_archives_give_back_every_page(spark):
     pages = [(1, "http://a.example/é\n", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "u", None), (4, "u", ""), (None, "u", "<p>é</p>"), (5, "u", "x" * 300_000)]
     table = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3)
@@ -298,6 +320,18 @@ def test_archives_give_back_every_page(spark):
     assert archives.read_records(none[0], archives.locate_records(*none)).count() == 0
 
 
+def test_one_of_several_equal_rows_is_the_response(spark):
+    pages = [(7, "b", "same"), (7, "a", "same"), (7, "a", "same"), (3, "u", "same"), (7, "a", "other")]
+    table = spark.createDataFrame(pages, "page_id int, url string, html string").repartition(4)
+    store, packages = archives.write_archives(table)
+    places = archives.locate_records(store, packages)
+    more = packages.union(packages).union(packages)
+    assert archives.locate_records(store, more).rdd.getNumPartitions() == more.count() >= 3
+    got = archives.read_records(store, places).select("id", "record_type", "refers_to", "payload_bytes").collect()
+    assert sorted(map(tuple, got), key=str) == sorted(
+        [("7", "response", None, 4), *[("7", "revisit", "7", 4)] * 2, ("3", "revisit", "7", 4), ("7", "response", None, 5)], key=str)
+
+
 def test_payloads_are_measured_as_read(spark, tmp_path):
     page = {"id": 1, "url": "u", "payload": b"hello", "payload_bytes": 9, "payload_digest": "D", "refers_to": None}  # headers made wrong for the test
     with open(tmp_path / "package.wacz", "wb") as f:
