@@ -39,7 +39,8 @@ def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn what is left into token ids."""
-    return encode_documents(docs, tokenizer_file("piece_bpe_32k.model")).withColumnRenamed("id", "doc_id")
+    pieces = encode_documents(docs, tokenizer_file("piece_bpe_32k.model"), keep_words=False)
+    return pieces.withColumnRenamed("id", "doc_id")
 
 
 STAGES = [
