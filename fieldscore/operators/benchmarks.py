@@ -179,7 +179,7 @@ def value_bin(units: Column, exact_below: int = 1024, per_doubling: int = 64) ->
     return F.when(units < 0, -b - F.lit(1.0)).otherwise(b).cast("long")
 
 
-def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, qs: Sequence[float], digits: int = 1) -> DataFrame:
+def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, qs: Sequence[float], digits: int | None = 1) -> DataFrame:
     """Exact interpolated percentiles per group with memory bounded per task.
 
     Spark's ``percentile`` keeps one count per distinct value of a group in one
@@ -192,11 +192,10 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, qs: Sequence
     the exact value. Interpolation follows Spark's ``percentile``: at position
     q (n - 1), between the values at its floor and ceiling ranks.
 
-    Returns keys and ``q<i>`` columns in units.
+    Returns keys and ``q<i>`` columns in units; with ``digits`` None, values are taken as they are.
     """
     keys = list(keys)
-    scale = float(10 ** digits)
-    u = F.rint(F.col(value) * F.lit(scale))
+    u = F.col(value) if digits is None else F.rint(F.col(value) * F.lit(float(10 ** digits)))
     base = df.select(*keys, u.alias("_u")).filter(F.col("_u").isNotNull()).withColumn("_bin", value_bin(F.col("_u")))
     per_bin = base.groupBy(*keys, "_bin").agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy(*keys).orderBy("_bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -257,13 +256,14 @@ def metric_inputs(df: DataFrame, cohort: Sequence[str], specs: Sequence[tuple])
 
 
 def metric_quantiles(narrow: DataFrame, cohort: Sequence[str], specs: Sequence[tuple]) -> DataFrame:
-    """Exact cohort 75th percentiles of every metric of ``metric_inputs``, one row per cohort.
+    """Exact cohort 75th percentiles of every metric, one row per cohort.
 
     All metrics go through one ``exact_quantiles`` pass, keyed by (cohort,
     metric) over the metrics turned long.
     """
     cohort = list(cohort)
     srcs = [spec[0] for spec in specs]
+    narrow = narrow.select(*cohort, *[F.col(s).cast("double").alias(s) for s in srcs])
     cohorts = narrow.select(*cohort).distinct()
     long = narrow.unpivot(cohort, srcs, "_metric", "_v")
     q = exact_quantiles(long, cohort + ["_metric"], "_v", [0.75])
@@ -466,6 +466,37 @@ def practice_gaps(df: DataFrame, cohort: Sequence[str], card: Scorecard) -> Data
         *cohort, "_q.question", "n_respondents", "_q.n_zero", "_q.score_avg", "_q.points_lost")
 
 
+def practice_adoption(df: DataFrame, id_col: str, card: Scorecard, first: str = "Baseline", second: str = "Midline") -> DataFrame:
+    """What became of each practice between two phases, per project and question.
+
+    Needs the answer scores; a missing one counts as 0. Respondents count once, with the mean of several interviews of
+    one phase, and only if both phases have one. Nothing is rounded, so the points add up to the change in total score.
+    """
+    questions = [(x, c.weight * x.weight) for c in card.categories for x in c.questions]
+    phase, means = F.col("phase_pl"), []
+    for x, _ in questions:
+        got = F.coalesce(F.col(x.sc), F.lit(0.0))
+        means += [F.avg(F.when(phase == p, got)).alias(f"{x.stem}_{k}") for k, p in enumerate((first, second))]
+    both = (
+        df.where(F.col(id_col).isNotNull() & phase.isin(first, second))
+        .groupBy("project", id_col)
+        .agg(F.count_distinct("phase_pl").alias("phases"), *means)
+        .where("phases = 2")
+    )
+    aggs, rows = [F.count("*").alias("n_respondents")], []
+    for x, points in questions:
+        before, after = f"{x.stem}_0", f"{x.stem}_1"
+        rise = F.col(after) - F.col(before)
+        aggs += [F.count_if(rise > 1e-9).alias(f"{x.stem}_up"), F.count_if(rise < -1e-9).alias(f"{x.stem}_down")]
+        aggs += [F.avg(before).alias(before), F.avg(after).alias(after)]
+        rows.append(F.struct(
+            F.lit(x.stem).alias("question"), "n_respondents", F.col(f"{x.stem}_up").alias("n_improved"),
+            F.col(f"{x.stem}_down").alias("n_worsened"), F.col(before).alias("baseline_avg"), F.col(after).alias("midline_avg"),
+            (F.lit(points) * (F.col(after) - F.col(before))).alias("points_change"),
+        ))
+    return both.groupBy("project").agg(*aggs).select("project", F.inline(F.array(*rows)))
+
+
 def column_gaps(df: DataFrame) -> DataFrame:
     """Each column of a table with the table's row count and the column's number of nulls."""
     counts = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count(c).alias(c) for c in df.columns])

@@ -1,11 +1,17 @@
-"""Checks on how interviews were held: overlapping interviews and cohort names spelled in several ways."""
+"""Checks on how interviews were held and typed: overlaps, copies, wrong amounts, and cohort names in several spellings."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldscore.functions.expr import EXPORT_TIME_FORMAT
+from fieldscore.operators.benchmarks import attach, exact_quantiles
+from fieldscore.sources.io import stored
 
 
 def export_time(c: str) -> Column:
@@ -73,3 +79,66 @@ def cohort_spellings(counts: DataFrame, cohort: list[str], sizes: list[str]) ->
     })
     return df.where("_spellings > 1").select(
         *cohort, *sizes, *[F.col(f"_main.{c}").alias(f"main_{c}") for c in cohort])
+
+
+def suspect_amounts(df: DataFrame, key: str, cohort: Sequence[str], amounts: Sequence[str], times: float = 100.0) -> DataFrame:
+    """Amounts of at least ``times`` their cohort's median, which look typed with too many zeros.
+
+    0 and null mean no data. Each comes with the cohort's mean of signed amounts, with and without the suspect ones.
+    """
+    group = [*cohort, "amount_column"]
+    long = df.select(key, *cohort, *amounts).unpivot([key, *cohort], list(amounts), "amount_column", "amount")
+    long = stored(long.where("amount != 0").withColumn("size", F.abs("amount")), "amounts")
+    medians = exact_quantiles(long, group, "size", [0.5], digits=None).withColumnRenamed("q0", "cohort_median")
+    marked = attach(long, medians, group).withColumn("suspect", F.col("size") >= F.col("cohort_median") * times)
+    means = marked.groupBy(*group).agg(
+        F.avg("amount").alias("cohort_avg"), F.avg(F.when(~F.col("suspect"), F.col("amount"))).alias("cohort_avg_without")
+    )
+    return attach(marked.where("suspect"), means, group).select(
+        key, "amount_column", *cohort, "amount", "cohort_median", "cohort_avg", "cohort_avg_without"
+    )
+
+
+MISSING = -1e308  # stands for a missing answer, so that two of them agree
+COMPARED_TOGETHER = 2000  # interviews on each side of one comparison
+
+
+def copied_interviews(df: DataFrame, key: str, interviewer: Sequence[str], answers: Sequence[str]) -> DataFrame:
+    """For each interview the one by the same interviewer that agrees with it on most of ``answers``.
+
+    Two missing answers agree; of equally similar interviews the one with the smallest key counts. Interviewers with very
+    many interviews are split into blocks, and each pair of blocks is compared in a task of its own.
+    """
+    interviewer, size = list(interviewer), len(answers)
+    answer = F.array(*[F.coalesce(F.col(c), F.lit(MISSING)) for c in answers])
+    rows = df.dropna(subset=interviewer).select(key, *interviewer, answer.alias("answers"))
+    blocks = rows.groupBy(*interviewer).agg(F.ceil(F.count("*") / COMPARED_TOGETHER).cast("int").alias("blocks"), F.count("*").alias("n"))
+    rows = rows.join(blocks.where("n > 1").drop("n"), interviewer).withColumn("own", F.pmod(F.hash(key), "blocks"))
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    columns = [key, *interviewer, "answers", "mine", "block", "other"]
+    ours = rows.withColumn("mine", F.lit(True)).withColumn("block", F.col("own")).withColumn("other", every)
+    theirs = rows.withColumn("mine", F.lit(False)).withColumn("other", F.col("own")).withColumn("block", every)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches)
+        values = table.column("answers").combine_chunks().flatten().to_numpy().reshape(-1, size)
+        keys, mine = np.array(table.column(key).to_pylist(), object), table.column("mine").to_numpy()
+        order = np.argsort(keys[~mine], kind="stable")  # by code point, so that the first best is the smallest
+        other_keys, other_values = keys[~mine][order], values[~mine][order]
+        found = []
+        for own, answers_given in zip(keys[mine], values[mine]):
+            same = np.where(other_keys == own, -1, (other_values == answers_given).sum(1))
+            if len(same) and same.max() >= 0:
+                found.append((own, other_keys[same.argmax()], int(same.max())))
+        yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*found) if found else ([], [], []), TYPES)], [key, "closest_key", "n_same"])
+
+    pairs = ours.select(columns).unionByName(theirs.select(columns)).groupBy(*interviewer, "block", "other")
+    found = pairs.applyInArrow(compare, f"{key} string, closest_key string, n_same long")
+    most = found.groupBy(key).agg(F.max("n_same").alias("n_same"))
+    closest = found.join(most, [key, "n_same"]).groupBy(key, "n_same").agg(F.min("closest_key").alias("closest_key"))
+    return df.select(key, *interviewer).join(closest, key).select(
+        key, *interviewer, "closest_key", "n_same", (F.col("n_same") / size).alias("share")
+    )
+
+
+TYPES = (pa.string(), pa.string(), pa.int64())

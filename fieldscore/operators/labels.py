@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -138,7 +138,11 @@ def yes_no_labels_long(df: DataFrame, id_col: str, classes: dict[str, set[str]],
                        dont_know: dict[str, str]) -> DataFrame:
     """One row per (respondent, yes/no variable) with the answer and its label."""
     y, y99 = yes_no_variables(df, classes)
-    long = unpivot(df, [id_col], y + y99)
+    return with_yes_no_label(unpivot(df, [id_col], y + y99), y99, dont_know)
+
+
+def with_yes_no_label(long: DataFrame, y99: Sequence[str], dont_know: dict[str, str]) -> DataFrame:
+    """Add the label of each (variable, code); only the variables ``y99`` know the code 99."""
     code = F.col("code")
     unknown = F.lit("I don't know")
     for v, text in dont_know.items():
@@ -172,6 +176,36 @@ def decode_long(df: DataFrame, id_col: str, variables: Sequence[str], codebook:
                                                               book["label"])
 
 
+def answer_frequencies(df: DataFrame, cohort: Sequence[str], classes: dict[str, set[str]], dont_know: dict[str, str],
+                       codebook: DataFrame, several: str) -> DataFrame:
+    """How many interviews of each cohort gave each answer: ``variable``, ``code``, ``label``, ``n`` and ``share``.
+
+    Answers are counted before they are labelled, so labels meet one row per answer, not one per interview. The text
+    column ``several`` holds any number of codes separated by white space; an interview counts once under each of them,
+    or under null if it has none. ``share`` is among the cohort's interviews that answered the question.
+    """
+    cohort = list(cohort)
+    y, y99 = yes_no_variables(df, classes)
+    decoded = decoded_variables(df, classes)
+    given = F.when(F.col("code").isNotNull(), F.col("n"))
+    counts = unpivot(df, cohort, [*y, *y99, *decoded]).groupBy(*cohort, "variable", "code").agg(F.count("*").alias("n"))
+    counts = counts.withColumn("answered", F.sum(given).over(Window.partitionBy(*cohort, "variable")))
+
+    numbers = F.transform(F.split(F.coalesce(F.col(several), F.lit("")), r"\s+"), lambda t: t.try_cast("double"))
+    codes = df.select(*cohort, F.array_distinct(F.filter(numbers, lambda x: x.isNotNull() & ~F.isnan(x))).alias("codes"))
+    chosen = codes.select(*cohort, F.lit(several).alias("variable"), F.explode_outer("codes").alias("code"))
+    answered = codes.groupBy(*cohort).agg(F.count_if(F.size("codes") > 0).alias("answered"))
+    chosen = chosen.groupBy(*cohort, "variable", "code").agg(F.count("*").alias("n")).join(answered, cohort)
+
+    book = clean_codebook(codebook)
+    coded = counts.where(F.col("variable").isin(decoded)).unionByName(chosen)
+    same = (coded["variable"] == book["variable"]) & coded["code"].eqNullSafe(book["value"])
+    labelled = coded.join(book, same, "left").select(*[coded[c] for c in coded.columns], book["label"])
+    both = with_yes_no_label(counts.where(F.col("variable").isin([*y, *y99])), y99, dont_know).unionByName(labelled)
+    share = F.when(F.col("code").isNotNull(), F.col("n") / F.col("answered"))
+    return both.select(*cohort, "variable", "code", "label", "n", share.alias("share"))
+
+
 def decode_columns(df: DataFrame, variables: Sequence[str],
                    entries: list[tuple[str, float | None, str | None]]) -> dict[str, Column]:
     """``<variable>_label`` per decoded variable, as a lookup in one projection (no join).

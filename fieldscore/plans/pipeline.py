@@ -8,8 +8,6 @@ grouped aggregate that is broadcast back to the respondents.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +18,7 @@ from fieldscore.operators import labels as L
 from fieldscore.operators import metrics as M
 from fieldscore.operators.scoring import score, score_bands
 from fieldscore.plans.profiles import APP_NAMES, TRUCK_SIZES, Profile
+from fieldscore.sources.io import stored
 from fieldscore.sources.tables import drop_non_consent
 
 LEDGER_FLAG_BOXES = {
@@ -76,7 +75,7 @@ def category_stats(profile: Profile) -> list[tuple[str, str]]:
 
 def cohort_benchmarks(df: DataFrame, profile: Profile) -> DataFrame:
     """Every per-cohort figure of the report: one grouped aggregate plus the exact
-    metric percentiles."""
+    metric percentiles. Both read ``df``, which should be stored."""
     aggs = [F.count(F.lit(1)).alias("n_respondents")]
     aggs += B.score_stat_aggs(category_stats(profile))
     aggs += B.metric_mean_aggs(metric_specs(profile))
@@ -85,8 +84,7 @@ def cohort_benchmarks(df: DataFrame, profile: Profile) -> DataFrame:
     if profile.cohort_truck_label:
         aggs.append(B.any_agg(F.col("ofp_asset_truck") == 1, profile.cohort_truck_label))
     stats = df.groupBy(*profile.cohort).agg(*aggs)
-    narrow = B.metric_inputs(df, profile.cohort, metric_specs(profile))
-    return B.attach(stats, B.metric_quantiles(narrow, profile.cohort, metric_specs(profile)), profile.cohort)
+    return B.attach(stats, B.metric_quantiles(df, profile.cohort, metric_specs(profile)), profile.cohort)
 
 
 def report(raw: DataFrame, codebook: DataFrame, profile: Profile, as_of_year: int) -> DataFrame:
@@ -104,7 +102,8 @@ def report(raw: DataFrame, codebook: DataFrame, profile: Profile, as_of_year: in
     df = C.survey_dates(df)
     df = with_metrics(df, profile, as_of_year)
     df = C.answer_flags(df, FLAG_APPS, LEDGER_FLAG_BOXES[profile.form])
-    df = M.land_and_shed_areas(df, profile)
+    # Statistics, quantiles and the report itself read these rows, which are computed once.
+    df = stored(M.land_and_shed_areas(df, profile), f"{profile.form}-report")
 
     df = B.attach(df, cohort_benchmarks(df, profile), profile.cohort)
     sales = F.nullif(F.col("ofp_valuenearestyear"), F.lit(0.0))
@@ -151,7 +150,3 @@ def final_scores(df: DataFrame, profile: Profile) -> DataFrame:
         title_case(F.col("primary_resp_name_final")).alias("primary_resp_name_final"),
         profile.id_col,
     )
-
-
-def as_of_year_default(run_date: dt.date | None = None) -> int:
-    return (run_date or dt.date.today()).year

@@ -8,6 +8,8 @@ write them under the session's output root and return what they wrote.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +23,13 @@ from fieldscore.operators import review as RV
 from fieldscore.operators import versions as V
 from fieldscore.operators.scoring import apply_skip_logic, score_bands
 from fieldscore.plans import pipeline as P
+from fieldscore.plans.backfill import backfill
 from fieldscore.plans.profiles import FARMER, FARMER_BY_CLIENT, RETAILER, TRUCK_SIZES, Profile
 from fieldscore.sources import io
-from fieldscore.sources.tables import current_rows, drop_non_consent, load_submissions, nan_as_null, read_table
+from fieldscore.sources.releases import Releases
+from fieldscore.sources.tables import current_rows, drop_non_consent, load_submissions, nan_as_null, read_table, table_path
+from fieldscore.streaming.benchmarks import BENCHMARKS, take_in_measures
+from fieldscore.streaming.refresh import refresh_on_export, report_table, score_table, take_in
 
 AS_OF_YEAR = 2024
 KEYS = ["submission_key", "project", "phase_pl"]
@@ -72,6 +78,12 @@ def read_farmer_exports(spark: SparkSession, root: str) -> DataFrame:
     return current_rows(nan_as_null(io.parse_exports(files, schema)))
 
 
+def export_file_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Columns that raw export files lack or have besides, and number columns with text that is no number."""
+    schema = read_table(spark, root, "farmer_submissions").drop("exported_at").schema
+    return io.audit_exports(read_table(spark, root, "farmer_exports"), schema)
+
+
 # ---------------------------------------------------------------- filters and cleaning
 def consenting_submissions(spark: SparkSession, root: str) -> DataFrame:
     """Current interviews that did not refuse consent (missing consent kept)."""
@@ -331,7 +343,100 @@ def practice_gaps(spark: SparkSession, root: str) -> DataFrame:
     return _both(lambda p: B.practice_gaps(_scored(spark, root, p), p.cohort, p.card))
 
 
+def practice_adoption(spark: SparkSession, root: str) -> DataFrame:
+    """Practices that respondents took up or gave up between Baseline and Midline, and what that did to the score."""
+    return _both(lambda p: B.practice_adoption(_scored(spark, root, p), p.id_col, p.card))
+
+
+# ---------------------------------------------------------------- as exports land
+def _taken_in(spark: SparkSession, root: str, profile: Profile, table: str, rows_of=lambda batch: batch) -> DataFrame:
+    """Stream the files of a landed table into releases of all outputs; the scores as released last."""
+    base = io.new_run_dir(spark, f"{table}_refresh")
+    releases = Releases(spark, f"{base}/published", profile.cohort)
+    book = _codebook(spark, root, profile.form)
+
+    def handle(batch: DataFrame) -> None:
+        take_in(releases, rows_of(batch), book, profile, io.run_date_today(), AS_OF_YEAR)
+
+    schema = read_table(spark, root, table).schema
+    refresh_on_export(spark, f"{table_path(root, table)}*", schema, handle, f"{base}/checkpoint")
+    scores = releases.read(score_table(profile))
+    return _final_scores(spark, root, profile).limit(0) if scores is None else scores.select(
+        "submission_key", "project", "phase_pl", *profile.card.category_cols, "total_sc_final", "primary_resp_name_final", profile.id_col
+    )
+
+
+def farmer_refresh_on_export(spark: SparkSession, root: str) -> DataFrame:
+    """Republish all farmer outputs from the landed exports, each file as it comes."""
+    return _taken_in(spark, root, FARMER, "farmer_submissions")
+
+
+def retailer_refresh_on_export(spark: SparkSession, root: str) -> DataFrame:
+    """Republish all retailer outputs from the landed exports, each file as it comes."""
+    return _taken_in(spark, root, RETAILER, "retailer_submissions")
+
+
+def ingest_export_files(spark: SparkSession, root: str) -> DataFrame:
+    """The whole farmer job from the raw export files on, each file as it comes."""
+    schema = read_table(spark, root, "farmer_submissions").schema
+    return _taken_in(spark, root, FARMER, "farmer_exports", lambda files: io.parse_exports(files.select("exported_at", "content"), schema))
+
+
+def refresh_cohort_benchmarks(spark: SparkSession, root: str) -> DataFrame:
+    """Farmer benchmarks per cohort and measure, kept up to date by what each export adds and takes back."""
+    base = io.new_run_dir(spark, "farmer_benchmarks")
+    releases = Releases(spark, f"{base}/published", FARMER.cohort)
+    schema = read_table(spark, root, "farmer_submissions").schema
+
+    def handle(batch: DataFrame) -> None:
+        take_in_measures(releases, batch, FARMER, io.run_date_today(), AS_OF_YEAR)
+
+    refresh_on_export(spark, f"{table_path(root, 'farmer_submissions')}*", schema, handle, f"{base}/checkpoint")
+    found = releases.read(BENCHMARKS)
+    columns = "project string, phase_pl string, measure string, n long, mean double, median double, topq double"
+    return spark.createDataFrame([], columns) if found is None else found.select(
+        "project", "phase_pl", "measure", F.col("n").cast("long"), "mean", "median", "topq"
+    )
+
+
+def backfill_cohort(
+    spark: SparkSession,
+    root: str,
+    project: str = "Upland Coffee Growers",
+    phase: str = "Baseline",
+    day: dt.date = dt.date(2023, 6, 30),
+) -> DataFrame:
+    """All outputs of one project and phase as the run of a past day should have left them; returns the scores."""
+    releases = Releases(spark, f"{io.new_run_dir(spark, 'farmer_backfill')}/published", FARMER.cohort)
+    versions, book = read_table(spark, root, "farmer_submissions"), _codebook(spark, root, "farmer")
+    backfill(releases, versions, book, FARMER, {"project": project, "phase_pl": phase}, day, AS_OF_YEAR)
+    report = releases.read(report_table(FARMER), on=day)
+    beside = report.select("submission_key", "total_sc_categ", "total_sc_avg", "total_sc_final_topq")
+    return releases.read(score_table(FARMER), on=day).join(beside, "submission_key").select(
+        "submission_key", "project", "phase_pl", *FARMER.card.category_cols, "total_sc_final", "primary_resp_name_final", "mfid_key",
+        "total_sc_categ", "total_sc_avg", "total_sc_final_topq",
+    )
+
+
 # ---------------------------------------------------------------- corrections over time
+def published_score_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Each published score with the days on which it stood, stored under the first of them.
+
+    The five categories have the same names for both forms, in scorecard order.
+    """
+    names = ["customer", "tracking", "planning", "risk", "finance"]
+
+    def per_form(p: Profile) -> DataFrame:
+        found = V.score_periods(_versions(spark, root, p), p.card, io.RUN_DATE_ZONE)
+        scores = [F.col(c).alias(n) for c, n in zip(p.card.category_cols, names)]
+        return found.select("submission_key", "valid_from", "valid_to", "project", "phase_pl", *scores, "total_sc_final")
+
+    periods = _both(per_form)
+    path = io.new_run_dir(spark, "score_periods")
+    io.write_by_month(periods, path, "valid_from")
+    return io.read_partitioned(spark, path, periods)
+
+
 def score_history(spark: SparkSession, root: str) -> DataFrame:
     """What every past run date published per cohort, with the corrections known by then."""
     return _both(lambda p: V.score_history(_versions(spark, root, p), p.card, io.RUN_DATE_ZONE))
@@ -439,8 +544,9 @@ def codebook_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def yes_no_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Labels of the answers after the form's skip rule."""
     def per_form(p: Profile) -> DataFrame:
-        df = _consenting(spark, root, p)
+        df = apply_skip_logic(_consenting(spark, root, p), p.card.skip_rules)
         classes = L.variable_classes(L.codebook_for(_codebook(spark, root, p.form), df), p.yes_lists)
         return L.yes_no_labels_long(df, "submission_key", classes, p.dont_know_text)
 
@@ -457,6 +563,16 @@ def decode_labels(spark: SparkSession, root: str) -> DataFrame:
     return _both(per_form)
 
 
+def answer_frequencies(spark: SparkSession, root: str) -> DataFrame:
+    """How many respondents of each cohort gave each answer to each coded question."""
+    def per_form(p: Profile) -> DataFrame:
+        df = apply_skip_logic(_consenting(spark, root, p), p.card.skip_rules)
+        book = L.codebook_for(_codebook(spark, root, p.form), df)
+        return L.answer_frequencies(df, p.cohort, L.variable_classes(book, p.yes_lists), p.dont_know_text, book, "ofp_current_fin")
+
+    return _both(per_form)
+
+
 # ---------------------------------------------------------------- review tables
 def _review(spark, root, profile, name):
     """Write one review table to the validate zone per cohort and run date; return what was written."""
@@ -510,6 +626,27 @@ def overlapping_interviews(spark: SparkSession, root: str) -> DataFrame:
     return _both(lambda p: FW.overlapping_interviews(_rows(spark, root, p), "submission_key", by))
 
 
+def suspect_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly amounts that look typed with too many zeros, and how far they pull the cohort's average."""
+    def per_form(p: Profile) -> DataFrame:
+        amounts = [year for m in p.measures for year in m.years]
+        return FW.suspect_amounts(_consenting(spark, root, p), "submission_key", p.cohort, amounts)
+
+    return _both(per_form)
+
+
+def copied_interviews(spark: SparkSession, root: str) -> DataFrame:
+    """Each interview's most similar one by the same enumerator; near-identical answers are a sign of copying."""
+    about_the_visit = ("duration", "duration_min", "location_latitude", "location_longitude", "location_altitude", "location_accuracy")
+
+    def per_form(p: Profile) -> DataFrame:
+        df = _consenting(spark, root, p)
+        answers = sorted(L.double_columns(df) - set(about_the_visit))
+        return FW.copied_interviews(df, "submission_key", ["project", "phase_pl", "enumerator"], answers)
+
+    return _both(per_form)
+
+
 def cohort_spellings(spark: SparkSession, root: str) -> DataFrame:
     """Cohort names that differ only in case or white space, beside the spelling they were probably meant to have."""
     cohort = ["project", "phase_pl"]

@@ -611,8 +611,11 @@ def _labels(kind: str) -> str:
         book = f"(SELECT {name} AS variable, {lst} AS choice_list, value, {label_col} AS label FROM {form}_codebook)"
         doubles = (f"(SELECT column_name FROM information_schema.columns WHERE table_name = '{table}' "
                    f"AND data_type = 'DOUBLE')")
+        skip = ("(SELECT * REPLACE (CASE WHEN pp_goals = 0 THEN 0 ELSE pp_ap END AS pp_ap, "
+                "CASE WHEN pp_goals = 0 THEN 0 ELSE pp_written END AS pp_written) FROM con)")
+        answers = skip if (form, kind) == ("retailer", "yesno") else "con"
         long = ("num AS (SELECT submission_key, "
-                "TRY_CAST(COLUMNS(* EXCLUDE (submission_key, exported_at)) AS DOUBLE) FROM con),\n"
+                f"TRY_CAST(COLUMNS(* EXCLUDE (submission_key, exported_at)) AS DOUBLE) FROM {answers}),\n"
                 "allv AS (SELECT * FROM num UNPIVOT INCLUDE NULLS "
                 "(code FOR variable IN (COLUMNS(* EXCLUDE (submission_key))))),\n"
                 "long AS (SELECT * FROM allv WHERE variable IN (SELECT variable FROM vars))")

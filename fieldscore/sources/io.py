@@ -25,9 +25,9 @@ from collections.abc import Iterator, Sequence
 from zoneinfo import ZoneInfo
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from fieldscore.operators.labels import normalise_codebook
 from fieldscore.sources.tables import SUBMISSION_KEY
@@ -102,6 +102,14 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(output_root(spark), name, uuid.uuid4().hex)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` into the shared folder and read it back, so that several later steps neither compute it again nor
+    depend on the executors that did."""
+    path = os.path.join(shared_dir(df.sparkSession), "stages", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _publications(spark: SparkSession) -> str:
     return os.path.join(output_root(spark), "publications")
 
@@ -131,26 +139,23 @@ def latest_published(spark: SparkSession, name: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- sources
-def parse_exports(files: DataFrame, schema: StructType, key: str = SUBMISSION_KEY) -> DataFrame:
-    """Interviews from export files, given one whole CSV file per row in ``content``.
+def export_texts(files: DataFrame, schema: StructType, key: str | None = SUBMISSION_KEY) -> DataFrame:
+    """Every record of the export files, given one whole CSV file per row in ``content``, with its fields as text.
 
-    Each file's own header decides which field is which, since column order and columns differ between files.
-    Other columns of ``files``, such as the time of the export, are copied to every interview of the file.
-    Blanks and missing-value tokens become null, and so do values that do not fit the declared type and
-    columns a file lacks; a file without the key column is refused. Unknown columns are left out.
+    Each file's own header decides which field is which, since column order and columns differ between files. Fields
+    that a file lacks are null, unknown ones are left out. Columns of ``files`` that ``schema`` names too, such as the time
+    of the export, are copied to every record. A file without the column ``key`` is refused, unless that is None.
     """
     copied = [f for f in schema.fields if f.name in files.columns]
-    answers = [f for f in schema.fields if f.name not in files.columns]
-    names = [f.name for f in answers]
+    names = [f.name for f in schema.fields if f.name not in files.columns]
     arrow_text = pa.schema([(n, pa.string()) for n in names])
 
     def interviews(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        csv.field_size_limit(1 << 30)
         for batch in batches:
             for i in range(batch.num_rows):
-                lines = csv.reader(io.StringIO((batch.column("content")[i].as_py() or "").lstrip("\ufeff"), newline=""))
-                header = [EXPORT_HEADERS.get(h, h) for h in next(lines, [])]
-                if header and key not in header:
+                header, lines = _records(batch.column("content")[i].as_py())
+                header = [EXPORT_HEADERS.get(h, h) for h in header]
+                if header and key is not None and key not in header:
                     raise ValueError(f"an export has no {key} column; its columns are {header}")
                 places = [header.index(n) if n in header else None for n in names]
                 while rows := list(itertools.islice(lines, 5000)):
@@ -160,12 +165,70 @@ def parse_exports(files: DataFrame, schema: StructType, key: str = SUBMISSION_KE
                     text = pa.record_batch([pa.array(c, pa.string()) for c in columns], arrow_text)
                     yield pa.RecordBatch.from_arrays([*same, *text.columns], [*(f.name for f in copied), *names])
 
-    raw_schema = StructType([*copied, *(StructField(n, StringType()) for n in names)])
-    raw = files.select("content", *[f.name for f in copied]).mapInArrow(interviews, raw_schema)
-    blanks = ", ".join(f"'{t}'" for t in NA_TOKENS)
-    typed = {f.name: f"try_cast(CASE WHEN `{f.name}` NOT IN ({blanks}) THEN `{f.name}` END AS "
-                     f"{f.dataType.simpleString()}) AS `{f.name}`" for f in answers}
-    return raw.selectExpr(*[typed.get(f.name, f"`{f.name}`") for f in schema.fields])
+    fields = StructType([*copied, *(StructField(n, StringType()) for n in names)])
+    return files.select("content", *[f.name for f in copied]).mapInArrow(interviews, fields)
+
+
+def _records(content: str | None) -> tuple[list[str], Iterator[list[str]]]:
+    """The header of a CSV file and an iterator over its other records."""
+    csv.field_size_limit(1 << 30)
+    lines = csv.reader(io.StringIO((content or "").lstrip("\ufeff"), newline=""))
+    return next(lines, []), lines
+
+
+def _present(column: str) -> str:
+    """SQL for a field's text, null if it is blank or stands for a missing value."""
+    return f"CASE WHEN `{column}` NOT IN ({', '.join(f"'{t}'" for t in NA_TOKENS)}) THEN `{column}` END"
+
+
+def parse_exports(files: DataFrame, schema: StructType, key: str = SUBMISSION_KEY) -> DataFrame:
+    """Interviews from export files, typed as ``schema`` says; see ``export_texts``.
+
+    Blanks and missing-value tokens become null, and so do values that do not fit the declared type.
+    """
+    typed = [
+        f"`{f.name}`" if f.name in files.columns else f"try_cast({_present(f.name)} AS {f.dataType.simpleString()}) AS `{f.name}`"
+        for f in schema.fields
+    ]
+    return export_texts(files, schema, key).selectExpr(*typed)
+
+
+def audit_exports(files: DataFrame, schema: StructType) -> DataFrame:
+    """What is wrong with each export file (``file_name``, ``content``): one row per column with a problem.
+
+    ``absent``: a column of ``schema`` that the header lacks; ``new``: one that it has besides; both with the file's number
+    of records. ``unreadable``: a number column with text that is no number, with the number of such fields.
+    """
+    shown = {name: header for header, name in EXPORT_HEADERS.items()}
+    expected = [shown.get(f.name, f.name) for f in schema.fields]
+    numbers = [f.name for f in schema.fields if isinstance(f.dataType, DoubleType)]
+
+    def headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [_records(content)[0] for content in batch.column("content").to_pylist()]
+            yield pa.record_batch([batch.column("file_name"), pa.array(found, pa.list_(pa.string()))], ["file_name", "header"])
+
+    header = files.select("file_name", "content").mapInArrow(headers, "file_name string, header array<string>")
+    wanted = F.array(*map(F.lit, expected))
+
+    def problem(kind: str, columns: Column) -> Column:
+        return F.transform(columns, lambda c: F.struct(c.alias("column_name"), F.lit(kind).alias("problem")))
+
+    named = header.select("file_name", F.explode(F.concat(
+        problem("absent", F.array_except(wanted, "header")), problem("new", F.array_except("header", wanted))
+    )).alias("p"))
+    texts = export_texts(files, StructType([StructField("file_name", StringType()), *schema.fields]), None)
+    unreadable = [F.expr(f"count_if({_present(n)} IS NOT NULL AND try_cast(`{n}` AS DOUBLE) IS NULL)").alias(n) for n in numbers]
+    counts = stored(texts.groupBy("file_name").agg(F.count("*").alias("n_records"), *unreadable), "export-audit")
+    fields = F.array(*[F.struct(F.lit(shown.get(n, n)).alias("column_name"), F.col(f"`{n}`").alias("n")) for n in numbers])
+    return (
+        named.join(counts.select("file_name", "n_records"), "file_name", "left")
+        .select("file_name", "p.column_name", "p.problem", F.coalesce("n_records", F.lit(0)).cast("long").alias("n_records"))
+        .union(
+            counts.select("file_name", F.explode(F.filter(fields, lambda f: f["n"] > 0)).alias("f"))
+            .select("file_name", "f.column_name", F.lit("unreadable"), "f.n")
+        )
+    )
 
 
 def read_submissions(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -218,6 +281,12 @@ def _together(jobs) -> None:
             f.result()
 
 
+def write_by_month(df: DataFrame, path: str, day: str) -> None:
+    """Write rows into one folder per month of the date column ``day``, which readers may then skip."""
+    month = F.date_format(day, "yyyy-MM")
+    _partitioned_write(df.withColumn("month", month), path, ["month"])
+
+
 def with_run_date(df: DataFrame, run_date: dt.date) -> DataFrame:
     return df.withColumn("run_date", F.lit(run_date.isoformat()).cast("date"))
 
@@ -232,36 +301,19 @@ def archive_raw(df: DataFrame, root: str, cohort: Sequence[str], run_date: dt.da
 def publish_snapshot(df: DataFrame, root: str, name: str, cohort: Sequence[str], run_date: dt.date) -> tuple[str, str]:
     """Write one result twice: latest per cohort, and dated history per cohort and run date.
 
-    The result is computed once (persisted) and both writes read it.
+    The result is computed once: the first write keeps it for the second.
     """
     latest = os.path.join(root, "realtime", name)
     history = os.path.join(root, "processed", name)
     cached = df.persist()
     try:
-        _together([
-            lambda: _partitioned_write(cached, latest, cohort),
-            lambda: _partitioned_write(with_run_date(cached, run_date), history, [*cohort, "run_date"]),
-        ])
+        _partitioned_write(cached, latest, cohort)
+        _partitioned_write(with_run_date(cached, run_date), history, [*cohort, "run_date"])
     finally:
         cached.unpersist()
     return latest, history
 
 
-def empty_cohorts(published: DataFrame, cohorts: DataFrame, cohort: Sequence[str]) -> None:
-    """Replace the published rows of ``cohorts`` by an empty file in each of their partitions.
-
-    A partition overwrite only reaches cohorts that still have rows.
-    """
-    spark = published.sparkSession
-    gone = cohorts.select(*[F.col(k).alias(f"_k_{k}") for k in cohort])
-    files = published.select(*cohort, F.col("_metadata.file_path").alias("_file"))
-    match = [files[k].eqNullSafe(gone[f"_k_{k}"]) for k in cohort]
-    folder = F.regexp_extract("_file", "^(.*)/", 1)
-    content = StructType([f for f in published.schema.fields if f.name not in (*cohort, "run_date")])
-    for (path,) in files.join(gone, match, "left_semi").select(folder).distinct().toLocalIterator():
-        spark.createDataFrame([], content).write.mode("overwrite").parquet(path)
-
-
 def write_review_bundle(tables: dict[str, DataFrame], root: str, cohort: Sequence[str], run_date: dt.date,
                         prefix: str = "") -> dict[str, str]:
     """Publish review tables to the validate zone, per cohort and run date."""

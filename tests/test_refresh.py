@@ -1,43 +1,111 @@
-"""Refreshing published results when a correction moves or withdraws an interview."""
+"""Published results while exports land: corrections, moves, withdrawals, replays and past days, on made-up interviews."""
 
 import datetime as dt
-import tempfile
 
+import pytest
 from interviews import best_row, frame, submissions_schema
 
 from fieldscore.operators.benchmarks import attach
 from fieldscore.operators.labels import normalise_codebook
-from fieldscore.plans import pipeline as P
+from fieldscore.plans.backfill import backfill
 from fieldscore.plans.profiles import FARMER
-from fieldscore.sources.tables import current_rows, nan_as_null, read_table
-from fieldscore.streaming.refresh import batch_handler, latest_final_scores
+from fieldscore.sources.releases import Releases
+from fieldscore.sources.tables import read_table
+from fieldscore.streaming import benchmarks as SB
+from fieldscore.streaming import refresh as R
 
+DAY = dt.date(2024, 1, 1)
+TABLES = [f"validate/farmer_{t}" for t in ("open_notes", "duration", "consent", "respondent_review")]
+TABLES += ["raw/farmer_submissions", "processed/farmer_final_scores", "processed/farmer_report"]
+
+
+@pytest.fixture(scope="module")
+def schema(spark):
+    return submissions_schema(spark, "farmer")
 
-def test_moved_and_withdrawn_interviews_leave_no_stale_rows(spark, sf0001):
-    schema = submissions_schema(spark, "farmer")
-    book = normalise_codebook(read_table(spark, sf0001, "farmer_codebook"), "farmer")
-    root = tempfile.mkdtemp(prefix="refresh-")
-    handle = batch_handler(spark, book, FARMER, root, 2024, schema, lambda: dt.date(2024, 1, 1))
+
+@pytest.fixture(scope="module")
+def batches(spark, schema):
+    """k1 moves from A to C, then A changes without it; k3 is all of D and withdraws consent; k5 is all of E and moves;
+    in the end an old version of k1 arrives late, and a repeated row."""
 
     def interview(key, project, day, **changes):
         return best_row(schema, submission_key=key, project=project, exported_at=dt.datetime(2024, 1, day), **changes)
 
-    # Made-up exports: k1 moves from A to C, then A changes without it; k3 is all of D and withdraws consent.
-    batches = [
-        [interview("k1", "A", 1), interview("k2", "A", 1), interview("k3", "D", 1), interview("k5", "E", 1)],
-        [interview("k1", "C", 2), interview("k3", "D", 2, consent=0.0), interview("k5", "A", 2)],
-        [interview("k4", "A", 3)],
+    rows = [
+        [interview("k1", "A", 2), interview("k2", "A", 1, pp_goals=0.0), interview("k3", "D", 1), interview("k5", "E", 1)],
+        [interview("k1", "C", 3), interview("k3", "D", 2, consent=0.0), interview("k5", "A", 2, pts_bk=0.0)],
+        [interview("k4", "A", 3), interview("k1", "A", 1), interview("k5", "A", 2, pts_bk=0.0)],
     ]
-    seen = []
-    for number, rows in enumerate(batches):
-        seen += rows
-        handle(frame(spark, schema, rows), number)
-    whole = P.final_scores(P.scored(current_rows(nan_as_null(frame(spark, schema, seen))), FARMER), FARMER)
-    keys = ["submission_key", "project", "phase_pl", "total_sc_final"]
-    expected = sorted(map(tuple, whole.select(*keys).collect()))
-    published = latest_final_scores(spark, root, FARMER).select(*keys)
-    assert sorted(map(tuple, published.collect())) == expected
-    assert [r[:2] for r in expected] == [("k1", "C"), ("k2", "A"), ("k4", "A"), ("k5", "A")]
+    return [frame(spark, schema, r) for r in rows]
+
+
+def content(table):
+    return sorted(map(str, table.select(sorted(table.columns)).collect()))
+
+
+def test_every_output_equals_that_of_one_run_over_all_rows(spark, batches, sf0001, tmp_path):
+    book = normalise_codebook(read_table(spark, sf0001, "farmer_codebook"), "farmer")
+    stepwise, once = (Releases(spark, str(tmp_path / name), FARMER.cohort) for name in ("stepwise", "once"))
+    assert stepwise.read(TABLES[0]) is None
+    for number, batch in enumerate([batches[0], batches[1], batches[1], batches[2]]):  # one batch is replayed
+        R.take_in(stepwise, batch, book, FARMER, DAY + dt.timedelta(days=number), 2024)
+    R.take_in(once, batches[0].union(batches[1]).union(batches[2]), book, FARMER, DAY, 2024)
+    for table in TABLES:
+        assert content(stepwise.read(table)) == content(once.read(table)), table
+    scores = stepwise.read(R.score_table(FARMER))
+    assert sorted((r["submission_key"], r["project"]) for r in scores.collect()) == [("k1", "C"), ("k2", "A"), ("k4", "A"), ("k5", "A")]
+    # The scores of the first day can still be looked up, and there were none before.
+    first = stepwise.read(R.score_table(FARMER), on=DAY)
+    assert sorted((r["submission_key"], r["project"]) for r in first.collect()) == [("k1", "A"), ("k2", "A"), ("k3", "D"), ("k5", "E")]
+    assert stepwise.read(R.score_table(FARMER), on=DAY - dt.timedelta(days=1)) is None
+
+
+def test_a_failed_run_leaves_the_previous_set(spark, tmp_path):
+    releases = Releases(spark, str(tmp_path), ["project"])
+    table = spark.createDataFrame([("A", 1), ("B", 2), (None, 3)], "project string, n int")
+    releases.publish(("raw/t", table), lambda t: {"sum": t.groupBy("project").sum("n")}, [("A",), ("B",), (None,)], DAY)
+    before = {name: content(releases.read(name)) for name in ("raw/t", "sum")}
+    failing = table.selectExpr("project", "cast(raise_error('stopped for the test') as int) as n")
+    with pytest.raises(Exception, match="stopped for the test"):
+        releases.publish(("raw/t", table.limit(1)), lambda t: {"sum": failing}, [("A",)], DAY)
+    assert {name: content(releases.read(name)) for name in before} == before and len(before["sum"]) == 3
+    releases.publish(("raw/t", table.limit(0)), lambda t: {"sum": t.groupBy("project").sum("n")}, [("A",)], DAY)  # A has emptied
+    assert [r["n"] for r in releases.read("raw/t").orderBy("n").collect()] == [2, 3]
+    assert releases.read("raw/t", cohorts=[("A",)]).count() == 0
+
+
+def test_benchmarks_take_back_what_superseded_versions_added(spark, batches, tmp_path):
+    stepwise, once = (Releases(spark, str(tmp_path / name), FARMER.cohort) for name in ("stepwise", "once"))
+    for batch in [batches[0], batches[1], batches[1], batches[2]]:
+        SB.take_in_measures(stepwise, batch, FARMER, DAY, 2024)
+    SB.take_in_measures(once, batches[0].union(batches[1]).union(batches[2]), FARMER, DAY, 2024)
+    found = stepwise.read(SB.BENCHMARKS)
+    assert content(found) == content(once.read(SB.BENCHMARKS)) and found.select("project").distinct().count() == 2
+
+
+def test_benchmarks_match_percentiles_of_the_values(spark, sf0001, tmp_path):
+    releases = Releases(spark, str(tmp_path), FARMER.cohort)
+    SB.take_in_measures(releases, read_table(spark, sf0001, "farmer_submissions"), FARMER, DAY, 2024)
+    values, cohort = releases.read(SB.VALUES).where("counts").toPandas(), list(FARMER.cohort)
+    found = releases.read(SB.BENCHMARKS).toPandas().set_index([*cohort, "measure"]).sort_index()
+    assert len(found) == 10 * len(values[cohort].drop_duplicates())
+    long = values.melt(cohort, SB.measures(FARMER), "measure").groupby([*cohort, "measure"])["value"]
+    expected = {"n": long.count(), "mean": long.mean(), "median": long.median(), "topq": long.quantile(0.75)}
+    for name, column in expected.items():
+        assert found[name].astype(float).values == pytest.approx(column.sort_index().astype(float).values, nan_ok=True), name
+
+
+def test_backfill_runs_one_cohort_of_a_past_day(spark, batches, sf0001, tmp_path):
+    book = normalise_codebook(read_table(spark, sf0001, "farmer_codebook"), "farmer")
+    releases, versions = Releases(spark, str(tmp_path), FARMER.cohort), batches[0].union(batches[1]).union(batches[2])
+    backfill(releases, versions, book, FARMER, {"project": "D", "phase_pl": "Baseline"}, dt.date(2024, 1, 2), 2024)
+    assert releases.read(R.raw_table(FARMER)).count() == 1 and releases.read(R.score_table(FARMER)).count() == 0  # refused by then
+    backfill(releases, versions, book, FARMER, {"project": "A", "phase_pl": "Baseline"}, dt.date(2024, 1, 2), 2024)
+    scores = releases.read(R.score_table(FARMER), cohorts=[("A", "Baseline")])
+    assert sorted(r["submission_key"] for r in scores.collect()) == ["k1", "k2", "k5"]
+    plan = scores._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "project" in plan.split("PartitionFilters: [")[1].split("]")[0]
 
 
 def test_attach_joins_a_cohort_that_holds_most_rows(spark):
