@@ -12,6 +12,7 @@ before each file. A file's base plus an offset in it is a position in the whole
 from __future__ import annotations
 
 import functools
+import os
 import uuid
 import zlib
 from array import array
@@ -39,6 +40,7 @@ class BytePairEncoder:
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # each core has a Spark task of its own
         tokenizer = Tokenizer.from_file(path)
         small = tokenizer.get_vocab_size() <= 1 << 16
         self.dtype = np.dtype("<u2" if small else "<u4")
