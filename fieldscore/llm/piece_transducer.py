@@ -10,6 +10,7 @@ are then spelled in bytes.
 from __future__ import annotations
 
 import functools
+import gc
 import math
 import re
 from array import array
@@ -205,8 +206,8 @@ def encode_documents(
     gives the text back. It does for all texts but those that hold the space mark ``▁`` itself, or that the
     model's normaliser rewrites. Null text counts as empty and has no pieces. Other columns are ignored.
 
-    Workers keep the words that they have encoded for their next task. Without ``keep_words`` they forget them after
-    each task, which takes longer but leaves the memory to the jobs that follow.
+    Workers keep the encoder and the words that it has met for their next task. Without ``keep_words`` they drop both
+    after each task, which takes longer but leaves the memory to the jobs that follow.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,9 +220,10 @@ def encode_documents(
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
             yield pa.RecordBatch.from_arrays([batch.column("id"), lists, pa.array(restored)], ["id", "pieces", "restored"])
         if not keep_words:
-            pieces.words.forget()
-            pieces.pairs.clear()
-            pieces.edges.clear()
+            transducer.cache_clear()
+            del pieces
+            gc.collect()  # the encoder and its words refer to each other
+            pa.system_memory_pool().release_unused()
 
     kind = docs.schema[id_col].dataType.simpleString()
     named = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

@@ -40,8 +40,3 @@ class WordMemory(dict):
         found = dict(zip(words, encoded))
         self.update(found)
         self.bytes += ENTRY_BYTES * len(found) + sum(map(len, found)) + sum(map(len, found.values()))
-
-    def forget(self) -> None:
-        """Give all memory back."""
-        self.clear()
-        self.older, self.bytes = {}, 0

@@ -137,6 +137,7 @@ def test_pieces_match_the_library_and_decode(docs):
     assert all(pieces.decode(p.tolist()) == t for p, t in zip(pieces.encode(texts), texts) if "▁" not in t)
     got = encode_documents(docs, PIECES)
     assert got.count() == docs.count() and got.where("not restored").count() == 0
+    assert encode_documents(docs, PIECES, keep_words=False).exceptAll(got).count() == 0
 
 
 def test_shortest_path_of_a_unigram_model():
@@ -302,8 +303,6 @@ def test_words_that_fill_the_memory_are_forgotten():
         memory.learn(batch)
         assert all(memory[w] == w.encode() for w in batch)
     assert len(memory) + len(memory.older) < 300
-    memory.forget()
-    assert not memory and not memory.older
 
 
 def test_archives_give_back_every_page(spark):
