@@ -36,20 +36,6 @@ def exact_mean(c: str | Column, digits: int = 1) -> Column:
     return F.try_divide(F.sum(units).cast("double"), F.count(c).cast("double") * F.lit(scale))
 
 
-def exact_var_samp(c: str | Column, digits: int = 1) -> Column:
-    """Sample variance of values rounded to ``digits`` decimals, from exact integer sums.
-
-    With t the values in units of 10^-digits: (n * sum(t^2) - sum(t)^2) / (n (n - 1)),
-    scaled back. Null for fewer than two values.
-    """
-    c = F.col(c) if isinstance(c, str) else c
-    t = F.rint(c * F.lit(float(10 ** digits))).cast("decimal(20,0)")
-    n = F.count(c)
-    num = n.cast("decimal(20,0)") * F.sum(t * t).cast("decimal(20,0)") - F.sum(t) * F.sum(t)
-    den = (n * (n - 1)).cast("double") * F.lit(float(10 ** (2 * digits)))
-    return F.when(n >= 2, num.cast("double") / den)
-
-
 def exact_sum(c: str | Column, digits: int) -> Column:
     """Sum of values rounded to ``digits`` decimals, exact and order independent; null when none."""
     c = F.col(c) if isinstance(c, str) else c
@@ -57,12 +43,6 @@ def exact_sum(c: str | Column, digits: int) -> Column:
     return F.sum(F.rint(c * F.lit(scale)).cast("decimal(38,0)")).cast("double") / F.lit(scale)
 
 
-def percentile(c: str | Column, q: float) -> Column:
-    """Exact percentile, interpolating linearly at position q (n - 1) of the sorted non-null values."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.percentile(c, F.lit(q))
-
-
 def scaled_percentile(c: str | Column, q: float, digits: int = 1) -> Column:
     """Exact percentile of values rounded to ``digits`` decimals, in units of 10^-digits.
 

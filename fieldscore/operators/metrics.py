@@ -49,23 +49,6 @@ def zero_to_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.withColumns({c: F.expr(f"nullif(`{c}`, 0.0D)") for c in columns})
 
 
-def pairwise_trends(near: Column, mid: Column, far: Column) -> dict[str, Column]:
-    """Relative change between each pair of years, 3 dp, signed divisor."""
-    return {
-        "mid_near": rnd(safe_div(near - mid, mid), 3),
-        "far_mid": rnd(safe_div(mid - far, far), 3),
-        "far_near": rnd(safe_div(near - far, far), 3),
-    }
-
-
-def trend_label(avg: Column, refused: Column | None, fallback: str) -> Column:
-    """'Refused to answer', else Increase / No Change / Decrease by sign, else the fallback."""
-    out = F.when(refused == 99, F.lit("Refused to answer")) if refused is not None else None
-    for cond, text in ((avg > 0, "Increase"), (avg == 0, "No Change"), (avg < 0, "Decrease")):
-        out = F.when(cond, F.lit(text)) if out is None else out.when(cond, F.lit(text))
-    return out.otherwise(F.lit(fallback))
-
-
 def financial_trends(df: DataFrame, profile) -> DataFrame:
     """Per-head results, years of data, averages and three-year trends per money measure.
 
@@ -231,4 +214,3 @@ def count_label(c: str, as_integer: bool) -> Column:
 
 def truck_labels(df: DataFrame, sizes: Sequence[str], as_integer: bool) -> DataFrame:
     return df.withColumns({f"trucksize_{s}_label": count_label(f"trucksize_{s}", as_integer) for s in sizes})
-

@@ -254,16 +254,6 @@ def total_score(df: DataFrame, card: Scorecard) -> DataFrame:
     return df.withColumn(card.total, F.expr(rnd_sql(" + ".join(q(c) for c in card.category_cols), 1)))
 
 
-def conditionality_check(score: Column, gate: Column, reason: str, threshold: float = 66.0) -> Column:
-    """Above the threshold a gate of 1 passes and 0 fails; any other value reads '0' and never fails."""
-    return (
-        F.when(score <= F.lit(threshold), F.lit(NOT_REQUIRED))
-        .when(gate == 1, F.lit(PASSES))
-        .when(gate == 0, F.lit(FAILS + reason))
-        .otherwise(F.lit("0"))
-    )
-
-
 def apply_gates(df: DataFrame, card: Scorecard) -> DataFrame:
     """Conditionality checks and the capped total ``total_sc_final``."""
     checks = {}
@@ -334,9 +324,3 @@ def score_bands(df: DataFrame, total: str = "total_sc", final: str = "total_sc_f
             "total_sc_grouping": score_grouping(F.col(final)),
         }
     )
-
-
-def final_scores(df: DataFrame, card: Scorecard, id_col: str) -> DataFrame:
-    """The score export: five categories, capped total, respondent name and id."""
-    return df.select(*card.category_cols, card.final, "primary_resp_name_final", id_col)
-

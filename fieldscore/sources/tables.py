@@ -85,21 +85,9 @@ def load_submissions(spark: SparkSession, root: str, form: str) -> DataFrame:
     return current_rows(nan_as_null(read_table(spark, root, f"{form}_submissions")))
 
 
-def load_consenting(spark: SparkSession, root: str, form: str) -> DataFrame:
-    return drop_non_consent(load_submissions(spark, root, form))
-
-
 def select_cohort(df: DataFrame, **keys: str) -> DataFrame:
     """Exact, case-sensitive match on cohort key columns, e.g. project=..., phase_pl=..."""
     cond = F.lit(True)
     for c, v in keys.items():
         cond = cond & (F.col(c) == F.lit(v))
     return df.filter(cond)
-
-
-def require_columns(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Fail early, naming the columns an export lacks."""
-    missing = [c for c in columns if c not in df.columns]
-    if missing:
-        raise ValueError(f"export lacks required columns: {missing}")
-    return df.select(*columns)
