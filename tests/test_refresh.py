@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 from interviews import best_row, frame, submissions_schema
+from pyspark.sql.types import StructType
 
 from fieldscore.operators.benchmarks import attach
 from fieldscore.operators.labels import normalise_codebook
@@ -61,6 +62,28 @@ def test_every_output_equals_that_of_one_run_over_all_rows(spark, batches, sf000
     assert stepwise.read(R.score_table(FARMER), on=DAY - dt.timedelta(days=1)) is None
 
 
+def test_a_restart_resumes_where_the_last_run_stopped(spark, tmp_path):
+    landing, seen = str(tmp_path / "landing"), []
+
+    def land(n):
+        spark.createDataFrame([(n,)], "n int").coalesce(1).write.mode("append").parquet(landing)
+
+    def run(handle):
+        R.refresh_on_export(spark, landing, StructType.fromDDL("n int"), handle, str(tmp_path / "checkpoint"), 1)
+
+    def stop(batch):
+        raise RuntimeError("stopped for the test")
+
+    land(1)
+    land(2)
+    run(lambda batch: seen.extend(r.n for r in batch.collect()))
+    land(3)
+    with pytest.raises(Exception, match="stopped for the test"):
+        run(stop)
+    run(lambda batch: seen.extend(r.n for r in batch.collect()))
+    assert sorted(seen) == [1, 2, 3]
+
+
 def test_a_failed_run_leaves_the_previous_set(spark, tmp_path):
     releases = Releases(spark, str(tmp_path), ["project"])
     table = spark.createDataFrame([("A", 1), ("B", 2), (None, 3)], "project string, n int")
