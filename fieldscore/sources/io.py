@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from fieldscore.operators.labels import normalise_codebook
+from fieldscore.sources.csv_pieces import csv_pieces
 from fieldscore.sources.tables import SUBMISSION_KEY
 
 RUN_DATE_ZONE = "Asia/Ho_Chi_Minh"
@@ -232,8 +233,8 @@ def audit_exports(files: DataFrame, schema: StructType) -> DataFrame:
 
 
 def read_submissions(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Interviews from the CSV export files at ``path``."""
-    return parse_exports(spark.read.text(path, wholetext=True).withColumnRenamed("value", "content"), schema)
+    """Interviews from the CSV export files at ``path``; many tasks share a large file."""
+    return parse_exports(csv_pieces(spark, path), schema)
 
 
 def read_codebook(spark: SparkSession, path: str, dialect: str, fmt: str = "parquet") -> DataFrame:
