@@ -13,10 +13,11 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import uuid
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,33 @@ MOST_TASKS = 10_000  # that read a store back
 NO_ID = np.iinfo(np.int64).min  # stands for a null document id
 
 
+# Byte-level BPE cuts words into runs of letters, digits or marks, each with the space before it, and encodes every run by
+# itself. These are the runs of Latin letters, ASCII digits and common marks, and single line breaks between them.
+KINDS = ["[A-Za-zÀ-ÖØ-öø-ɏ]+", "[0-9]+", r'[]!"#$%&()*+,./:;=?@[\\^_`{}~-]+']
+RUN = re.compile("|".join([*(f" ?{kind}" for kind in KINDS), r"(?<=\S)\n(?=\S)"]))
+
+
+def run_encoder(tokenizer) -> Callable[[str], list[int]] | None:
+    """A function that gives the token ids of a run from the tokenizer's model alone, without the costly search for runs;
+    None if the tokenizer changes or cuts texts in a way of its own."""
+    from tokenizers.pre_tokenizers import ByteLevel
+
+    cut = tokenizer.pre_tokenizer
+    usual = isinstance(cut, ByteLevel) and cut.use_regex and not cut.add_prefix_space and tokenizer.normalizer is None
+    added = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+    if not usual or any("".join(RUN.findall(text)) == text for text in added):
+        return None
+    as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+    shown = {ord(c): as_bytes(c)[0][0] for c in map(chr, range(ord("ɏ") + 1))}
+    tokenize, space = tokenizer.model.tokenize, shown[ord(" ")]
+
+    def encode(run: str) -> list[int]:
+        plain = run.isascii() and run != "\n"
+        return [t.id for t in tokenize(run.replace(" ", space) if plain else run.translate(shown))]
+
+    return encode
+
+
 class BytePairEncoder:
     """Encodes texts with a byte-level BPE vocabulary file, as bytes of unsigned integers of type ``dtype``."""
 
@@ -45,12 +73,20 @@ class BytePairEncoder:
         small = tokenizer.get_vocab_size() <= 1 << 16
         self.dtype = np.dtype("<u2" if small else "<u4")
 
+        run_ids, kind = run_encoder(tokenizer), "H" if small else "I"
+        runs = WordMemory(lambda new: (array(kind, run_ids(run)).tobytes() for run in new), 60_000_000)
+
         def encode(words: list[str]) -> Iterator[bytes]:
-            found = tokenizer.encode_batch_fast(words, add_special_tokens=False)
-            return (array("H" if small else "I", e.ids).tobytes() for e in found)
+            cut = [RUN.findall(w) if run_ids else [] for w in words]
+            cut = [parts if "".join(parts) == w else None for parts, w in zip(cut, words)]
+            runs.learn(set().union(*filter(None, cut)))
+            others = [w for w, parts in zip(words, cut) if parts is None]
+            found = iter(tokenizer.encode_batch_fast(others, add_special_tokens=False))
+            for parts in cut:
+                yield array(kind, next(found).ids).tobytes() if parts is None else b"".join(map(runs.__getitem__, parts))
 
         self.first = WordMemory(encode, 20_000_000)  # a text's first word has no space before it
-        self.later = WordMemory(lambda words: encode([" " + w for w in words]), 160_000_000)
+        self.later = WordMemory(lambda words: encode([" " + w for w in words]), 100_000_000)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text."""

@@ -128,6 +128,18 @@ def test_token_files_hold_what_the_library_encodes(spark, docs, nothing):
     assert token_files.read_token_index(spark, *token_files.write_token_files(nothing, VOCABULARY, 2)).count() == 0
 
 
+def test_words_encoded_by_runs_match_the_library():
+    from tokenizers import Tokenizer, normalizers
+
+    tokenizer, encoder, rng = Tokenizer.from_file(VOCABULARY), token_files.BytePairEncoder(VOCABULARY), random.Random(7)
+    signs = [[chr(c) for c in range(0x250)], "aé12.,-\"(:/'\n \t<|>&[]\\^"]
+    texts = ["".join(rng.choices(signs[i % 2], k=rng.randrange(15))) for i in range(20_000)]
+    want = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(ids, encoder.dtype).tolist() for ids in encoder.encode(texts)] == want
+    tokenizer.normalizer = normalizers.Lowercase()
+    assert token_files.run_encoder(tokenizer) is None
+
+
 def test_pieces_match_the_library_and_decode(docs):
     from sentencepiece import SentencePieceProcessor
 
