@@ -117,6 +117,14 @@ def test_export_without_a_key_is_refused(spark):
         io.parse_exports(files, schema).collect()
 
 
+def test_export_without_a_key_is_read_by_its_instance_ids(spark):
+    """Made-up exports: the second comes from a form version without the key column."""
+    schema = StructType.fromDDL("submission_key string, instance_id string, consent double")
+    files = [("KEY,instanceID,consent\na,a,1\n",), ("consent,instanceID\n0,b\n\n1,c\n",)]
+    df = io.parse_exports(spark.createDataFrame(files, "content string"), schema)
+    assert sorted(tuple(r) for r in df.collect()) == [("a", "a", 1.0), ("b", "b", 0.0), ("c", "c", 1.0)]
+
+
 def test_every_exported_interview_is_read_once(spark, sf0001):
     keys = set()
     for row in spark.read.parquet(f"{sf0001}/farmer_exports.parquet").collect():
