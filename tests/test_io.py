@@ -133,6 +133,18 @@ def test_every_exported_interview_is_read_once(spark, sf0001):
     assert sorted(r.submission_key for r in got.select("submission_key").collect()) == sorted(keys)
 
 
+def test_history_holds_only_the_cohorts_of_its_run(spark, tmp_path):
+    def publish(rows, day):
+        df = spark.createDataFrame(rows, "project string, score double")
+        return io.publish_snapshot(df, str(tmp_path), "s", ["project"], dt.date(2024, 1, day))
+
+    publish([("a", 1.0), ("b", 2.0)], 1)
+    latest, history = publish([("b", 3.0), (None, 4.0), ("", 5.0)], 2)
+    assert {(r.project, r.score) for r in spark.read.parquet(latest).collect()} == {("a", 1.0), ("b", 3.0), (None, 4.0), (None, 5.0)}
+    second = spark.read.parquet(history).where("run_date = '2024-01-02'")
+    assert {(r.project, r.score) for r in second.collect()} == {("b", 3.0), (None, 4.0), (None, 5.0)}
+
+
 def test_latest_publication_replaces_the_one_before(spark):
     def publish(rows):
         df = spark.createDataFrame(rows, "project string, score double")

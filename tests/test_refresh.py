@@ -136,3 +136,6 @@ def test_attach_joins_a_cohort_that_holds_most_rows(spark):
     found = attach(rows, rows.groupBy("project").count(), ["project"])
     assert {(r["project"], r["count"]) for r in found.collect()} == {("hot", 4000), ("b", 500), (None, 500)}
     assert found.count() == 5000
+    # Dealt by cohort, four in five rows would meet in one task.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
