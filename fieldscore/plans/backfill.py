@@ -12,7 +12,7 @@ from fieldscore.plans.profiles import Profile
 from fieldscore.sources.io import RUN_DATE_ZONE
 from fieldscore.sources.releases import Releases
 from fieldscore.sources.tables import SUBMISSION_KEY, VERSION_COL, current_rows, select_cohort
-from fieldscore.streaming.refresh import outputs, raw_table
+from fieldscore.streaming.refresh import by_row, outputs, raw_table
 
 
 def rows_on(versions: DataFrame, day: dt.date, cohort: dict[str, str]) -> DataFrame:
@@ -36,4 +36,6 @@ def backfill(
     """
     keys = [tuple(cohort[c] for c in releases.cohort)]
     source = (raw_table(profile), rows_on(versions, day, cohort))
-    releases.publish(source, lambda rows: outputs(select_cohort(rows, **cohort), codebook, profile, as_of_year), keys, day)
+    releases.publish(
+        source, lambda rows: outputs(select_cohort(rows, **cohort), codebook, profile, as_of_year), keys, day, by_row(profile)
+    )
