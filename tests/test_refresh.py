@@ -10,6 +10,7 @@ from fieldscore.operators.benchmarks import attach
 from fieldscore.operators.labels import normalise_codebook
 from fieldscore.plans.backfill import backfill
 from fieldscore.plans.profiles import FARMER
+from fieldscore.plans.queries import ingest_export_files
 from fieldscore.sources.releases import Releases
 from fieldscore.sources.tables import read_table
 from fieldscore.streaming import benchmarks as SB
@@ -131,6 +132,20 @@ def test_backfill_runs_one_cohort_of_a_past_day(spark, batches, sf0001, tmp_path
     assert "PartitionFilters: [" in plan and "project" in plan.split("PartitionFilters: [")[1].split("]")[0]
 
 
+def test_export_files_of_an_old_form_version_are_taken_in(spark, schema, sf0001, tmp_path):
+    """Made-up files; the second lacks the key column and repeats an interview of the first."""
+    root = str(tmp_path)
+    spark.createDataFrame([], schema).write.parquet(f"{root}/farmer_submissions.parquet")
+    read_table(spark, sf0001, "farmer_codebook").write.parquet(f"{root}/farmer_codebook.parquet")
+    files = [
+        ("1.csv", dt.datetime(2024, 1, 1), "KEY,instanceID,project,phase_pl,consent\nk1,k1,A,Baseline,1\nk2,k2,A,Baseline,1\n"),
+        ("2.csv", dt.datetime(2024, 1, 2), "instanceID,project,phase_pl,consent\nk2,B,Baseline,1\nk3,B,Baseline,\nk4,B,Baseline,0\n"),
+    ]
+    spark.createDataFrame(files, "file_name string, exported_at timestamp, content string").write.parquet(f"{root}/farmer_exports.parquet")
+    found = ingest_export_files(spark, root).select("submission_key", "project").collect()
+    assert sorted(tuple(r) for r in found) == [("k1", "A"), ("k2", "B"), ("k3", "B")]
+
+
 def test_attach_joins_a_cohort_that_holds_most_rows(spark):
     rows = spark.range(5000).selectExpr("id", "case when id % 10 < 8 then 'hot' when id % 10 = 8 then 'b' end as project")
     found = attach(rows, rows.groupBy("project").count(), ["project"])
