@@ -36,9 +36,10 @@ NO_ID = np.iinfo(np.int64).min  # stands for a null document id
 
 
 # Byte-level BPE cuts words into runs of letters, digits or marks, each with the space before it, and encodes every run by
-# itself. These are the runs of Latin letters, ASCII digits and common marks, and single line breaks between them.
-KINDS = ["[A-Za-zÀ-ÖØ-öø-ɏ]+", "[0-9]+", r'[]!"#$%&()*+,./:;=?@[\\^_`{}~-]+']
-RUN = re.compile("|".join([*(f" ?{kind}" for kind in KINDS), r"(?<=\S)\n(?=\S)"]))
+# itself. These are the runs of Latin letters, ASCII digits and common marks, and single line breaks between them. English
+# endings after an apostrophe are runs of their own.
+KINDS = ["[A-Za-zÀ-ÖØ-öø-ɏ]+", "[0-9]+", r"""[]!"#$%&'()*+,./:;=?@[\\^_`{}~-]+"""]
+RUN = re.compile("|".join(["'(?:[stmd]|re|ve|ll)", *(f" ?{kind}" for kind in KINDS), r"(?<=\S)\n(?=\S)"]))
 
 
 def run_encoder(tokenizer) -> Callable[[str], list[int]] | None:
@@ -74,7 +75,8 @@ class BytePairEncoder:
         self.dtype = np.dtype("<u2" if small else "<u4")
 
         run_ids, kind = run_encoder(tokenizer), "H" if small else "I"
-        runs = WordMemory(lambda new: (array(kind, run_ids(run)).tobytes() for run in new), 60_000_000)
+        runs = WordMemory(lambda new: (array(kind, run_ids(run)).tobytes() for run in new), 100_000_000)
+        self.runs = runs if run_ids else None
 
         def encode(words: list[str]) -> Iterator[bytes]:
             cut = [RUN.findall(w) if run_ids else [] for w in words]
@@ -86,10 +88,21 @@ class BytePairEncoder:
                 yield array(kind, next(found).ids).tobytes() if parts is None else b"".join(map(runs.__getitem__, parts))
 
         self.first = WordMemory(encode, 20_000_000)  # a text's first word has no space before it
-        self.later = WordMemory(lambda words: encode([" " + w for w in words]), 100_000_000)
+        self.later = WordMemory(lambda words: encode([" " + w for w in words]), 60_000_000)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Token ids of each text."""
+        """Token ids of each text. Texts of runs alone are put together from those, others from their words."""
+        if self.runs is None:
+            return self.by_words(texts)
+        cut = [RUN.findall(text) for text in texts]
+        cut = [parts if "".join(parts) == text else None for parts, text in zip(cut, texts)]
+        others = iter(self.by_words([text for text, parts in zip(texts, cut) if parts is None]))
+        self.runs.learn(set().union(*filter(None, cut)))
+        known = self.runs.__getitem__
+        return [next(others) if parts is None else b"".join(map(known, parts)) for parts in cut]
+
+    def by_words(self, texts: list[str]) -> list[bytes]:
+        """Token ids of each text, put together from those of its words."""
         first, later = [], []
         for text in texts:
             word, *words = WORD_START.split(text)
@@ -125,7 +138,7 @@ def write_token_files(
         name, width = uuid.uuid4().hex, encoder.dtype
         end, count, total = np.array([end_id], width).tobytes(), 0, 0
         with store.open_output_stream(f"{path}/{name}.ids") as ids, store.open_output_stream(f"{path}/{name}.idx") as idx:
-            for batch in slices(batches, "text", 8_000_000):
+            for batch in slices(batches, "text", 6_000_000):
                 encoded = encoder.encode(texts_of(batch, "text"))
                 ends = total + np.cumsum([len(e) // width.itemsize + 1 for e in encoded], dtype=np.int64)
                 keys = batch.column("id").cast(pa.int64()).fill_null(NO_ID).to_numpy()

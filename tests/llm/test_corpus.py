@@ -140,6 +140,19 @@ def test_words_encoded_by_runs_match_the_library():
     assert token_files.run_encoder(tokenizer) is None
 
 
+def test_usual_texts_are_encoded_without_their_words():
+    from tokenizers import Tokenizer
+
+    tokenizer, encoder, rng = Tokenizer.from_file(VOCABULARY), token_files.BytePairEncoder(VOCABULARY), random.Random(8)
+    usual = ["It's ours, isn't it?\nYes: we'll say 'so', they've 12 'reasons'.", ""]
+    parts = ["don", "'t", "'", "'re", "'ll", "'S", "s", " ", ".", "\n", "7", "é"]
+    mixed = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(20_000)]
+    found = encoder.encode(usual)
+    assert not encoder.first and not encoder.later
+    want = [tokenizer.encode(t, add_special_tokens=False).ids for t in usual + mixed]
+    assert [np.frombuffer(ids, encoder.dtype).tolist() for ids in found + encoder.encode(mixed)] == want
+
+
 def test_pieces_match_the_library_and_decode(docs):
     from sentencepiece import SentencePieceProcessor
 
