@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 from interviews import best_row, frame, submissions_schema
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldscore.operators.benchmarks import attach
@@ -63,6 +64,18 @@ def test_every_output_equals_that_of_one_run_over_all_rows(spark, batches, sf000
     assert stepwise.read(R.score_table(FARMER), on=DAY - dt.timedelta(days=1)) is None
 
 
+def test_interviews_of_one_archive_file_are_reported_by_several_tasks(spark, schema, monkeypatch):
+    rows = [best_row(schema, submission_key=f"k{n}", project="A", exported_at=dt.datetime(2024, 1, 1)) for n in range(40)]
+    reported = []
+    monkeypatch.setattr(R.P, "report", lambda current, *_, **__: reported.append(current))
+    R.outputs(frame(spark, schema, rows).coalesce(1), None, FARMER, 2024)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # for few small rows one task would do
+    try:
+        assert reported[0].select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_a_restart_resumes_where_the_last_run_stopped(spark, tmp_path):
     landing, seen = str(tmp_path / "landing"), []
 
