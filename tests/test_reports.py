@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from fieldscore.plans import pipeline as P
 from fieldscore.plans import queries as Q
 
 
@@ -35,9 +36,19 @@ def test_client_report_has_cohort_truck_label(spark, odd_dir):
 
 
 def test_report_refuses_an_export_without_metadata(spark, odd_dir):
-    from fieldscore.plans import pipeline as P
-
     raw = Q._rows(spark, odd_dir, Q.FARMER).drop("deviceid", "assessor_pl")
     book = Q._codebook(spark, odd_dir, "farmer")
     with pytest.raises(ValueError, match="deviceid"):
         P.report(raw, book, Q.FARMER, 2024)
+
+
+def test_columns_that_steps_leave_alone_travel_in_one_struct(spark, capsys):
+    def steps(df):
+        df = df.withColumns({"b": F.col("b") * 2, "twice": F.expr("regexp_replace(a, 'x', 'y')")}).drop("e")
+        return df.where("c > 0").withColumn("end", F.concat("twice", "twice", F.col("b").cast("string")))
+
+    df = spark.createDataFrame([("x", 1, 1, None, 5), ("z", 2, 0, "d", 5), (None, 3, 2, "d", 5)], "a string, b int, c int, d string, e int")
+    got, expected = P.carried(df, steps), steps(df)
+    assert got.schema == expected.schema and sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
+    got.explain()
+    assert "struct(a, a#" in capsys.readouterr().out
